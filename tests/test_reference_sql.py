@@ -1,0 +1,52 @@
+"""Each job against its DuckDB reference SQL, on the small scale and the odd tables."""
+
+import pytest
+
+from conftest import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
+from webdigest.plans import counters, digest, inbox, news, pages, responses, status
+
+CASES = [
+    (inbox.archive_key, inbox.ARCHIVE_KEYS_SQL),
+    (inbox.archive_manifest, inbox.ARCHIVE_MANIFEST_SQL),
+    (inbox.unloaded_inbox_files, inbox.UNLOADED_INBOX_FILES_SQL),
+    (inbox.scan_html_files, inbox.INBOX_FILES_SQL),
+    (inbox.list_objects, inbox.INBOX_OBJECTS_SQL),
+    (inbox.verify_content_keys, inbox.CONTENT_KEY_CHECK_SQL),
+    (pages.content_key, pages.CONTENT_KEYS_SQL),
+    (pages.dedup_pages, pages.DISTINCT_BODIES_SQL),
+    (pages.filter_article_urls, pages.ARTICLE_URLS_SQL),
+    (pages.land_pages, pages.LANDED_ARTICLES_SQL),
+    (news.read_news, news.NEWS_TABLE_SQL),
+    (news.filter_news_by_date, news.NEWS_IN_DEFAULT_RANGE_SQL),
+    (news.news_in_range, news.NEWS_ITEMS_IN_DEFAULT_RANGE_SQL),
+    (news.project_news_items, news.NEWS_ITEMS_SQL),
+    (news.news_newest_first, news.NEWS_BY_TIME_SQL),
+    (news.preview_news, news.NEWS_PREVIEW_SQL),
+    (news.validate_images, news.IMAGE_CHECKS_SQL),
+    (digest.day_bounds, digest.EDITION_BOUNDS_SQL),
+    (digest.edition_items, digest.EDITION_ITEMS_SQL),
+    (digest.edition_item_counts, digest.EDITION_COUNTS_SQL),
+    (status.count_messages, status.MESSAGE_COUNT_SQL),
+    (status.latest_counters, status.LATEST_SNAPSHOT_SQL),
+    (status.ingestion_status, status.STATUS_ROW_SQL),
+    (status.counter_snapshot_history, status.SNAPSHOT_HISTORY_SQL),
+    (status.number_messages, status.RECENT_NUMBERS_SQL),
+    (status.message_time, status.MESSAGE_TIMES_SQL),
+    (counters.count_lines, counters.LINE_TOTAL_SQL),
+    (counters.exact_file_count, counters.FILES_WITH_LINES_SQL),
+    (counters.with_source_file, counters.LINES_PER_FILE_SQL),
+    (counters.stream_text_lines, counters.FILE_LINES_SQL),
+    (counters.encode_counters, counters.CUMULATIVE_SNAPSHOTS_SQL),
+    (responses.parse_model_response, responses.PARSED_RESPONSES_SQL),
+    (responses.project_news_record, responses.NEWS_RECORDS_SQL),
+    (responses.apply_recorded_responses, responses.LATEST_ANSWERS_SQL),
+    (responses.response_reject_report, responses.ANSWER_OUTCOMES_SQL),
+    (responses.validate_news, responses.RECORD_NULLS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    tables = data_dir(scale)
+    assert_same(rows_of_spark(job(spark, tables)), rows_of_duck(duck(tables), sql))

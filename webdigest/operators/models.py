@@ -137,7 +137,6 @@ class FirstLineExtractor:
         return MarkdownDigestWriter().generate(prompt)
 
 
-_NEWS_BLOCK = re.compile(r"<News>\s*(.*?)\s*</News>", re.S)
 _STORY_COUNT = re.compile(r"\b(\d+)\b")
 
 
@@ -152,9 +151,12 @@ class MarkdownDigestWriter:
         self.default_stories = default_stories
 
     def generate(self, prompt: str) -> str:
-        match = _NEWS_BLOCK.search(prompt)
-        items = json.loads(match.group(1)) if match else []
-        head = prompt[: match.start()] if match else prompt
+        start, end = prompt.rfind("<News>"), prompt.rfind("</News>")
+        if 0 <= start < end:
+            items = json.loads(prompt[start + len("<News>") : end])
+            head = prompt[:start]
+        else:
+            items, head = [], prompt
         count = _STORY_COUNT.search(head)
         n = int(count.group(1)) if count else self.default_stories
         chosen = items[:n]

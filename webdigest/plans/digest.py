@@ -83,3 +83,28 @@ def shortlist_digest_chunks(
 
     editions, news = _inputs(spark, tables_dir)
     return shortlist_then_write(editions, news, today, budget_chars, client_factory)
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above, today = 2024-03-31.
+_BOUNDS = """
+    SELECT edition_id,
+           CAST(coalesce(start_date, coalesce(end_date, DATE '2024-03-31') - 7) AS TIMESTAMP) AS start_ts,
+           CAST(coalesce(end_date, DATE '2024-03-31') AS TIMESTAMP) + INTERVAL 86399 SECOND AS end_ts
+    FROM editions
+"""
+
+EDITION_BOUNDS_SQL = _BOUNDS
+
+EDITION_ITEMS_SQL = f"""
+WITH b AS ({_BOUNDS})
+SELECT b.edition_id, n.id,
+       CAST(row_number() OVER (PARTITION BY b.edition_id ORDER BY n.collected_at DESC, n.id DESC) AS INTEGER) AS rank
+FROM b JOIN news n ON n.collected_at BETWEEN b.start_ts AND b.end_ts
+"""
+
+EDITION_COUNTS_SQL = f"""
+WITH b AS ({_BOUNDS})
+SELECT b.edition_id, count(n.id) AS n_items, min(n.collected_at) AS first_at, max(n.collected_at) AS last_at
+FROM b LEFT JOIN news n ON n.collected_at BETWEEN b.start_ts AND b.end_ts
+GROUP BY b.edition_id
+"""

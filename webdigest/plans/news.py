@@ -70,3 +70,57 @@ def stamp_news(
 def validate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged image rows checked against the image table's rules."""
     return N.validate_images(read_table(spark, tables_dir, "news_images"), _news(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above, with the
+# default range 2024-03-24 .. 2024-03-31.
+NEWS_TABLE_SQL = "SELECT id, title, origin, resume, transcription, collected_at, content_hash FROM news"
+
+NEWS_IN_DEFAULT_RANGE_SQL = """
+SELECT id, collected_at FROM news
+WHERE collected_at BETWEEN TIMESTAMP '2024-03-24 00:00:00' AND TIMESTAMP '2024-03-31 23:59:59'
+"""
+
+NEWS_ITEMS_IN_DEFAULT_RANGE_SQL = """
+SELECT id, title, origin, resume AS description, transcription, collected_at AS date,
+       CAST(row_number() OVER (ORDER BY collected_at DESC, id DESC) AS INTEGER) AS rank
+FROM news
+WHERE collected_at BETWEEN TIMESTAMP '2024-03-24 00:00:00' AND TIMESTAMP '2024-03-31 23:59:59'
+"""
+
+NEWS_ITEMS_SQL = """
+SELECT id, title, origin, resume AS description, transcription, collected_at AS date FROM news
+"""
+
+NEWS_BY_TIME_SQL = """
+SELECT id, collected_at, row_number() OVER (ORDER BY collected_at DESC NULLS LAST, id DESC) AS rank FROM news
+"""
+
+NEWS_PREVIEW_SQL = """
+SELECT id,
+       CASE WHEN length(title) > 20 THEN substr(title, 1, 17) || '...' ELSE title END AS title,
+       CASE WHEN length(origin) > 20 THEN substr(origin, 1, 17) || '...' ELSE origin END AS origin,
+       CASE WHEN length(resume) > 20 THEN substr(resume, 1, 17) || '...' ELSE resume END AS resume,
+       CASE WHEN length(transcription) > 20 THEN substr(transcription, 1, 17) || '...' ELSE transcription END
+           AS transcription
+FROM news ORDER BY id LIMIT 20
+"""
+
+IMAGE_CHECKS_SQL = """
+WITH checked AS (
+    SELECT image_id,
+           concat_ws(',',
+               CASE WHEN url IS NULL THEN 'url_missing' END,
+               CASE WHEN length(url) > 258 THEN 'url_too_long' END,
+               CASE WHEN news_id IS NOT NULL AND news_id NOT IN (SELECT id FROM news) THEN 'unknown_news' END
+           ) AS reasons
+    FROM news_images
+)
+SELECT image_id, reasons = '' AS valid, nullif(reasons, '') AS reason FROM checked
+"""
+
+KEPT_NEWS_SQL = """
+SELECT min(id) AS id, content_hash, count(*) AS n_copies FROM news WHERE content_hash IS NOT NULL GROUP BY content_hash
+UNION ALL
+SELECT id, content_hash, 1 AS n_copies FROM news WHERE content_hash IS NULL
+"""

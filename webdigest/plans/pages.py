@@ -61,3 +61,20 @@ def land_pages(spark: SparkSession, tables_dir: str, inbox_root: str | None = No
     objects = materialize(P.distinct_bodies(rows, "n_pages", F.count(F.lit(1))), f"{inbox_root}/_objects")
     materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status")
     return objects.select("path", "size_bytes", "n_pages")
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+CONTENT_KEYS_SQL = "SELECT page_id, sha256(body) || '.html' AS content_key FROM web_pages WHERE body IS NOT NULL"
+
+DISTINCT_BODIES_SQL = """
+SELECT sha256(body) AS content_hash, min(url) AS url, count(*) AS n_rows, count(DISTINCT url) AS n_urls
+FROM web_pages WHERE body IS NOT NULL GROUP BY 1
+"""
+
+ARTICLE_URLS_SQL = "SELECT page_id, url FROM web_pages WHERE regexp_matches(url, 'noticia')"
+
+LANDED_ARTICLES_SQL = """
+SELECT 'unprocessed/' || sha256(body) || '.html' AS path, any_value(strlen(body))::BIGINT AS size_bytes,
+       count(*) AS n_pages
+FROM web_pages WHERE body IS NOT NULL AND regexp_matches(url, 'noticia') GROUP BY 1
+"""

@@ -69,3 +69,71 @@ def llm_extract(
         F.col("p.reason").alias("reason"),
         *[F.col(f"p.{k}").alias(v) for k, v in R.RECORD_COLUMNS.items()],
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+_CLASSIFY = """
+    CASE WHEN response_text IS NULL THEN 'call_failed'
+         WHEN NOT json_valid(response_text) THEN 'bad_json'
+         WHEN json_type(response_text) <> 'OBJECT' THEN 'not_object'
+         WHEN NOT (json_exists(response_text, '$.title') AND json_exists(response_text, '$.news_origin')
+                   AND json_exists(response_text, '$.resume') AND json_exists(response_text, '$.transcription'))
+              THEN 'missing_field'
+         WHEN NOT (json_type(response_text, '$.title') = 'VARCHAR'
+                   AND json_type(response_text, '$.news_origin') = 'VARCHAR'
+                   AND json_type(response_text, '$.resume') = 'VARCHAR'
+                   AND json_type(response_text, '$.transcription') = 'VARCHAR')
+              THEN 'not_string'
+    END
+"""
+
+PARSED_RESPONSES_SQL = f"""
+WITH c AS (SELECT *, {_CLASSIFY} AS reason FROM model_responses)
+SELECT response_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.title') END AS title,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.news_origin') END AS news_origin,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.resume') END AS resume,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.transcription') END AS transcription
+FROM c
+"""
+
+NEWS_RECORDS_SQL = f"""
+SELECT response_id, title, news_origin AS origin, resume, transcription
+FROM ({PARSED_RESPONSES_SQL}) WHERE valid
+"""
+
+LATEST_ANSWERS_SQL = f"""
+WITH latest AS (
+    SELECT * FROM model_responses
+    QUALIFY row_number() OVER (PARTITION BY content_hash ORDER BY requested_at DESC, response_id DESC) = 1
+), c AS (SELECT *, {_CLASSIFY} AS reason FROM latest)
+SELECT content_hash, response_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.title') END AS title,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.news_origin') END AS origin,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.resume') END AS resume,
+       CASE WHEN reason IS NULL THEN json_extract_string(response_text, '$.transcription') END AS transcription
+FROM c
+"""
+
+ANSWER_OUTCOMES_SQL = f"""
+SELECT model, coalesce({_CLASSIFY}, 'ok') AS outcome, count(*) AS n_attempts, count(DISTINCT content_hash) AS n_hashes
+FROM model_responses GROUP BY 1, 2
+"""
+
+RECORD_NULLS_SQL = """
+WITH r AS (
+    SELECT response_id,
+           CASE WHEN json_valid(response_text) AND json_type(response_text) = 'OBJECT' THEN response_text END AS obj
+    FROM model_responses
+), f AS (
+    SELECT response_id,
+           concat_ws(',',
+               CASE WHEN coalesce(json_type(obj, '$.title'), '') <> 'VARCHAR' THEN 'title' END,
+               CASE WHEN coalesce(json_type(obj, '$.news_origin'), '') <> 'VARCHAR' THEN 'origin' END,
+               CASE WHEN coalesce(json_type(obj, '$.resume'), '') <> 'VARCHAR' THEN 'resume' END,
+               CASE WHEN coalesce(json_type(obj, '$.transcription'), '') <> 'VARCHAR' THEN 'transcription' END
+           ) AS nulls
+    FROM r
+)
+SELECT response_id, nulls = '' AS valid, nullif(nulls, '') AS reason FROM f
+"""
