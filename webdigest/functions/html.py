@@ -16,7 +16,8 @@ small element stack that follows these rules:
 * With ``nested=False`` each text node belongs only to its innermost block.
 
 The parser runs inside Arrow-batched pandas UDFs; everything around it (strip,
-join, explode, counting) is Spark SQL.
+join, explode, counting) is Spark SQL.  The UDFs are marked non-deterministic
+so that Catalyst never duplicates a call into an inferred filter.
 """
 
 from __future__ import annotations
@@ -189,7 +190,7 @@ def _blocks_udf(nested: bool, block_tags: tuple[str, ...]):
     def blocks(html: pd.Series) -> pd.Series:
         return html.map(lambda h: parse_blocks(h, nested=nested, block_tags=block_tags), na_action="ignore")
 
-    return blocks
+    return blocks.asNondeterministic()
 
 
 _BLOCK_UDFS: dict = {}
@@ -204,10 +205,16 @@ def text_blocks(html: Column, nested: bool = True, block_tags=DEFAULT_BLOCK_TAGS
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _links_udf(html: pd.Series) -> pd.Series:
+def _links(html: pd.Series) -> pd.Series:
     return html.map(parse_links, na_action="ignore")
 
 
+# Marked non-deterministic only so the optimizer never copies the call: filters
+# it infers (such as "array not empty" before an explode) would otherwise run
+# the parser a second time below a repartition.
+_links_udf = _links.asNondeterministic()
+
+
 def page_hrefs(html: Column) -> Column:
     """``array<string>`` of the ``href`` of every ``<a>`` that has one, in order."""
     return _links_udf(html)

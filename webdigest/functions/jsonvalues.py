@@ -83,9 +83,15 @@ def _parse_responses(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
 
+_parse_responses_once = _parse_responses.asNondeterministic()
+
+
 def parse_response(text: Column) -> Column:
-    """Struct ``valid, reason, title, news_origin, resume, transcription, lenient_*``."""
-    return _parse_responses(text)
+    """Struct ``valid, reason, title, news_origin, resume, transcription, lenient_*``.
+
+    Marked non-deterministic so a filter on one field never re-runs the parse.
+    """
+    return _parse_responses_once(text)
 
 
 def decode_counter(text: str | None) -> tuple:
@@ -130,6 +136,9 @@ def _decode_counters(text: pd.Series) -> pd.DataFrame:
     return out
 
 
+_decode_counters_once = _decode_counters.asNondeterministic()
+
+
 def decode_counters(text: Column) -> Column:
     """Struct ``is_json, files_read, lines_read`` of a message text column."""
-    return _decode_counters(text)
+    return _decode_counters_once(text)

@@ -37,9 +37,16 @@ def _resolve_all(base: pd.Series, hrefs: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+_resolve_all_once = _resolve_all.asNondeterministic()
+
+
 def resolve_urls(base: Column, hrefs: Column) -> Column:
-    """Resolve an ``array<string>`` of hrefs against one base URL per row."""
-    return _resolve_all(base, hrefs)
+    """Resolve an ``array<string>`` of hrefs against one base URL per row.
+
+    Marked non-deterministic so Catalyst never copies the call into an
+    inferred filter and runs it twice.
+    """
+    return _resolve_all_once(base, hrefs)
 
 
 @F.pandas_udf(T.StringType())

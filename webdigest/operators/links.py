@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from webdigest.functions.html import page_hrefs
 from webdigest.functions.urls import resolve_urls
-from webdigest.operators.pages import current_fetches, with_body
+from webdigest.operators.pages import current_fetches, parse_input
 
 NOT_FETCHED = "not fetched"
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """``page_id, pos, href``: one row per ``<a href>`` of each body, in document order."""
-    hrefs = with_body(pages).select("page_id", page_hrefs(F.col("body")).alias("hrefs"))
+    hrefs = parse_input(pages, "page_id", "body").select("page_id", page_hrefs(F.col("body")).alias("hrefs"))
     return hrefs.select("page_id", F.posexplode("hrefs").alias("pos", "href"))
 
 
@@ -24,7 +24,7 @@ def resolve_links(pages: DataFrame) -> DataFrame:
     Parsing and resolution run in one pass per page: the href array is
     resolved as an array before it is exploded, so Python sees each page once.
     """
-    resolved = with_body(pages).select(
+    resolved = parse_input(pages, "page_id", "url", "body").select(
         "page_id", "url", page_hrefs(F.col("body")).alias("hrefs")
     ).select("page_id", "hrefs", resolve_urls(F.col("url"), F.col("hrefs")).alias("urls"))
     pairs = resolved.select("page_id", F.arrays_zip("hrefs", "urls").alias("links"))

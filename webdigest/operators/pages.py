@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from webdigest.functions.hashing import content_hash, content_key
 from webdigest.functions.html import DEFAULT_BLOCK_TAGS, text_blocks
 from webdigest.functions.text import strip_ws
+from webdigest.session import spread
 
 # Article URLs contain this pattern; it decides what is stored, not what is crawled.
 ARTICLE_PATTERN = "noticia"
@@ -85,9 +86,15 @@ def approx_distinct_pages(pages: DataFrame, rsd: float = 0.05) -> DataFrame:
     )
 
 
+def parse_input(pages: DataFrame, *columns: str) -> DataFrame:
+    """Bodies to parse, pruned to the needed columns and spread over the cluster."""
+    return spread(with_body(pages).select(*columns))
+
+
 def page_blocks(pages: DataFrame, nested: bool = True, block_tags=DEFAULT_BLOCK_TAGS) -> DataFrame:
     """``page_id, blocks``: raw text of each block of each body, in start-tag order."""
-    return with_body(pages).select("page_id", text_blocks(F.col("body"), nested, block_tags).alias("blocks"))
+    bodies = parse_input(pages, "page_id", "body")
+    return bodies.select("page_id", text_blocks(F.col("body"), nested, block_tags).alias("blocks"))
 
 
 def join_blocks(blocks) -> F.Column:

@@ -88,3 +88,16 @@ def ship_package(spark: SparkSession) -> None:
         out.write(buffer.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Hash-spread rows over at least ``min_partitions`` tasks before Python work.
+
+    A small table stored in one file reads as one partition, which would run
+    an Arrow UDF on one core.  Large inputs already have many partitions and
+    are left as they are, so no shuffle is added where it buys nothing.
+    """
+    n = min_partitions or default_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
