@@ -55,3 +55,15 @@ def test_spark_text_and_stats(spark):
     stats = {r.page_id: r for r in block_stats(pages).collect()}
     assert stats[1].n_blocks == 3 and stats[1].text_chars == len("ABC\nB\nC\n")
     assert stats[2].n_empty == 1 and stats[5].n_blocks == 0 and stats[5].text_chars == 0
+
+
+def test_page_table_totals(spark):
+    # The stored sample pages: every page has an unclosed <p>, so nested text repeats.
+    import os
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")
+    pages = spark.read.parquet(path).withColumnRenamed("html", "body")
+    stats = block_stats(pages).agg(F.sum("n_blocks").alias("b"), F.sum("text_chars").alias("c")).first()
+    assert (stats.b, stats.c) == (2608, 1673132)
+    text = html_to_text(pages).agg(F.sum(F.length("text")).alias("c")).first()
+    assert text.c == 1673132

@@ -7,7 +7,8 @@ similar slice, then number rows locally and add the count of rows in earlier
 slices.  Each slice's local position comes from
 ``monotonically_increasing_id()``, whose low 33 bits are the row's position in
 its partition after ``sortWithinPartitions``; the per-slice counts table has
-one row per (slice, group) pair and is joined back.
+one row per (slice, group) pair and is joined back.  The sliced rows are saved
+with ``checkpoint()`` so that both sides agree on the slices.
 """
 
 from __future__ import annotations
@@ -17,20 +18,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webdigest.session import default_parallelism
+from webdigest.session import checkpoint_root, default_parallelism
 
 _LOW_BITS = (1 << 33) - 1
 
 
 def _sliced(df: DataFrame, keys: Sequence[Column], num_slices: int | None) -> DataFrame:
+    """Range slices with ``_slice`` and ``_mid``, saved once.
+
+    The counts and the rows must see the same slices.  Range bounds come from
+    sampling the input, and two evaluations of an input that went through a
+    shuffle may sample rows in a different order, so the sliced rows are
+    written to the checkpoint folder once and both sides read them back.  This
+    also keeps the numbering stable when an executor is lost.
+    """
     n = num_slices or default_parallelism(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     mid = F.monotonically_increasing_id()
-    return (
+    sliced = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", mid)
         .withColumn("_slice", F.shiftright(F.col("_mid"), 33))
     )
+    return sliced.checkpoint(eager=True)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", num_slices: int | None = None) -> DataFrame:
