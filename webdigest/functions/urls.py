@@ -49,6 +49,32 @@ def resolve_urls(base: Column, hrefs: Column) -> Column:
     return _resolve_all_once(base, hrefs)
 
 
+LINK_TYPE = T.ArrayType(T.StructType([T.StructField("href", T.StringType()), T.StructField("url", T.StringType())]))
+
+
+@F.pandas_udf(LINK_TYPE)
+def _page_links(base: pd.Series, html: pd.Series) -> pd.Series:
+    from webdigest.functions.html import parse_links
+
+    out = []
+    for b, h in zip(base, html):
+        hrefs = parse_links(h)
+        out.append(None if hrefs is None else [{"href": x, "url": resolve_url(b, x)} for x in hrefs])
+    return pd.Series(out, dtype=object)
+
+
+_page_links_once = _page_links.asNondeterministic()
+
+
+def page_links(base: Column, html: Column) -> Column:
+    """``array<struct<href, url>>``: every ``<a href>`` of a page and its resolved URL.
+
+    Parsing and resolution happen in one Python pass per page, so the body
+    crosses to Python once and only the link pairs come back.
+    """
+    return _page_links_once(base, html)
+
+
 @F.pandas_udf(T.StringType())
 def _resolve_one(base: pd.Series, href: pd.Series) -> pd.Series:
     return pd.Series([resolve_url(b, h) for b, h in zip(base, href)], dtype=object)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webdigest.functions.html import page_hrefs
-from webdigest.functions.urls import resolve_urls
+from webdigest.functions.urls import page_links
 from webdigest.operators.pages import current_fetches, parse_input
 
 NOT_FETCHED = "not fetched"
@@ -21,15 +21,13 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def resolve_links(pages: DataFrame) -> DataFrame:
     """``page_id, pos, href, url``: each link resolved against its page URL.
 
-    Parsing and resolution run in one pass per page: the href array is
-    resolved as an array before it is exploded, so Python sees each page once.
+    Parsing and resolution run in one Python pass per page; the pairs are
+    exploded on the JVM.
     """
-    resolved = parse_input(pages, "page_id", "url", "body").select(
-        "page_id", "url", page_hrefs(F.col("body")).alias("hrefs")
-    ).select("page_id", "hrefs", resolve_urls(F.col("url"), F.col("hrefs")).alias("urls"))
-    pairs = resolved.select("page_id", F.arrays_zip("hrefs", "urls").alias("links"))
-    return pairs.select("page_id", F.posexplode("links").alias("pos", "link")).select(
-        "page_id", "pos", F.col("link.hrefs").alias("href"), F.col("link.urls").alias("url")
+    bodies = parse_input(pages, "page_id", "url", "body")
+    linked = bodies.select("page_id", page_links(F.col("url"), F.col("body")).alias("links"))
+    return linked.select("page_id", F.posexplode("links").alias("pos", "link")).select(
+        "page_id", "pos", F.col("link.href").alias("href"), F.col("link.url").alias("url")
     )
 
 

@@ -31,18 +31,23 @@ def range_bounds(start_date, end_date) -> tuple[dt.datetime, dt.datetime]:
     return dt.datetime.combine(start, dt.time(0, 0, 0)), dt.datetime.combine(end, dt.time(23, 59, 59))
 
 
-def filter_news_by_date(news: DataFrame, start_date, end_date) -> DataFrame:
+def filter_news_by_date(news: DataFrame, start_date, end_date, whole_end_day: bool = False) -> DataFrame:
     """Rows collected from ``start_date`` 00:00:00 through ``end_date`` 23:59:59, inclusive.
 
-    The bounds are literals on the bare column, so Parquet row groups outside
-    the range are skipped and a date-partitioned table prunes folders; a
-    reversed range selects nothing.
+    With ``whole_end_day`` the end bound is the next midnight, exclusive, so the
+    last fraction of the end day's final second is kept too.  The bounds are
+    literals on the bare column, so Parquet row groups outside the range are
+    skipped and a date-partitioned table prunes folders; a reversed range
+    selects nothing.
     """
     lo, hi = range_bounds(start_date, end_date)
     ts = F.col("collected_at")
-    return news.where(
-        ts.isNotNull() & (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts <= F.lit(hi).cast("timestamp_ntz"))
-    )
+    lower = ts >= F.lit(lo).cast("timestamp_ntz")
+    if whole_end_day:
+        upper = ts < F.lit(dt.datetime.combine(as_date(end_date) + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    else:
+        upper = ts <= F.lit(hi).cast("timestamp_ntz")
+    return news.where(ts.isNotNull() & lower & upper)
 
 
 def project_news_items(news: DataFrame) -> DataFrame:
@@ -130,12 +135,15 @@ def merge_news(news: DataFrame, source: DataFrame, run_time) -> tuple[DataFrame,
     present = news.where(F.col("content_hash").isNotNull()).groupBy("content_hash").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    updated = news.join(src, "content_hash", "left").select(
+    # Rows without a hash (older loads) skip the join, so they cannot pile
+    # into the one task that null keys would share.
+    keyed = news.where(F.col("content_hash").isNotNull())
+    updated = keyed.join(src, "content_hash", "left").select(
         "id",
         *[F.coalesce(F.col(f"new_{c}"), F.col(c)).alias(c) for c in TEXT_COLUMNS],
         "collected_at",
         "content_hash",
-    )
+    ).unionByName(news.where(F.col("content_hash").isNull()).select(*NEWS_COLUMNS))
     fresh = source.join(present, "content_hash", "left_anti")
     inserted = next_ids(fresh, news).select(
         "id", *TEXT_COLUMNS, F.lit(run_time).cast("timestamp_ntz").alias("collected_at"), "content_hash"
