@@ -57,6 +57,7 @@ def crawl(
     state_dir = state_dir or scratch_dir(spark, "crawl")
     valid, _ = split_requests(requests)
     fetches = _save(current_fetches(pages), f"{state_dir}/fetches")
+    bodies = pages.select("page_id", "url", "body")
 
     frontier = _save(valid.select("request_id", "url", "max_depth", F.lit(1).alias("hop")), f"{state_dir}/hop=1")
     levels = [frontier]
@@ -66,8 +67,8 @@ def crawl(
         expand = frontier.where(F.col("hop") < F.col("max_depth")).join(
             fetches.where("fetched").select("url", "page_id"), "url"
         )
-        sources = pages.join(expand.select("page_id").distinct(), "page_id", "left_semi")
-        edges = http_links(sources).select("page_id", F.col("url").alias("dst"))
+        sources = bodies.join(expand.select("page_id").distinct(), "page_id", "left_semi")
+        edges = http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
         candidates = (
             expand.join(edges, "page_id")
             .select("request_id", F.col("dst").alias("url"), "max_depth")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from webdigest.functions.html import page_hrefs
 from webdigest.functions.urls import page_links
 from webdigest.operators.pages import current_fetches, parse_input
+from webdigest.session import spread
 
 NOT_FETCHED = "not fetched"
 
@@ -18,13 +19,13 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return hrefs.select("page_id", F.posexplode("hrefs").alias("pos", "href"))
 
 
-def resolve_links(pages: DataFrame) -> DataFrame:
+def resolve_links(pages: DataFrame, spread_out: bool = True) -> DataFrame:
     """``page_id, pos, href, url``: each link resolved against its page URL.
 
     Parsing and resolution run in one Python pass per page; the pairs are
     exploded on the JVM.
     """
-    bodies = parse_input(pages, "page_id", "url", "body")
+    bodies = parse_input(pages, "page_id", "url", "body", spread_out=spread_out)
     linked = bodies.select("page_id", page_links(F.col("url"), F.col("body")).alias("links"))
     return linked.select("page_id", F.posexplode("links").alias("pos", "link")).select(
         "page_id", "pos", F.col("link.href").alias("href"), F.col("link.url").alias("url")
@@ -41,9 +42,9 @@ def filter_http_links(resolved: DataFrame) -> DataFrame:
     return resolved.where(is_http(F.col("url"))).select("page_id", "pos", "url")
 
 
-def http_links(pages: DataFrame) -> DataFrame:
+def http_links(pages: DataFrame, spread_out: bool = True) -> DataFrame:
     """``page_id, pos, url`` of every followable link of every body."""
-    return filter_http_links(resolve_links(pages))
+    return filter_http_links(resolve_links(pages, spread_out))
 
 
 def fetch_pages(pages: DataFrame) -> DataFrame:
@@ -81,8 +82,8 @@ def crawl_link_graph(pages: DataFrame) -> DataFrame:
     """Edges of the current web: links of each successful current fetch, with the target's fetch."""
     fetches = current_fetches(pages)
     sources = fetches.where("fetched").select("page_id")
-    source_pages = pages.join(sources, "page_id", "left_semi")
-    edges = http_links(source_pages).withColumnRenamed("page_id", "src_page_id")
+    source_pages = spread(pages.select("page_id", "url", "body")).join(sources, "page_id", "left_semi")
+    edges = http_links(source_pages, spread_out=False).withColumnRenamed("page_id", "src_page_id")
     src_urls = pages.select(F.col("page_id").alias("src_page_id"), F.col("url").alias("src_url"))
     dst = fetches.where("fetched").select("url", F.col("page_id").alias("dst_page_id"))
     return (

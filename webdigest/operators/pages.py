@@ -86,9 +86,15 @@ def approx_distinct_pages(pages: DataFrame, rsd: float = 0.05) -> DataFrame:
     )
 
 
-def parse_input(pages: DataFrame, *columns: str) -> DataFrame:
-    """Bodies to parse, pruned to the needed columns and spread over the cluster."""
-    return spread(with_body(pages).select(*columns))
+def parse_input(pages: DataFrame, *columns: str, spread_out: bool = True) -> DataFrame:
+    """Bodies to parse, pruned to the needed columns and spread over the cluster.
+
+    ``spread_out=False`` is for inputs that come out of a join or aggregate:
+    they already have the shuffle's width, and counting their partitions would
+    run the shuffle early.
+    """
+    rows = with_body(pages).select(*columns)
+    return spread(rows) if spread_out else rows
 
 
 def page_blocks(pages: DataFrame, nested: bool = True, block_tags=DEFAULT_BLOCK_TAGS) -> DataFrame:
