@@ -13,7 +13,7 @@ COUNTER_TOPIC = "info-news"
 # "Today" for newsletter ranges with a missing bound.
 TODAY = dt.date(2024, 3, 31)
 # Split point for two-wave runs (restarts, incremental reads), UTC.
-CUTOFF = dt.datetime(2024, 2, 15, 0, 0, 0)
+CUTOFF = dt.datetime(2024, 2, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Load time stamped on records appended by a run.
 RUN_TIME = dt.datetime(2024, 4, 1, 0, 0, 0)
 # Prompt budget, in characters of item JSON, before a digest is shortlisted in chunks.

@@ -31,3 +31,28 @@ def iso_timestamp(ts: Column) -> Column:
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.date_format(ts, "SSSSSS")
     return F.when(ts.isNull(), F.lit(None)).when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal that means the same wall-clock time in any session.
+
+    Naive Python datetimes passed to ``lit`` are converted through the
+    machine's zone and back through the session's, which shifts them when the
+    two differ; going through text avoids both.
+    """
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def instant_literal(value) -> Column:
+    """A timestamp literal for an instant; naive values are read as UTC."""
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        value = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    return F.lit(str(value)).cast("timestamp")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webdigest.functions.dates import as_date
+from webdigest.functions.dates import as_date, ntz_literal
 from webdigest.functions.text import ellipsize
 from webdigest.operators.ranking import global_rank
 
@@ -42,11 +42,11 @@ def filter_news_by_date(news: DataFrame, start_date, end_date, whole_end_day: bo
     """
     lo, hi = range_bounds(start_date, end_date)
     ts = F.col("collected_at")
-    lower = ts >= F.lit(lo).cast("timestamp_ntz")
+    lower = ts >= ntz_literal(lo)
     if whole_end_day:
-        upper = ts < F.lit(dt.datetime.combine(as_date(end_date) + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+        upper = ts < ntz_literal(as_date(end_date) + dt.timedelta(days=1))
     else:
-        upper = ts <= F.lit(hi).cast("timestamp_ntz")
+        upper = ts <= ntz_literal(hi)
     return news.where(ts.isNotNull() & lower & upper)
 
 
@@ -121,7 +121,7 @@ def next_ids(records: DataFrame, news: DataFrame, key: str = "content_hash") ->
 def stamp_news(records: DataFrame, news: DataFrame, run_time) -> DataFrame:
     """``content_hash, id, collected_at`` for new records: a fresh id and the load time."""
     ids = next_ids(records.select("content_hash").distinct(), news)
-    return ids.select("content_hash", "id", F.lit(run_time).cast("timestamp_ntz").alias("collected_at"))
+    return ids.select("content_hash", "id", ntz_literal(run_time).alias("collected_at"))
 
 
 def merge_news(news: DataFrame, source: DataFrame, run_time) -> tuple[DataFrame, DataFrame]:
@@ -146,7 +146,7 @@ def merge_news(news: DataFrame, source: DataFrame, run_time) -> tuple[DataFrame,
     ).unionByName(news.where(F.col("content_hash").isNull()).select(*NEWS_COLUMNS))
     fresh = source.join(present, "content_hash", "left_anti")
     inserted = next_ids(fresh, news).select(
-        "id", *TEXT_COLUMNS, F.lit(run_time).cast("timestamp_ntz").alias("collected_at"), "content_hash"
+        "id", *TEXT_COLUMNS, ntz_literal(run_time).alias("collected_at"), "content_hash"
     )
     table = updated.select(*NEWS_COLUMNS).unionByName(inserted.select(*NEWS_COLUMNS))
     report = source.select("content_hash").join(present, "content_hash", "left").select(
