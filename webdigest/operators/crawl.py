@@ -52,10 +52,15 @@ def crawl(
     pages: DataFrame,
     state_dir: str | None = None,
 ) -> DataFrame:
-    """``request_id, url, hop, fetched, page_id`` for every URL each request reaches."""
+    """``request_id, url, hop, fetched, page_id`` for every URL each request reaches.
+
+    Requests with a negative depth are written to ``<state_dir>/rejected``
+    with their reason.
+    """
     spark: SparkSession = requests.sparkSession
     state_dir = state_dir or scratch_dir(spark, "crawl")
-    valid, _ = split_requests(requests)
+    valid, rejected = split_requests(requests)
+    _save(rejected, f"{state_dir}/rejected")
     fetches = _save(current_fetches(pages), f"{state_dir}/fetches")
     bodies = pages.select("page_id", "url", "body")
 

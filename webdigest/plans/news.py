@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webdigest import config
 from webdigest.operators import news as N
 from webdigest.operators.ingest import plan_ingest
+from webdigest.operators.objects import materialize
+from webdigest.session import scratch_dir
 from webdigest.sources.tables import read_table
 
 DEFAULT_END = config.TODAY
@@ -67,9 +70,17 @@ def stamp_news(
     return N.stamp_news(planned.where("outcome = 'loaded'"), news, run_time)
 
 
-def validate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged image rows checked against the image table's rules."""
-    return N.validate_images(read_table(spark, tables_dir, "news_images"), _news(spark, tables_dir))
+def validate_images(spark: SparkSession, tables_dir: str, reject_dir: str | None = None) -> DataFrame:
+    """Staged image rows checked against the image table's rules.
+
+    Invalid rows, with their reasons, are written to ``reject_dir`` (a new
+    folder under the checkpoint root when not given).
+    """
+    images = read_table(spark, tables_dir, "news_images")
+    checked = materialize(N.validate_images(images, _news(spark, tables_dir)), scratch_dir(spark, "validate-images"))
+    rejected = images.join(checked.where(~F.col("valid")), "image_id")
+    rejected.write.mode("append").parquet(reject_dir or scratch_dir(spark, "image-rejects"))
+    return checked
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs above, with the

@@ -12,6 +12,8 @@ from webdigest.operators.models import FirstLineExtractor, llm_extract as call_e
 from webdigest.operators.pages import join_blocks
 from webdigest.functions.html import text_blocks
 from webdigest.functions.jsonvalues import parse_response
+from webdigest.operators.objects import materialize
+from webdigest.session import scratch_dir
 from webdigest.sources.tables import read_table
 
 
@@ -29,9 +31,15 @@ def project_news_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.project_news_record(R.parse_model_responses(_responses(spark, tables_dir)))
 
 
-def validate_news(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extracted records split by the news table's NOT NULL rule."""
-    return R.validate_news(_responses(spark, tables_dir))
+def validate_news(spark: SparkSession, tables_dir: str, reject_dir: str | None = None) -> DataFrame:
+    """Extracted records split by the news table's NOT NULL rule.
+
+    Rejected records, with their reason, are written to ``reject_dir`` (a new
+    folder under the checkpoint root when not given).
+    """
+    checked = materialize(R.validate_news(_responses(spark, tables_dir)), scratch_dir(spark, "validate-news"))
+    checked.where(~F.col("valid")).write.mode("append").parquet(reject_dir or scratch_dir(spark, "news-rejects"))
+    return checked
 
 
 def apply_recorded_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
