@@ -81,3 +81,14 @@ def test_newsletter_on_tables(spark):
     rows = digest.newsletter(spark, data_dir("sf0.01")).collect()
     assert len(rows) == 36
     assert all((r.markdown is None) == (r.n_items == 0) for r in rows)
+
+
+def test_newsletter_routes_large_editions_through_chunks(spark):
+    from webdigest.operators.digest import write_newsletters
+
+    editions, news = _inputs(spark)
+    rows = {r.edition_id: r for r in write_newsletters(editions, news, TODAY, 150, MarkdownDigestWriter).collect()}
+    assert set(rows) == {1, 2, 3, 4, 5}
+    assert rows[2].n_chunks == 0 and rows[2].markdown is None
+    assert rows[3].n_chunks == 1 and rows[3].markdown.startswith("## d")
+    assert rows[1].n_chunks >= 2 and rows[1].markdown.startswith("## ")

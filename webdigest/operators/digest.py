@@ -32,6 +32,7 @@ def shortlist_then_write(
     today,
     budget_chars: int,
     client_factory: Callable[[], object],
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """``edition_id, n_items, n_chunks, shortlist, markdown, error`` for over-budget editions.
 
@@ -40,7 +41,7 @@ def shortlist_then_write(
     ``n_stories`` items per chunk.
     """
     settings = edition_settings(editions)
-    items = chunked_items(editions, news, today, budget_chars)
+    items = chunked_items(editions, news, today, budget_chars) if items is None else items
     totals = items.groupBy("edition_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.max("cum").alias("chars"), F.max("chunk").alias("last_chunk")
     )
@@ -78,3 +79,56 @@ def shortlist_then_write(
         .join(written.withColumnRenamed("key", "edition_id"), "edition_id", "left")
         .select("edition_id", "n_items", "n_chunks", "shortlist", F.col("text").alias("markdown"), "error")
     )
+
+
+def write_newsletters(
+    editions: DataFrame,
+    news: DataFrame,
+    today,
+    budget_chars: int,
+    client_factory: Callable[[], object],
+) -> DataFrame:
+    """One newsletter per edition: ``edition_id, language, n_stories, n_items, n_chunks, markdown, error``.
+
+    Editions whose items fit the prompt budget get one prompt with all items;
+    larger ones go through :func:`shortlist_then_write`, so no prompt and no
+    gathered group grows past the budget.  Empty editions make no model call.
+    The ranked items are saved once because both paths read them.
+    """
+    settings = edition_settings(editions)
+    items = chunked_items(editions, news, today, budget_chars).checkpoint(eager=True)
+    totals = items.groupBy("edition_id").agg(F.count(F.lit(1)).alias("n_items"), F.max("cum").alias("chars"))
+    small = totals.where(F.col("chars") <= budget_chars).select("edition_id")
+    prompts = (
+        items.join(small, "edition_id", "left_semi")
+        .groupBy("edition_id")
+        .agg(_items_array("rank", "item").alias("items_json"))
+        .join(settings, "edition_id")
+        .select(
+            F.col("edition_id").alias("key"),
+            F.concat(
+                instruction(F.col("language"), F.col("n_stories")), F.lit("\n\n<News>\n"), F.col("items_json"),
+                F.lit("\n</News>"),
+            ).alias("prompt"),
+        )
+    )
+    single = llm_generate(prompts, client_factory).select(
+        F.col("key").alias("edition_id"), F.lit(1).alias("n_chunks"), F.col("text").alias("markdown"), "error"
+    )
+    chunked = shortlist_then_write(editions, news, today, budget_chars, client_factory, items).select(
+        "edition_id", "n_chunks", "markdown", "error"
+    )
+    written = single.unionByName(chunked)
+    return (
+        settings.join(totals.select("edition_id", "n_items"), "edition_id", "left")
+        .join(written, "edition_id", "left")
+        .select(
+            "edition_id",
+            "language",
+            "n_stories",
+            F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+            F.coalesce("n_chunks", F.lit(0)).cast("int").alias("n_chunks"),
+            "markdown",
+            "error",
+        )
+    )

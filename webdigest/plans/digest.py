@@ -42,27 +42,22 @@ def llm_generate(spark: SparkSession, tables_dir: str, client_factory=MarkdownDi
     return out.select(F.col("key").alias("edition_id"), "text", "error")
 
 
-def newsletter(spark: SparkSession, tables_dir: str, client_factory=MarkdownDigestWriter, today=config.TODAY) -> DataFrame:
+def newsletter(
+    spark: SparkSession,
+    tables_dir: str,
+    client_factory=MarkdownDigestWriter,
+    today=config.TODAY,
+    budget_chars: int = config.PROMPT_BUDGET_CHARS,
+) -> DataFrame:
     """The digest job: per edition, its news, one prompt and a Markdown newsletter.
 
-    Empty editions make no model call and get a null newsletter.
+    Editions over the prompt budget are shortlisted per chunk first; empty
+    editions make no model call and get a null newsletter.
     """
+    from webdigest.operators.digest import write_newsletters
+
     editions, news = _inputs(spark, tables_dir)
-    prompts = E.build_digest_prompt(editions, news, today)
-    written = call_generate(prompts.select(F.col("edition_id").alias("key"), "prompt"), client_factory)
-    settings = E.edition_settings(editions)
-    return (
-        settings.join(prompts.select("edition_id", "n_items"), "edition_id", "left")
-        .join(written.withColumnRenamed("key", "edition_id"), "edition_id", "left")
-        .select(
-            "edition_id",
-            "language",
-            "n_stories",
-            F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
-            F.col("text").alias("markdown"),
-            "error",
-        )
-    )
+    return write_newsletters(editions, news, today, budget_chars, client_factory)
 
 
 def shortlist_digest_chunks(
