@@ -1,7 +1,7 @@
 """Relative-reference resolution of links against their page URL.
 
 Spark has no URL resolver, so this is one Arrow-batched helper over
-``urllib.parse.urljoin``: query and fragment are kept, ``<base>`` is ignored,
+``urllib.parse.urljoin``, run together with link extraction: query and fragment are kept, ``<base>`` is ignored,
 an empty href gives the page URL, non-hierarchical schemes (``mailto:``,
 ``tel:``, ``javascript:``) stay unchanged and an unparsable reference gives
 null.
@@ -26,29 +26,6 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _resolve_all(base: pd.Series, hrefs: pd.Series) -> pd.Series:
-    out = []
-    for b, hs in zip(base, hrefs):
-        if hs is None:
-            out.append(None)
-        else:
-            out.append([resolve_url(b, h) for h in hs])
-    return pd.Series(out, dtype=object)
-
-
-_resolve_all_once = _resolve_all.asNondeterministic()
-
-
-def resolve_urls(base: Column, hrefs: Column) -> Column:
-    """Resolve an ``array<string>`` of hrefs against one base URL per row.
-
-    Marked non-deterministic so Catalyst never copies the call into an
-    inferred filter and runs it twice.
-    """
-    return _resolve_all_once(base, hrefs)
-
-
 LINK_TYPE = T.ArrayType(T.StructType([T.StructField("href", T.StringType()), T.StructField("url", T.StringType())]))
 
 
@@ -73,13 +50,3 @@ def page_links(base: Column, html: Column) -> Column:
     crosses to Python once and only the link pairs come back.
     """
     return _page_links_once(base, html)
-
-
-@F.pandas_udf(T.StringType())
-def _resolve_one(base: pd.Series, href: pd.Series) -> pd.Series:
-    return pd.Series([resolve_url(b, h) for b, h in zip(base, href)], dtype=object)
-
-
-def resolve(base: Column, href: Column) -> Column:
-    """Resolve one href against one base URL per row."""
-    return _resolve_one(base, href)

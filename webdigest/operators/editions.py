@@ -11,7 +11,6 @@ small, or splits a day that holds a burst of news.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,6 +173,3 @@ def chunked_items(editions: DataFrame, news: DataFrame, today, budget_chars: int
         "chunk", F.floor((F.col("cum") - F.col("chars")) / F.lit(budget_chars)).cast("int")
     ).drop("_cum_all", "_before")
 
-
-def today_default() -> dt.date:
-    return dt.date.today()

@@ -67,11 +67,12 @@ def dedup_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_pages(pages: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_pages(pages: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per host and overall (host null): rows with a body and an estimate of distinct bodies.
 
     HyperLogLog++ sketches merge map-side, so a host holding a large share of
-    the rows costs a sketch per task, not a shuffle of its bodies.
+    the rows costs a sketch per task, not a shuffle of its bodies.  A 2%
+    relative standard deviation keeps every estimate well inside 10%.
     """
     hashed = with_body(pages).select("host", content_hash(F.col("body")).alias("h"))
     agg = hashed.rollup("host").agg(
