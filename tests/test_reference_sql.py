@@ -23,6 +23,7 @@ CASES = [
     (news.news_newest_first, news.NEWS_BY_TIME_SQL),
     (news.preview_news, news.NEWS_PREVIEW_SQL),
     (news.validate_images, news.IMAGE_CHECKS_SQL),
+    (news.news_by_origin, news.NEWS_PER_OUTLET_DAY_SQL),
     (digest.day_bounds, digest.EDITION_BOUNDS_SQL),
     (digest.edition_items, digest.EDITION_ITEMS_SQL),
     (digest.edition_item_counts, digest.EDITION_COUNTS_SQL),
@@ -50,3 +51,16 @@ CASES = [
 def test_job_matches_reference_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same(rows_of_spark(job(spark, tables)), rows_of_duck(duck(tables), sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fetch_health(spark, scale):
+    from pyspark.sql import functions as F
+
+    tables = data_dir(scale)
+    got = pages.fetch_health(spark, tables)
+    exact = rows_of_duck(duck(tables), pages.FETCH_HEALTH_EXACT_SQL)
+    assert_same(rows_of_spark(got.drop("n_urls_approx")), exact)
+    distinct = dict(duck(tables).execute("SELECT host, count(DISTINCT url) FROM web_pages GROUP BY host").fetchall())
+    for row in got.select("host", F.col("n_urls_approx")).collect():
+        assert abs(row.n_urls_approx - distinct[row.host]) <= 0.1 * distinct[row.host]

@@ -184,3 +184,23 @@ def validate_images(images: DataFrame, news: DataFrame) -> DataFrame:
         (F.size(failures) == 0).alias("valid"),
         F.when(F.size(failures) > 0, F.array_join(failures, ",")).alias("reason"),
     )
+
+
+def news_by_origin(news: DataFrame) -> DataFrame:
+    """News per outlet and collection day, outlet spellings folded.
+
+    The outlet is a model guess, so one outlet appears in several spellings;
+    case and surrounding white space are folded into ``origin_key``.  Rows
+    without a collection time count under a null day.
+    """
+    from webdigest.functions.text import strip_ws
+
+    keyed = news.select(
+        F.lower(strip_ws(F.col("origin"))).alias("origin_key"),
+        F.to_date("collected_at").alias("day"),
+        "content_hash",
+    )
+    return keyed.groupBy("origin_key", "day").agg(
+        F.count(F.lit(1)).alias("n_news"),
+        F.count_distinct("content_hash").alias("n_pages"),
+    )

@@ -153,3 +153,27 @@ def distinct_bodies(rows: DataFrame, count_col: str, count_expr) -> DataFrame:
         "first_url",
         "body",
     )
+
+
+def fetch_health(pages: DataFrame) -> DataFrame:
+    """Per host: fetches by outcome, distinct URLs and the latest fetch time.
+
+    Outcomes are 2xx, 3xx, 4xx, 5xx and transport failures (no status).
+    One aggregate with map-side combine, so a host with a large share of the
+    log costs one partial row per task.
+    """
+    status = F.col("http_status")
+
+    def n(cond):
+        return F.count(F.when(cond, 1))
+
+    return pages.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        n((status >= 200) & (status < 300)).alias("n_ok"),
+        n((status >= 300) & (status < 400)).alias("n_redirect"),
+        n((status >= 400) & (status < 500)).alias("n_client_error"),
+        n(status >= 500).alias("n_server_error"),
+        n(status.isNull()).alias("n_failed"),
+        F.approx_count_distinct("url", 0.02).alias("n_urls_approx"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )

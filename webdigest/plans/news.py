@@ -70,6 +70,11 @@ def stamp_news(
     return N.stamp_news(planned.where("outcome = 'loaded'"), news, run_time)
 
 
+def news_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News per outlet (case and padding folded) and collection day."""
+    return N.news_by_origin(_news(spark, tables_dir))
+
+
 def validate_images(spark: SparkSession, tables_dir: str, reject_dir: str | None = None) -> DataFrame:
     """Staged image rows checked against the image table's rules.
 
@@ -130,6 +135,16 @@ WITH checked AS (
 SELECT image_id, reasons = '' AS valid, nullif(reasons, '') AS reason FROM checked
 """
 
+NEWS_PER_OUTLET_DAY_SQL = """
+SELECT lower(trim(origin, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30)
+                      || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193)
+                      || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200)
+                      || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
+           AS origin_key,
+       CAST(collected_at AS DATE) AS day, count(*) AS n_news, count(DISTINCT content_hash) AS n_pages
+FROM news GROUP BY 1, 2
+"""
+
 KEPT_NEWS_SQL = """
 SELECT min(id) AS id, content_hash, count(*) AS n_copies FROM news WHERE content_hash IS NOT NULL GROUP BY content_hash
 UNION ALL

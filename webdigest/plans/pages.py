@@ -50,6 +50,11 @@ def join_text_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.block_stats(_pages(spark, tables_dir))
 
 
+def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: fetch outcomes, distinct URLs and the latest fetch."""
+    return P.fetch_health(_pages(spark, tables_dir))
+
+
 def land_pages(spark: SparkSession, tables_dir: str, inbox_root: str | None = None) -> DataFrame:
     """Store each distinct article body once in the inbox under its content key.
 
@@ -73,6 +78,17 @@ FROM web_pages WHERE body IS NOT NULL GROUP BY 1
 
 ARTICLE_URLS_SQL = "SELECT page_id, url FROM web_pages WHERE regexp_matches(url, 'noticia')"
 
+FETCH_HEALTH_EXACT_SQL = """
+SELECT host, count(*) AS n_fetches,
+       count(*) FILTER (WHERE http_status BETWEEN 200 AND 299) AS n_ok,
+       count(*) FILTER (WHERE http_status BETWEEN 300 AND 399) AS n_redirect,
+       count(*) FILTER (WHERE http_status BETWEEN 400 AND 499) AS n_client_error,
+       count(*) FILTER (WHERE http_status >= 500) AS n_server_error,
+       count(*) FILTER (WHERE http_status IS NULL) AS n_failed,
+       max(fetched_at) AS last_fetched_at
+FROM web_pages GROUP BY host
+"""
+
 LANDED_ARTICLES_SQL = """
 SELECT 'unprocessed/' || sha256(body) || '.html' AS path, any_value(strlen(body))::BIGINT AS size_bytes,
        count(*) AS n_pages
