@@ -73,3 +73,18 @@ def test_image_rules(spark):
     )
     got = {r.image_id: r.reason for r in N.validate_images(images, _news(spark)).collect()}
     assert got == {1: None, 2: "url_missing", 3: "url_too_long,unknown_news", 4: None, 5: None}
+
+
+def test_date_filter_prunes_partitions(spark, tmp_path):
+    import contextlib
+    import io
+
+    path = "file:" + str(tmp_path / "news")
+    append_news(_news(spark), path)
+    table = read_news_table(spark, path)
+    filtered = N.filter_news_by_date(table, "2024-01-01", "2024-01-04")
+    assert {r.id for r in filtered.collect()} == {2, 3, 5}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        filtered.explain()
+    assert "PartitionFilters: [isnotnull(collected_date" in out.getvalue()

@@ -47,7 +47,12 @@ def filter_news_by_date(news: DataFrame, start_date, end_date, whole_end_day: bo
         upper = ts < ntz_literal(as_date(end_date) + dt.timedelta(days=1))
     else:
         upper = ts <= ntz_literal(hi)
-    return news.where(ts.isNotNull() & lower & upper)
+    condition = ts.isNotNull() & lower & upper
+    if "collected_date" in news.columns:
+        # The table's partition column: the same range on it prunes whole folders.
+        day = F.col("collected_date")
+        condition = condition & (day >= F.lit(as_date(start_date))) & (day <= F.lit(as_date(end_date)))
+    return news.where(condition)
 
 
 def project_news_items(news: DataFrame) -> DataFrame:
