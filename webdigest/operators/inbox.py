@@ -33,10 +33,11 @@ def is_inbox_file(path: Column, size: Column, root: str) -> Column:
     or ``.``; sub-folders, partial uploads, side files and zero-byte objects
     are not inbox files.
     """
-    key = relative_key(path, root)
-    name = F.substring(key, len(INBOX) + 1, 1 << 30)
+    prefix = root.rstrip("/") + "/" + INBOX
+    name = F.substring(path, len(prefix) + 1, 1 << 30)
+    # A plain prefix test on the path is pushed into the Parquet scan.
     return (
-        key.startswith(INBOX)
+        path.startswith(prefix)
         & ~name.contains("/")
         & name.endswith(".html")
         & ~name.startswith("_")
