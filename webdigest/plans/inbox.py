@@ -33,6 +33,18 @@ def unloaded_inbox_files(spark: SparkSession, tables_dir: str, root: str = confi
     )
 
 
+def inbox_backlog(spark: SparkSession, tables_dir: str, root: str = config.STORE_ROOT) -> DataFrame:
+    """Inbox files per landing day by the outcome the next load would reach."""
+    from webdigest.operators.ingest import inbox_backlog as backlog
+
+    return backlog(
+        _store(spark, tables_dir),
+        read_table(spark, tables_dir, "news"),
+        read_table(spark, tables_dir, "model_responses"),
+        root,
+    )
+
+
 def scan_html_files(spark: SparkSession, tables_dir: str, root: str = config.STORE_ROOT) -> DataFrame:
     """Every HTML file waiting in the inbox, with its whole content."""
     return I.scan_html_files(_store(spark, tables_dir), root)
