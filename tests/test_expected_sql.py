@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, on the small scale and the odd tables."""
+"""Each job against DuckDB SQL stating its expected result, on the small scale and the odd tables."""
 
 import pytest
 
@@ -48,7 +48,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_expected_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same(rows_of_spark(job(spark, tables)), rows_of_duck(duck(tables), sql))
 

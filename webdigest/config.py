@@ -1,4 +1,4 @@
-"""Defaults of the deployment: bucket root, topic and reference dates.
+"""Defaults of the deployment: bucket root, topic and default dates.
 
 Every job takes these as parameters; the values here are what the jobs use
 when the caller gives none.

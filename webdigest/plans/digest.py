@@ -80,7 +80,7 @@ def shortlist_digest_chunks(
     return shortlist_then_write(editions, news, today, budget_chars, client_factory)
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above, today = 2024-03-31.
+# SQL stating the expected result (DuckDB, tables as views) for the jobs above, today = 2024-03-31.
 _BOUNDS = """
     SELECT edition_id,
            CAST(coalesce(start_date, coalesce(end_date, DATE '2024-03-31') - 7) AS TIMESTAMP) AS start_ts,

@@ -62,7 +62,7 @@ def verify_content_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.verify_content_keys(_store(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above, bucket root
+# SQL stating the expected result (DuckDB, tables as views) for the jobs above, bucket root
 # 's3a://newsroom-lake'; used by the tests to check the Spark plans.
 _INBOX_FILE = """
     starts_with(path, 's3a://newsroom-lake/unprocessed/')

@@ -88,7 +88,7 @@ def validate_images(spark: SparkSession, tables_dir: str, reject_dir: str | None
     return checked
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above, with the
+# SQL stating the expected result (DuckDB, tables as views) for the jobs above, with the
 # default range 2024-03-24 .. 2024-03-31.
 NEWS_TABLE_SQL = "SELECT id, title, origin, resume, transcription, collected_at, content_hash FROM news"
 

@@ -68,7 +68,7 @@ def land_pages(spark: SparkSession, tables_dir: str, inbox_root: str | None = No
     return objects.select("path", "size_bytes", "n_pages")
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# SQL stating the expected result (DuckDB, tables as views) for the jobs above.
 CONTENT_KEYS_SQL = "SELECT page_id, sha256(body) || '.html' AS content_key FROM web_pages WHERE body IS NOT NULL"
 
 DISTINCT_BODIES_SQL = """

@@ -79,7 +79,7 @@ def llm_extract(
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# SQL stating the expected result (DuckDB, tables as views) for the jobs above.
 _CLASSIFY = """
     CASE WHEN response_text IS NULL THEN 'call_failed'
          WHEN NOT json_valid(response_text) THEN 'bad_json'
