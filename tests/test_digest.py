@@ -92,3 +92,20 @@ def test_newsletter_routes_large_editions_through_chunks(spark):
     assert rows[2].n_chunks == 0 and rows[2].markdown is None
     assert rows[3].n_chunks == 1 and rows[3].markdown.startswith("## d")
     assert rows[1].n_chunks >= 2 and rows[1].markdown.startswith("## ")
+
+
+def test_shortlist_repeats_until_the_edition_fits(spark):
+    # Made-up edition of twelve same-sized items asking for one story; a budget
+    # of about three items needs two shortlist rounds.
+    editions = spark.createDataFrame(
+        [(9, dt.date(2024, 1, 1), dt.date(2024, 1, 1), "en", 1)],
+        "edition_id long, start_date date, end_date date, language string, n_stories int",
+    )
+    news = spark.createDataFrame(
+        [(10 + i, "t", "o", "r", "x", dt.datetime(2024, 1, 1, 1, i), None) for i in range(12)],
+        "id long, title string, origin string, resume string, transcription string, collected_at timestamp_ntz, content_hash string",
+    )
+    got = shortlist_then_write(editions, news, TODAY, 300, MarkdownDigestWriter).collect()
+    assert len(got) == 1 and got[0].n_items == 12 and got[0].n_chunks == 4
+    assert len(got[0].shortlist) == 2
+    assert got[0].markdown.count("---") == 1

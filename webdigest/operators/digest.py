@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webdigest.operators.editions import chunked_items, edition_settings, instruction
+from webdigest.operators.editions import chunk_by_budget, chunked_items, edition_settings, instruction
 from webdigest.operators.models import llm_generate
 
 # Asks for ids only; the model answers with a JSON array of item ids.
@@ -26,6 +26,22 @@ def _items_array(col_rank: str, col_item: str) -> F.Column:
     return F.concat(F.lit("["), F.array_join(F.transform(ordered, lambda s: s[col_item]), ","), F.lit("]"))
 
 
+def _shortlist_round(chunked: DataFrame, settings: DataFrame, client_factory) -> DataFrame:
+    """Ask the model for each chunk's best stories; ``edition_id, id`` of the picks."""
+    chunks = chunked.groupBy("edition_id", "chunk").agg(_items_array("rank", "item").alias("items_json"))
+    prompts = chunks.join(settings, "edition_id").select(
+        (F.col("edition_id") * 1_000_000 + F.col("chunk")).alias("key"),
+        F.concat(
+            _shortlist_instruction(F.col("n_stories")), F.lit("\n\n<News>\n"), F.col("items_json"), F.lit("\n</News>")
+        ).alias("prompt"),
+    )
+    picked = llm_generate(prompts, client_factory)
+    return picked.select(
+        (F.col("key") / 1_000_000).cast("long").alias("edition_id"),
+        F.explode(F.coalesce(F.from_json("text", "array<bigint>"), F.array().cast("array<bigint>"))).alias("id"),
+    ).distinct()
+
+
 def shortlist_then_write(
     editions: DataFrame,
     news: DataFrame,
@@ -33,36 +49,44 @@ def shortlist_then_write(
     budget_chars: int,
     client_factory: Callable[[], object],
     items: DataFrame | None = None,
+    max_rounds: int = 8,
 ) -> DataFrame:
     """``edition_id, n_items, n_chunks, shortlist, markdown, error`` for over-budget editions.
 
-    Each chunk prompt holds at most about ``budget_chars`` of items, so no
-    prompt and no group grows with the edition; the second round sees only
-    ``n_stories`` items per chunk.
+    Shortlisting runs in rounds, like a tournament: each round cuts every
+    still-too-large edition into chunks of about ``budget_chars``, each chunk
+    is its own prompt and task, and only the picked stories go on.  Rounds
+    repeat until every edition fits the budget (or stops shrinking), then one
+    final prompt per edition writes the newsletter.  No prompt and no
+    gathered group grows with the edition.  Each round's survivors are saved,
+    so model answers are not recomputed.
     """
     settings = edition_settings(editions)
     items = chunked_items(editions, news, today, budget_chars) if items is None else items
     totals = items.groupBy("edition_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.max("cum").alias("chars"), F.max("chunk").alias("last_chunk")
     )
-    big = totals.where(F.col("chars") > budget_chars).select("edition_id", "n_items", (F.col("last_chunk") + 1).alias("n_chunks"))
-    chunk_items = items.join(big.select("edition_id"), "edition_id", "left_semi")
-
-    chunks = chunk_items.groupBy("edition_id", "chunk").agg(_items_array("rank", "item").alias("items_json"))
-    chunk_prompts = chunks.join(settings, "edition_id").select(
-        (F.col("edition_id") * 1_000_000 + F.col("chunk")).alias("key"),
-        "edition_id",
-        F.concat(
-            _shortlist_instruction(F.col("n_stories")), F.lit("\n\n<News>\n"), F.col("items_json"), F.lit("\n</News>")
-        ).alias("prompt"),
+    big = totals.where(F.col("chars") > budget_chars).select(
+        "edition_id", "n_items", (F.col("last_chunk") + 1).alias("n_chunks")
     )
-    picked = llm_generate(chunk_prompts.select("key", "prompt"), client_factory)
-    ids = picked.select(
-        (F.col("key") / 1_000_000).cast("long").alias("edition_id"),
-        F.explode(F.coalesce(F.from_json("text", "array<bigint>"), F.array().cast("array<bigint>"))).alias("id"),
+    current = items.join(big.select("edition_id"), "edition_id", "left_semi").select(
+        "edition_id", "id", "rank", "item", "chars"
     )
-    shortlisted = chunk_items.join(ids, ["edition_id", "id"], "left_semi")
-    final = shortlisted.groupBy("edition_id").agg(
+    previous = None
+    for _ in range(max_rounds):
+        chunked = chunk_by_budget(current, budget_chars)
+        sizes = chunked.groupBy("edition_id").agg(F.max("cum").alias("chars"), F.count(F.lit(1)).alias("n"))
+        over = sizes.where(F.col("chars") > budget_chars)
+        remaining = over.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        if remaining == 0 or remaining == previous:
+            break
+        previous = remaining
+        picks = _shortlist_round(chunked.join(over.select("edition_id"), "edition_id", "left_semi"), settings, client_factory)
+        survivors = current.join(picks, ["edition_id", "id"], "left_semi")
+        settled = current.join(over.select("edition_id"), "edition_id", "left_anti")
+        current = settled.unionByName(survivors).checkpoint(eager=True)
+
+    final = current.groupBy("edition_id").agg(
         _items_array("rank", "item").alias("items_json"),
         F.array_sort(F.collect_list("id")).alias("shortlist"),
     )

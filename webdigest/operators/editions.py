@@ -155,21 +155,25 @@ def build_digest_prompt(editions: DataFrame, news: DataFrame, today) -> DataFram
     )
 
 
-def chunked_items(editions: DataFrame, news: DataFrame, today, budget_chars: int) -> DataFrame:
-    """Items of each edition cut into consecutive chunks of about ``budget_chars`` of JSON.
+def chunk_by_budget(items: DataFrame, budget_chars: int) -> DataFrame:
+    """Cut each edition's items (``edition_id, rank, chars``) into consecutive chunks.
 
-    A chunk starts where the running JSON length crosses a multiple of the
-    budget, so every chunk holds at most one budget plus one item.  The
-    running length is a skew-safe per-edition running sum.
+    ``cum`` is the running length within the edition in rank order; a chunk
+    starts where it crosses a multiple of the budget, so every chunk holds at
+    most one budget plus one item.  The running length is a skew-safe running
+    sum over all editions, shifted by each edition's start.
     """
     from webdigest.operators.ranking import running_totals
 
-    items = item_json(ranked_items(editions, news, today)).withColumn("chars", F.char_length("item") + 1)
     summed = running_totals(items, [F.col("edition_id"), F.col("rank")], {"_cum_all": F.col("chars")})
-    # running_totals sums over all editions in order; subtract the total before each edition.
     starts = summed.groupBy("edition_id").agg(F.min(F.col("_cum_all") - F.col("chars")).alias("_before"))
     with_cum = summed.join(starts, "edition_id").withColumn("cum", F.col("_cum_all") - F.col("_before"))
     return with_cum.withColumn(
         "chunk", F.floor((F.col("cum") - F.col("chars")) / F.lit(budget_chars)).cast("int")
     ).drop("_cum_all", "_before")
 
+
+def chunked_items(editions: DataFrame, news: DataFrame, today, budget_chars: int) -> DataFrame:
+    """Items of each edition as JSON with their length, cut into chunks of about ``budget_chars``."""
+    items = item_json(ranked_items(editions, news, today)).withColumn("chars", F.char_length("item") + 1)
+    return chunk_by_budget(items, budget_chars)
