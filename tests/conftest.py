@@ -1,8 +1,5 @@
-import datetime as dt
-import math
 import os
 import sys
-from collections import Counter
 
 import pytest
 
@@ -10,21 +7,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = (
-    "web_pages",
-    "crawl_requests",
-    "landed_files",
-    "model_responses",
-    "news",
-    "news_images",
-    "counter_messages",
-    "editions",
-)
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,41 +24,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def rows_of_duck(con, sql):
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same(actual: Counter, expected: Counter):
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, f"missing={list(missing.items())[:3]} extra={list(extra.items())[:3]}"

@@ -5,7 +5,7 @@ from collections import deque
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from testkit import data_dir
 from webdigest.functions.html import parse_links
 from webdigest.functions.urls import resolve_url
 from webdigest.operators.crawl import crawl, crawl_fetch_failures, crawl_level_sizes, crawled_articles

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import data_dir
+from testkit import data_dir
 from webdigest.operators import editions as E
 from webdigest.operators.digest import shortlist_then_write
 from webdigest.operators.models import MarkdownDigestWriter, llm_generate

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
+from testkit import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
 from webdigest.plans import counters, digest, inbox, news, pages, responses, status
 
 CASES = [
