@@ -16,5 +16,5 @@ TODAY = dt.date(2024, 3, 31)
 CUTOFF = dt.datetime(2024, 2, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Load time stamped on records appended by a run.
 RUN_TIME = dt.datetime(2024, 4, 1, 0, 0, 0)
-# Prompt budget, in characters of item JSON, before a digest is shortlisted in chunks.
-PROMPT_BUDGET_CHARS = 60_000
+# Prompt budget in characters of item JSON (about 100k tokens); larger digests are shortlisted in chunks.
+PROMPT_BUDGET_CHARS = 400_000
