@@ -60,3 +60,22 @@ def test_latest_attempt_wins_even_if_earlier_was_valid(spark):
     reasons = {r.response_id: r.reason for r in validate_news(df).collect()}
     assert reasons[1] is None and reasons[2] == "title,origin,resume,transcription"
     assert reasons[4] == "title,origin,resume,transcription"
+
+
+def test_record_answers_skips_pages_already_answered(spark, tmp_path):
+    import datetime as dt
+
+    from webdigest.operators.models import FirstLineExtractor, record_answers
+
+    path = "file:" + str(tmp_path / "responses")
+    pages = spark.createDataFrame([("h1", "Title one\nbody"), ("h2", "Two"), ("h2", "Two")], "content_hash string, text string")
+    first = record_answers(pages, None, path, FirstLineExtractor, "offline", dt.datetime(2024, 4, 1))
+    rows = {r.content_hash: r for r in first.collect()}
+    assert set(rows) == {"h1", "h2"} and rows["h1"].error is None
+    assert sorted(r.response_id for r in rows.values()) == [1, 2]
+    table = spark.read.parquet(path)
+    more = spark.createDataFrame([("h1", "Title one\nbody"), ("h3", "Three")], "content_hash string, text string")
+    second = record_answers(more, table, path, FirstLineExtractor, "offline", dt.datetime(2024, 4, 2))
+    assert [(r.content_hash, r.response_id) for r in second.collect()] == [("h3", 3)]
+    parsed = {r.content_hash: r.title for r in apply_recorded_responses(spark.read.parquet(path)).collect()}
+    assert parsed == {"h1": "Title one", "h2": "Two", "h3": "Three"}

@@ -175,3 +175,50 @@ class MarkdownDigestWriter:
 
     def extract(self, instruction: str, text: str, fields: list[str]) -> str:
         return FirstLineExtractor().extract(instruction, text, fields)
+
+
+def record_answers(
+    pages: DataFrame,
+    responses: DataFrame | None,
+    responses_path: str,
+    client_factory: Callable[[], object],
+    model: str,
+    requested_at,
+    instruction: str = EXTRACT_INSTRUCTION,
+    num_tasks: int | None = None,
+) -> DataFrame:
+    """Ask the model only about pages it has not answered well yet, and append the answers.
+
+    ``pages`` has ``content_hash, text``; ``responses`` is the answer table so
+    far (or None).  A page is skipped when its latest answer from ``model`` is
+    valid, so reruns and retries never pay for the same page twice; failed or
+    invalid answers are asked again.  New rows get ids above the table's and
+    ``requested_at``; they are appended to ``responses_path`` in one job and
+    returned as written.
+    """
+    from webdigest.functions.dates import instant_literal
+    from webdigest.operators.ranking import global_rank
+    from webdigest.operators.responses import apply_recorded_responses
+
+    todo = pages.select("content_hash", "text").dropDuplicates(["content_hash"])
+    top = 0
+    if responses is not None:
+        mine = responses.where(F.col("model") == model)
+        answered = apply_recorded_responses(mine).where("valid").select("content_hash")
+        todo = todo.join(answered, "content_hash", "left_anti")
+        top = responses.agg(F.max("response_id")).first()[0] or 0
+    answers = llm_extract(todo, client_factory, model, instruction, num_tasks)
+    # Answers are written once; ids come from the saved rows, so calls are never repeated.
+    ranked = global_rank(answers, [F.col("content_hash")], "_seq")
+    rows = ranked.select(
+        (F.lit(top) + F.col("_seq")).cast("long").alias("response_id"),
+        "content_hash",
+        "model",
+        instant_literal(requested_at).alias("requested_at"),
+        "response_text",
+        "error",
+    )
+    rows.write.mode("append").parquet(responses_path)
+    return rows.sparkSession.read.parquet(responses_path).where(
+        F.col("requested_at") == instant_literal(requested_at)
+    ).where(F.col("model") == model)
