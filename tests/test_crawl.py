@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from testkit import data_dir
@@ -47,8 +48,9 @@ def _run(spark, requests, pages, tmp_path):
     return {(r.request_id, r.url): (r.hop, r.fetched, r.page_id) for r in got.collect()}
 
 
-def test_crawl_matches_bfs_on_snapshot(spark, tmp_path):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_crawl_matches_bfs_on_snapshot(spark, tmp_path, scale):
+    tables = data_dir(scale)
     requests = spark.read.parquet(f"{tables}/crawl_requests.parquet")
     pages = spark.read.parquet(f"{tables}/web_pages.parquet")
     expected = brute_force([r.asDict() for r in requests.collect()], [r.asDict() for r in pages.collect()])
