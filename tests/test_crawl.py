@@ -128,3 +128,18 @@ def test_fetch_lookup_and_unvisited(spark):
     unvisited = {r.url: r.n_links for r in unvisited_urls(pages).collect()}
     # E has one successful fetch, so it counts as visited; D and F were never fetched successfully.
     assert unvisited == {"https://h.test/D": 1, "https://h.test/F": 1}
+
+
+def test_crawl_over_saved_edges_matches(spark, tmp_path):
+    from webdigest.operators.links import crawl_link_graph
+
+    tables = data_dir("sf0.01")
+    requests = spark.read.parquet(f"{tables}/crawl_requests.parquet")
+    pages = spark.read.parquet(f"{tables}/web_pages.parquet")
+    edges = crawl_link_graph(pages)
+    edges.write.parquet(str(tmp_path / "edges"))
+    saved = spark.read.parquet(str(tmp_path / "edges"))
+    by_parsing = _run(spark, requests, pages, tmp_path / "a")
+    by_edges = {(r.request_id, r.url): (r.hop, r.fetched, r.page_id)
+                for r in crawl(requests, pages, str(tmp_path / "b"), links=saved).collect()}
+    assert by_edges == by_parsing

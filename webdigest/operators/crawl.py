@@ -51,11 +51,15 @@ def crawl(
     requests: DataFrame,
     pages: DataFrame,
     state_dir: str | None = None,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """``request_id, url, hop, fetched, page_id`` for every URL each request reaches.
 
     Requests with a negative depth are written to ``<state_dir>/rejected``
-    with their reason.
+    with their reason.  By default each hop parses the bodies of the pages it
+    expands.  When many crawls run over one snapshot, pass ``links`` (the
+    saved ``crawl_link_graph`` edges, ``src_page_id, url``): hops then join
+    that edge table and never read a body.
     """
     spark: SparkSession = requests.sparkSession
     state_dir = state_dir or scratch_dir(spark, "crawl")
@@ -72,8 +76,11 @@ def crawl(
         expand = frontier.where(F.col("hop") < F.col("max_depth")).join(
             fetches.where("fetched").select("url", "page_id"), "url"
         )
-        sources = bodies.join(expand.select("page_id").distinct(), "page_id", "left_semi")
-        edges = http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
+        if links is None:
+            sources = bodies.join(expand.select("page_id").distinct(), "page_id", "left_semi")
+            edges = http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
+        else:
+            edges = links.select(F.col("src_page_id").alias("page_id"), F.col("url").alias("dst"))
         candidates = (
             expand.join(edges, "page_id")
             .select("request_id", F.col("dst").alias("url"), "max_depth")
