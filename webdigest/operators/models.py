@@ -33,9 +33,9 @@ from webdigest.functions.jsonvalues import RESPONSE_FIELDS
 
 # The extraction instruction sent before the page text.
 EXTRACT_INSTRUCTION = (
-    "You are an information extractor. Your task is to extract the required information from a news article: "
-    "its title, the outlet it comes from (news_origin), a short summary (resume) and the full text "
-    "(transcription). Answer with one JSON object with exactly these string fields."
+    "Read the news page text that follows and return one JSON object with four string fields: "
+    "title (the headline), news_origin (the outlet that published it), resume (a short summary) and "
+    "transcription (the full article text). Use an empty string for anything the page does not contain."
 )
 
 EXTRACT_SCHEMA = "content_hash string, model string, response_text string, error string"
