@@ -143,3 +143,31 @@ def test_crawl_over_saved_edges_matches(spark, tmp_path):
     by_edges = {(r.request_id, r.url): (r.hop, r.fetched, r.page_id)
                 for r in crawl(requests, pages, str(tmp_path / "b"), links=saved).collect()}
     assert by_edges == by_parsing
+
+
+def test_crawl_equals_bfs_on_random_graphs(spark, tmp_path_factory):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    t = dt.datetime(2024, 1, 1)
+    graphs = st.lists(st.lists(st.integers(0, 7), max_size=4), min_size=1, max_size=8)
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(graphs, st.lists(st.integers(-1, 4), min_size=1, max_size=3), st.sets(st.integers(0, 7), max_size=3))
+    def check(edges, depths, failed):
+        # Made-up pages: page i links to the listed page numbers; some fetches failed.
+        rows = []
+        for i, targets in enumerate(edges):
+            body = "".join(f'<a href="/p{j}">x</a>' for j in targets)
+            ok = i not in failed
+            rows.append((i, f"https://g.test/p{i}", t, 200 if ok else None, body if ok else None))
+        pages = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, http_status int, body string")
+        pages = pages.withColumn("fetch_error", F.expr("CASE WHEN http_status IS NULL THEN 'reset' END"))
+        requests = spark.createDataFrame(
+            [(k, "https://g.test/p0", d) for k, d in enumerate(depths)], "request_id long, url string, max_depth int"
+        )
+        got = _run(spark, requests, pages, tmp_path_factory.mktemp("g"))
+        want = brute_force([r.asDict() for r in requests.collect()], [r.asDict() for r in pages.collect()])
+        assert got == want
+
+    check()
