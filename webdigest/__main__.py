@@ -1,4 +1,4 @@
-"""Run one job and save its result: ``spark-submit -m webdigest JOB TABLES_DIR OUTPUT``.
+"""Run one job and save its result: ``python -m webdigest JOB TABLES_DIR OUTPUT``.
 
 ``JOB`` is the name of any job in :mod:`webdigest.plans` (for example
 ``html_to_text``, ``crawl``, ``newsletter``); its ``(spark, tables_dir)``
