@@ -101,6 +101,10 @@ def spread(df, min_partitions: int | None = None):
     are left as they are, so no shuffle is added where it buys nothing.
     """
     n = min_partitions or default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= n:
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the layout to Spark
+        return df
+    if current >= n:
         return df
     return df.repartition(n)
