@@ -41,9 +41,36 @@ def _edition_days(bounds: DataFrame) -> DataFrame:
     )
 
 
+def news_in_editions_span(editions: DataFrame, news: DataFrame, today) -> DataFrame:
+    """News rows inside the span from the earliest edition start to the latest end.
+
+    The span is one small aggregate over the editions; as literal bounds on
+    the bare column (and on the ``collected_date`` partition column when the
+    table has it) it reaches the scan, so news outside every edition is never
+    read, text columns included.
+    """
+    from webdigest.functions.dates import ntz_literal
+
+    span = (
+        day_bounds(editions, today)
+        .where(F.col("start_ts") <= F.col("end_ts"))
+        .agg(F.min("start_ts").alias("lo"), F.max("end_ts").alias("hi"))
+        .first()
+    )
+    if span is None or span["lo"] is None:
+        return news.where(F.lit(False))
+    ts = F.col("collected_at")
+    condition = (ts >= ntz_literal(span["lo"])) & (ts <= ntz_literal(span["hi"]))
+    if "collected_date" in news.columns:
+        day = F.col("collected_date")
+        condition = condition & (day >= F.lit(span["lo"].date())) & (day <= F.lit(span["hi"].date()))
+    return news.where(condition)
+
+
 def edition_news(editions: DataFrame, news: DataFrame, today) -> DataFrame:
     """Every (edition, news row) pair whose ``collected_at`` lies in the edition's bounds."""
     days = _edition_days(day_bounds(editions, today))
+    news = news_in_editions_span(editions, news, today)
     dated = news.where(F.col("collected_at").isNotNull()).withColumn("day", F.to_date("collected_at"))
     joined = dated.join(days, "day")
     return joined.where((F.col("collected_at") >= F.col("start_ts")) & (F.col("collected_at") <= F.col("end_ts"))).drop(
@@ -127,9 +154,15 @@ def edition_settings(editions: DataFrame) -> DataFrame:
 
 
 def ranked_items(editions: DataFrame, news: DataFrame, today) -> DataFrame:
-    """Edition items with their full news columns and rank."""
+    """Edition items with their full news columns and rank.
+
+    Text columns are read only for news inside the editions' span.
+    """
     items = edition_items(editions, news, today)
-    return items.join(news.select("id", "title", "origin", "resume", "transcription", "collected_at"), "id")
+    texts = news_in_editions_span(editions, news, today).select(
+        "id", "title", "origin", "resume", "transcription", "collected_at"
+    )
+    return items.join(texts, "id")
 
 
 def build_digest_prompt(editions: DataFrame, news: DataFrame, today) -> DataFrame:
