@@ -69,20 +69,22 @@ def shortlist_then_write(
     big = totals.where(F.col("chars") > budget_chars).select(
         "edition_id", "n_items", (F.col("last_chunk") + 1).alias("n_chunks")
     )
-    current = items.join(big.select("edition_id"), "edition_id", "left_semi").select(
-        "edition_id", "id", "rank", "item", "chars"
-    )
+    columns = ["edition_id", "id", "rank", "item", "chars"]
+    first_round = items.join(big.select("edition_id"), "edition_id", "left_semi")
+    current = first_round.select(*columns)
     previous = None
-    for _ in range(max_rounds):
-        chunked = chunk_by_budget(current, budget_chars)
-        sizes = chunked.groupBy("edition_id").agg(F.max("cum").alias("chars"), F.count(F.lit(1)).alias("n"))
-        over = sizes.where(F.col("chars") > budget_chars)
+    for round_no in range(max_rounds):
+        sizes = current.groupBy("edition_id").agg(F.sum("chars").alias("chars"), F.count(F.lit(1)).alias("n"))
+        over = sizes.where(F.col("chars") > budget_chars).select("edition_id", "n")
         remaining = over.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         if remaining == 0 or remaining == previous:
             break
         previous = remaining
-        picks = _shortlist_round(chunked.join(over.select("edition_id"), "edition_id", "left_semi"), settings, client_factory)
-        survivors = current.join(picks, ["edition_id", "id"], "left_semi")
+        # The first round reuses the chunks already cut; later rounds cut the survivors.
+        to_cut = current.join(over.select("edition_id"), "edition_id", "left_semi")
+        chunked = first_round if round_no == 0 else chunk_by_budget(to_cut, budget_chars)
+        picks = _shortlist_round(chunked, settings, client_factory)
+        survivors = to_cut.join(picks, ["edition_id", "id"], "left_semi")
         settled = current.join(over.select("edition_id"), "edition_id", "left_anti")
         current = settled.unionByName(survivors).checkpoint(eager=True)
 
