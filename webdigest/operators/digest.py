@@ -121,10 +121,19 @@ def write_newsletters(
     gathered group grows past the budget.  Empty editions make no model call.
     The ranked items are saved once because both paths read them.
     """
+    from webdigest.operators.editions import item_json, ranked_items
+
     settings = edition_settings(editions)
-    items = chunked_items(editions, news, today, budget_chars).checkpoint(eager=True)
-    totals = items.groupBy("edition_id").agg(F.count(F.lit(1)).alias("n_items"), F.max("cum").alias("chars"))
+    items = (
+        item_json(ranked_items(editions, news, today))
+        .withColumn("chars", F.char_length("item") + 1)
+        .checkpoint(eager=True)
+    )
+    totals = items.groupBy("edition_id").agg(F.count(F.lit(1)).alias("n_items"), F.sum("chars").alias("chars"))
     small = totals.where(F.col("chars") <= budget_chars).select("edition_id")
+    big = totals.where(F.col("chars") > budget_chars).select("edition_id")
+    # Only editions over the budget need their running lengths and chunks.
+    chunked = chunk_by_budget(items.join(big, "edition_id", "left_semi"), budget_chars)
     prompts = (
         items.join(small, "edition_id", "left_semi")
         .groupBy("edition_id")
@@ -141,10 +150,10 @@ def write_newsletters(
     single = llm_generate(prompts, client_factory).select(
         F.col("key").alias("edition_id"), F.lit(1).alias("n_chunks"), F.col("text").alias("markdown"), "error"
     )
-    chunked = shortlist_then_write(editions, news, today, budget_chars, client_factory, items).select(
+    shortlisted = shortlist_then_write(editions, news, today, budget_chars, client_factory, chunked).select(
         "edition_id", "n_chunks", "markdown", "error"
     )
-    written = single.unionByName(chunked)
+    written = single.unionByName(shortlisted)
     return (
         settings.join(totals.select("edition_id", "n_items"), "edition_id", "left")
         .join(written, "edition_id", "left")
