@@ -153,7 +153,8 @@ def write_newsletters(
     shortlisted = shortlist_then_write(editions, news, today, budget_chars, client_factory, chunked).select(
         "edition_id", "n_chunks", "markdown", "error"
     )
-    written = single.unionByName(shortlisted)
+    # Model calls are side effects: run them once and keep the answers.
+    written = single.unionByName(shortlisted).checkpoint(eager=True)
     return (
         settings.join(totals.select("edition_id", "n_items"), "edition_id", "left")
         .join(written, "edition_id", "left")
