@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from webdigest import config
 from webdigest.operators import editions as E
 from webdigest.operators.models import MarkdownDigestWriter, llm_generate as call_generate
+from webdigest.session import checkpoint_root
 from webdigest.sources.tables import read_table
 
 
@@ -38,8 +39,10 @@ def build_digest_prompt(spark: SparkSession, tables_dir: str, today=config.TODAY
 def llm_generate(spark: SparkSession, tables_dir: str, client_factory=MarkdownDigestWriter, today=config.TODAY) -> DataFrame:
     """Complete each edition's digest prompt with a model: ``edition_id, text, error``."""
     prompts = E.build_digest_prompt(*_inputs(spark, tables_dir), today)
+    checkpoint_root(spark)
     out = call_generate(prompts.select(F.col("edition_id").alias("key"), "prompt"), client_factory)
-    return out.select(F.col("key").alias("edition_id"), "text", "error")
+    # Calls are side effects: make them once and keep the answers.
+    return out.checkpoint(eager=True).select(F.col("key").alias("edition_id"), "text", "error")
 
 
 def newsletter(

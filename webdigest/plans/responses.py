@@ -13,7 +13,7 @@ from webdigest.operators.pages import join_blocks
 from webdigest.functions.html import text_blocks
 from webdigest.functions.jsonvalues import parse_response
 from webdigest.operators.objects import materialize
-from webdigest.session import scratch_dir
+from webdigest.session import checkpoint_root, scratch_dir
 from webdigest.sources.tables import read_table
 
 
@@ -68,7 +68,9 @@ def llm_extract(
     files = inbox_files(read_table(spark, tables_dir, "landed_files"), root)
     pages = files.groupBy("content_hash").agg(F.any_value("content").alias("content"))
     texts = pages.select("content_hash", join_blocks(text_blocks(F.col("content"))).alias("text"))
-    answers = call_extract(texts, client_factory, model)
+    # Calls are side effects: make them once and keep the answers.
+    checkpoint_root(spark)
+    answers = call_extract(texts, client_factory, model).checkpoint(eager=True)
     out = answers.select("content_hash", "model", "error", parse_response(F.col("response_text")).alias("p"))
     return out.select(
         "content_hash",
