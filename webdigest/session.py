@@ -94,14 +94,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread(df, min_partitions: int | None = None):
-    """Hash-spread rows over at least ``min_partitions`` tasks before Python work.
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores) before Python work.
 
     A small table stored in one file reads as one partition, which would run
     an Arrow UDF on one core.  Large inputs already have many partitions and
     are left as they are, so no shuffle is added where it buys nothing.
     """
-    n = min_partitions or default_parallelism(df.sparkSession)
     try:
+        n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access: leave the layout to Spark
         return df
