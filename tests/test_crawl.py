@@ -171,3 +171,22 @@ def test_crawl_equals_bfs_on_random_graphs(spark, tmp_path_factory):
         assert got == want
 
     check()
+
+
+def test_live_crawl_matches_snapshot_crawl(spark, tmp_path):
+    from webdigest.operators.crawl import crawl_live
+
+    requests, pages = _graph(spark)
+    site = {r.url: (r.http_status, r.body) for r in pages.orderBy("fetched_at").collect()}
+
+    # Made-up site served from the test graph; the latest fetch of each URL wins.
+    class GraphFetcher:
+        def get(self, url, timeout):
+            if url not in site or site[url][0] is None:
+                raise ConnectionError("timeout")
+            return site[url][0], "text/html", site[url][1]
+
+    live = crawl_live(requests, GraphFetcher, str(tmp_path / "live"), pause_seconds=0.0)
+    got = {(r.request_id, r.url): (r.hop, r.fetched) for r in live.collect()}
+    snapshot = {k: v[:2] for k, v in _run(spark, requests, pages, tmp_path / "snap").items()}
+    assert got == snapshot

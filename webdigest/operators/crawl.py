@@ -146,3 +146,72 @@ def crawled_articles(crawled: DataFrame, pages: DataFrame, pattern: str = ARTICL
     bodies = pages.select("page_id", "body").where(F.col("body").isNotNull())
     rows = urls.join(bodies, "page_id").select("url", "body")
     return distinct_bodies(rows, "n_urls", F.count_distinct("url"))
+
+
+def crawl_live(
+    requests: DataFrame,
+    fetcher_factory,
+    state_dir: str | None = None,
+    pause_seconds: float = 1.0,
+) -> DataFrame:
+    """The crawl with live fetches: each hop fetches its new URLs, then expands them.
+
+    URLs not yet in the crawl's fetch log are fetched with
+    :func:`webdigest.operators.fetch.fetch_urls` (paced per host) and appended
+    to ``<state_dir>/fetch_log`` in the fetch-log shape, with a ``page_id``
+    derived from URL and fetch time.  Expansion then follows the same rules
+    as :func:`crawl` over that log, so a restart reuses every fetch already
+    logged.  Returns the same columns as :func:`crawl`.
+    """
+    from webdigest.operators.fetch import fetch_urls
+
+    spark: SparkSession = requests.sparkSession
+    state_dir = state_dir or scratch_dir(spark, "crawl-live")
+    log_path = f"{state_dir}/fetch_log"
+    valid, rejected = split_requests(requests)
+    _save(rejected, f"{state_dir}/rejected")
+    frontier = _save(valid.select("request_id", "url", "max_depth", F.lit(1).alias("hop")), f"{state_dir}/hop=1")
+    levels = [frontier]
+    max_hop = frontier.agg(F.max("max_depth")).first()[0] or 0
+
+    def fetch_new(urls: DataFrame) -> DataFrame:
+        todo = urls.select("url").distinct()
+        if exists(log_path):
+            todo = todo.join(spark.read.parquet(log_path).select("url"), "url", "left_anti")
+        fetched = fetch_urls(todo, fetcher_factory, pause_seconds=pause_seconds)
+        logged = fetched.withColumn("page_id", F.xxhash64("url", "fetched_at"))
+        logged.write.mode("append").parquet(log_path)
+        return spark.read.parquet(log_path)
+
+    hop = 1
+    log = fetch_new(frontier)
+    while hop < max_hop:
+        fetches = current_fetches(log)
+        expand = frontier.where(F.col("hop") < F.col("max_depth")).join(
+            fetches.where("fetched").select("url", "page_id"), "url"
+        )
+        sources = log.select("page_id", "url", "body").join(expand.select("page_id").distinct(), "page_id", "left_semi")
+        edges = http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
+        candidates = expand.join(edges, "page_id").select("request_id", F.col("dst").alias("url"), "max_depth").distinct()
+        reached = levels[0].select("request_id", "url")
+        for level in levels[1:]:
+            reached = reached.unionByName(level.select("request_id", "url"))
+        new = candidates.join(reached, ["request_id", "url"], "left_anti").withColumn("hop", F.lit(hop + 1))
+        frontier = _save(new, f"{state_dir}/hop={hop + 1}")
+        levels.append(frontier)
+        hop += 1
+        if frontier.isEmpty():
+            break
+        log = fetch_new(frontier)
+
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
+    fetches = current_fetches(spark.read.parquet(log_path))
+    return reached.join(fetches.select("url", "page_id", "fetched"), "url", "left").select(
+        "request_id",
+        "url",
+        F.col("hop").cast("int").alias("hop"),
+        F.coalesce(F.col("fetched"), F.lit(False)).alias("fetched"),
+        "page_id",
+    )
