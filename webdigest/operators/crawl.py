@@ -47,40 +47,31 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def crawl(
+def _breadth_first(
     requests: DataFrame,
-    pages: DataFrame,
-    state_dir: str | None = None,
-    links: DataFrame | None = None,
+    state_dir: str,
+    fetches_for,
+    edges_for,
 ) -> DataFrame:
-    """``request_id, url, hop, fetched, page_id`` for every URL each request reaches.
+    """The hop loop shared by the snapshot and the live crawl.
 
-    Requests with a negative depth are written to ``<state_dir>/rejected``
-    with their reason.  By default each hop parses the bodies of the pages it
-    expands.  When many crawls run over one snapshot, pass ``links`` (the
-    saved ``crawl_link_graph`` edges, ``src_page_id, url``): hops then join
-    that edge table and never read a body.
+    ``fetches_for(frontier)`` returns the current fetch of every URL known so
+    far (``url, page_id, fetched``), after fetching the frontier if needed;
+    ``edges_for(page_ids)`` returns ``page_id, dst`` for the given expanded
+    pages.  Each hop is saved under ``state_dir`` and reused on a restart.
     """
-    spark: SparkSession = requests.sparkSession
-    state_dir = state_dir or scratch_dir(spark, "crawl")
     valid, rejected = split_requests(requests)
     _save(rejected, f"{state_dir}/rejected")
-    fetches = _save(current_fetches(pages), f"{state_dir}/fetches")
-    bodies = pages.select("page_id", "url", "body")
-
     frontier = _save(valid.select("request_id", "url", "max_depth", F.lit(1).alias("hop")), f"{state_dir}/hop=1")
     levels = [frontier]
     max_hop = frontier.agg(F.max("max_depth")).first()[0] or 0
+    fetches = fetches_for(frontier)
     hop = 1
     while hop < max_hop:
         expand = frontier.where(F.col("hop") < F.col("max_depth")).join(
             fetches.where("fetched").select("url", "page_id"), "url"
         )
-        if links is None:
-            sources = bodies.join(expand.select("page_id").distinct(), "page_id", "left_semi")
-            edges = http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
-        else:
-            edges = links.select(F.col("src_page_id").alias("page_id"), F.col("url").alias("dst"))
+        edges = edges_for(expand.select("page_id").distinct())
         candidates = (
             expand.join(edges, "page_id")
             .select("request_id", F.col("dst").alias("url"), "max_depth")
@@ -95,6 +86,7 @@ def crawl(
         hop += 1
         if frontier.isEmpty():
             break
+        fetches = fetches_for(frontier)
 
     reached = levels[0]
     for level in levels[1:]:
@@ -108,6 +100,34 @@ def crawl(
     )
 
 
+def crawl(
+    requests: DataFrame,
+    pages: DataFrame,
+    state_dir: str | None = None,
+    links: DataFrame | None = None,
+) -> DataFrame:
+    """``request_id, url, hop, fetched, page_id`` for every URL each request reaches.
+
+    Requests with a negative depth are written to ``<state_dir>/rejected``
+    with their reason.  By default each hop parses the bodies of the pages it
+    expands.  When many crawls run over one snapshot, pass ``links`` (the
+    saved ``crawl_link_graph`` edges, ``src_page_id, url``): hops then join
+    that edge table and never read a body.
+    """
+    spark: SparkSession = requests.sparkSession
+    state_dir = state_dir or scratch_dir(spark, "crawl")
+    fetches = _save(current_fetches(pages), f"{state_dir}/fetches")
+    bodies = pages.select("page_id", "url", "body")
+
+    def edges_for(page_ids: DataFrame) -> DataFrame:
+        if links is not None:
+            return links.select(F.col("src_page_id").alias("page_id"), F.col("url").alias("dst"))
+        sources = bodies.join(page_ids, "page_id", "left_semi")
+        return http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
+
+    return _breadth_first(requests, state_dir, lambda frontier: fetches, edges_for)
+
+
 def crawl_with_reasons(crawled: DataFrame, pages: DataFrame) -> DataFrame:
     """Crawl rows with ``reason``: the fetch error of unfetched URLs, or ``not fetched``."""
     errors = pages.select("page_id", "fetch_error")
@@ -168,50 +188,18 @@ def crawl_live(
     spark: SparkSession = requests.sparkSession
     state_dir = state_dir or scratch_dir(spark, "crawl-live")
     log_path = f"{state_dir}/fetch_log"
-    valid, rejected = split_requests(requests)
-    _save(rejected, f"{state_dir}/rejected")
-    frontier = _save(valid.select("request_id", "url", "max_depth", F.lit(1).alias("hop")), f"{state_dir}/hop=1")
-    levels = [frontier]
-    max_hop = frontier.agg(F.max("max_depth")).first()[0] or 0
 
-    def fetch_new(urls: DataFrame) -> DataFrame:
-        todo = urls.select("url").distinct()
+    def fetches_for(frontier: DataFrame) -> DataFrame:
+        todo = frontier.select("url").distinct()
         if exists(log_path):
             todo = todo.join(spark.read.parquet(log_path).select("url"), "url", "left_anti")
         fetched = fetch_urls(todo, fetcher_factory, pause_seconds=pause_seconds)
-        logged = fetched.withColumn("page_id", F.xxhash64("url", "fetched_at"))
-        logged.write.mode("append").parquet(log_path)
-        return spark.read.parquet(log_path)
+        fetched.withColumn("page_id", F.xxhash64("url", "fetched_at")).write.mode("append").parquet(log_path)
+        return current_fetches(spark.read.parquet(log_path))
 
-    hop = 1
-    log = fetch_new(frontier)
-    while hop < max_hop:
-        fetches = current_fetches(log)
-        expand = frontier.where(F.col("hop") < F.col("max_depth")).join(
-            fetches.where("fetched").select("url", "page_id"), "url"
-        )
-        sources = log.select("page_id", "url", "body").join(expand.select("page_id").distinct(), "page_id", "left_semi")
-        edges = http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
-        candidates = expand.join(edges, "page_id").select("request_id", F.col("dst").alias("url"), "max_depth").distinct()
-        reached = levels[0].select("request_id", "url")
-        for level in levels[1:]:
-            reached = reached.unionByName(level.select("request_id", "url"))
-        new = candidates.join(reached, ["request_id", "url"], "left_anti").withColumn("hop", F.lit(hop + 1))
-        frontier = _save(new, f"{state_dir}/hop={hop + 1}")
-        levels.append(frontier)
-        hop += 1
-        if frontier.isEmpty():
-            break
-        log = fetch_new(frontier)
+    def edges_for(page_ids: DataFrame) -> DataFrame:
+        log = spark.read.parquet(log_path).select("page_id", "url", "body")
+        sources = log.join(page_ids, "page_id", "left_semi")
+        return http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
 
-    reached = levels[0]
-    for level in levels[1:]:
-        reached = reached.unionByName(level)
-    fetches = current_fetches(spark.read.parquet(log_path))
-    return reached.join(fetches.select("url", "page_id", "fetched"), "url", "left").select(
-        "request_id",
-        "url",
-        F.col("hop").cast("int").alias("hop"),
-        F.coalesce(F.col("fetched"), F.lit(False)).alias("fetched"),
-        "page_id",
-    )
+    return _breadth_first(requests, state_dir, fetches_for, edges_for)
