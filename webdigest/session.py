@@ -52,9 +52,6 @@ def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
-
 
 _SHIPPED: set = set()
 
