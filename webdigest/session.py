@@ -38,15 +38,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/webdigest/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """The local path of a ``file:`` URI, or the argument if it has no scheme."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def default_parallelism(spark: SparkSession) -> int:
     """Shuffle width for explicit repartitions: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
