@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from webdigest.llm import encoding, licenses, mixing, quality
+from webdigest.llm import encoding, language, licenses, mixing, quality, surrogates
 from webdigest.sources.tables import read_table
 
+# Surrogates stay the same from run to run under this key. Whoever knows it can undo them, so set your own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus").encode()
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes of each document."""
@@ -35,3 +39,21 @@ def rank_file() -> str:
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of each document and whether it is kept."""
     return quality.quality_verdicts(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+
+
+def language_models(docs: DataFrame) -> language.LanguageModels:
+    """Models of the languages that the documents are labelled with, learned outside the held-out quarter."""
+    return language.train(docs.where(~language.held_out(F.col("doc_id"))))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, predicted from its text."""
+    docs = read_table(spark, tables_dir, "documents")
+    texts = docs.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "text")
+    return language.identify(texts, language_models(docs)).drop("text")
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text with surrogates for personal data."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
