@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webdigest.llm import encoding, language, licenses, mixing, near, quality, surrogates
+from webdigest.llm import encoding, language, licenses, mixing, near, nearest, quality, surrogates
 from webdigest.sources.tables import read_table
 
 # Surrogates stay the same from run to run under this key. Whoever knows it can undo them, so set your own.
@@ -62,3 +62,9 @@ def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near-duplicates and its number of links to other texts."""
     return near.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest.best_matches(vectors, F.col("vec_id") % 50 == 0)
