@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from webdigest.session import checkpoint_root
 
+# Rows that are handed on together, if no single key has more.
+_STRETCH = 10_000
+
 
 def map_groups(
     df: DataFrame, keys: Sequence[str], per_group: Callable[[pa.Table], pa.Table | None], schema: str, order: Sequence[str] = ()
@@ -22,25 +25,40 @@ def map_groups(
     memory.  ``order`` sorts the rows of a group.
     """
 
+    def per_run(table: pa.Table) -> pa.Table | None:
+        out = [x for a, b in _runs(table, keys) if (x := per_group(table.slice(a, b - a))) is not None and len(x)]
+        return pa.concat_tables(out) if out else None
+
+    return map_sorted(df, keys, per_run, schema, order)
+
+
+def map_sorted(
+    df: DataFrame, keys: Sequence[str], per_run: Callable[[pa.Table], pa.Table | None], schema: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """``per_run`` of stretches of rows sorted by ``keys`` and ``order``; all rows of a key are in one stretch."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def ready(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            out = [x for a, b in _runs(table, keys) if (x := per_group(table.slice(a, b - a))) is not None and len(x)]
-            if out:
-                yield from pa.concat_tables(out).combine_chunks().to_batches(max_chunksize=10_000)
+        def ready(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+            out = per_run(pa.concat_tables(tables).combine_chunks())
+            if out is not None and len(out):
+                yield from out.combine_chunks().to_batches(max_chunksize=10_000)
 
-        held: pa.Table | None = None
+        held: list[pa.Table] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
             new = pa.Table.from_batches([batch])
-            held = new if held is None else pa.concat_tables([held, new])
             last = _runs(new, keys)[-1][0]
-            if last or not _same(held, len(held) - len(new), keys):
-                cut = len(held) - len(new) + last
-                yield from ready(held.slice(0, cut).combine_chunks())
-                held = held.slice(cut)
-        if held is not None:
-            yield from ready(held.combine_chunks())
+            # The last key may go on in the next batch. Small batches are put together.
+            if held and not last and all(held[-1].column(k)[-1] == new.column(k)[0] for k in keys):
+                held.append(new)
+            elif sum(map(len, held)) + last >= _STRETCH:
+                yield from ready([*held, new.slice(0, last)])
+                held = [new.slice(last)]
+            else:
+                held.append(new)
+        if held:
+            yield from ready(held)
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
@@ -56,11 +74,6 @@ def _runs(table: pa.Table, keys: Sequence[str]) -> list[tuple[int, int]]:
     return list(zip(starts, [*starts[1:], len(table)]))
 
 
-def _same(table: pa.Table, at: int, keys: Sequence[str]) -> bool:
-    """Whether the row at ``at`` goes on with the group of the row before it."""
-    return at == 0 or all(table.column(k)[at] == table.column(k)[at - 1] for k in keys)
-
-
 def connected(links: DataFrame) -> DataFrame:
     """``node, label`` from ``a, b``: for each node that has a link, the smallest node that it is connected with.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webdigest.llm import encoding, language, licenses, mixing, near, nearest, quality, scoring, surrogates
+from webdigest.llm import encoding, language, licenses, mixing, near, nearest, quality, scoring, substrings, surrogates
 from webdigest.sources.tables import read_table
 
 # Surrogates stay the same from run to run under this key. Whoever knows it can undo them, so set your own.
@@ -74,3 +74,9 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log-probability; a tenth, by the CRC-32 of the id as text, is held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return scoring.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the 50-byte passages of earlier ones, as counts and a digest of what is kept."""
+    kept = substrings.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
