@@ -10,8 +10,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from webdigest.llm.texts import text_udf, with_text_results
+from webdigest.llm.texts import text_udf, with_text_results, without
 
 # How the rank files' vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,3 +102,15 @@ def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         return pa.array(counts, pa.int64()), pa.array(ids_hash, pa.string()), pa.array(decoded_hash, pa.string())
 
     return with_text_results(docs, text_udf(run, fields), fields)
+
+
+def decode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``docs`` with ``decoded`` (binary), the raw bytes that its ``ids`` stand for; null ids stand for none."""
+    encoder = _shared(docs, rank_file)
+
+    def run(ids: pa.Array) -> pa.Array:
+        enc, _ = encoder()
+        return pa.array([enc.decode_bytes(x or []) for x in ids.to_pylist()], pa.binary())
+
+    run.__annotations__ = {"ids": pa.Array, "return": pa.Array}
+    return docs.select(*without(docs, ["decoded"]), F.arrow_udf(run, "binary")("ids").alias("decoded"))
