@@ -65,10 +65,10 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             data, offsets = raw_texts(batch.column("text"))
             for a, b in portions(offsets):
                 text, at, names = anchors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
-                columns = [pa.array((names.view(np.int64) >> 32)), pa.array(names.view(np.int64)), pa.array(ids[a + text]), pa.array(at)]
-                yield from pa.table(columns, ["short", "name", "doc_id", "at"]).to_batches(max_chunksize=100_000)
+                columns = [pa.array(names.view(np.int64)), pa.array(ids[a + text]), pa.array(at)]
+                yield from pa.table(columns, ["name", "doc_id", "at"]).to_batches(max_chunksize=100_000)
 
-    return docs.mapInArrow(run, "short bigint, name bigint, doc_id bigint, at bigint")
+    return docs.mapInArrow(run, "name bigint, doc_id bigint, at bigint")
 
 
 def _sort_out(rows: pa.Table) -> pa.Table:
@@ -130,7 +130,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     # Saved once, since both the clear cases and the others are read from it.
     found = scratch_dir(spark, "anchors")
     known = texts.where("doc_id is not null")
-    map_sorted(_anchor_rows(known, length), ["short"], _sort_out, "name bigint, doc_id bigint, at bigint, whole boolean", ["name", "doc_id"]).write.parquet(found)
+    kinds = "name bigint, doc_id bigint, at bigint, whole boolean"
+    map_sorted(_anchor_rows(known, length), ["name"], _sort_out, kinds, ["doc_id"], shift=32).write.parquet(found)
     sorted_out = spark.read.parquet(found)
 
     def cut(batches):
