@@ -7,6 +7,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -76,7 +77,10 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(texts: pa.Array):
         enc, _ = encoder()
-        return [pa.array([encode(t, enc) for t in texts.to_pylist()], pa.list_(pa.int32()))]
+        # One text's ids at a time are Python numbers, which take many times the room.
+        found = [np.array(encode(text.as_py(), enc), np.int32) for text in texts]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))]
 
     return with_text_results(docs, text_udf(run, "ids array<int>"), "ids array<int>")
 
