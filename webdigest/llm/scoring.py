@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from webdigest.session import checkpoint_root
 
 # Words whose counts are sent to every executor, and those that the recurrent model tells apart. All other words
 # meet their counts in a join.
-SENT, MODELLED = 1 << 18, 2048
+SENT, MODELLED = 1 << 17, 2048
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -46,6 +47,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The most frequent words, at most ``most`` of them, by falling count.
+
+    A histogram of counts gives the count from which on they are few enough, so
+    that tasks send no more words than are wanted.
+    """
+    step = F.floor(F.log2("n") * 8)
+    least, taken = None, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row.step
+    found = counts.where(step >= least) if least is not None else counts.limit(0)
+    return found.toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 class Lexicon:
     """The most frequent words by hash, with their counts; the first of them are the model's."""
 
@@ -96,7 +114,7 @@ def score_documents(docs: DataFrame, held_out: Column, sample: int = 500) -> Dat
     counts = word_counts(learned).checkpoint()
     total = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     n, v = total.n + ends, total.v + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT).toPandas()
+    top = frequent(counts, SENT)
     top_counts = top.n.to_numpy(np.int64)
     lexicon = Lexicon(top.word.to_numpy(np.int64).view(U), top_counts)
     modelled = min(MODELLED, len(top))
