@@ -19,8 +19,8 @@ from webdigest.llm.texts import portions, quoted, raw_texts, text_udf, with_text
 
 ORDER = 4
 UNKNOWN = "und"
-# Chance of a letter that no model has seen, before discounts.
-_FLOOR = 1e-4
+# Chance of a letter that no model has seen, before discounts: all 16-bit codes are alike.
+_FLOOR = 2.0**-16
 _letters: list[np.ndarray] = []
 
 
@@ -92,7 +92,7 @@ class LanguageModels:
         for n in range(ORDER - 1, 0, -1):  # a shorter n-gram counts once for each letter found before it
             levels.append([np.unique(g & U((1 << 16 * n) - 1), return_counts=True) for g, _ in levels[-1]])
         self.stores: list[tuple[HashedRows, HashedRows]] = []
-        for level in reversed(levels):
+        for level in reversed(levels if languages else []):
             keys = np.unique(np.concatenate([g for g, _ in level]))
             contexts = np.unique(keys >> U(16))
             seen, weights = np.zeros((len(keys), len(languages))), np.ones((len(contexts), len(languages)))

@@ -91,7 +91,8 @@ def _trained(sample: DataFrame, lexicon: Lexicon, model: RecurrentModel) -> Recu
         model.train(texts)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
-    return pickle.loads(sample.repartition(1).sortWithinPartitions("draw").select("text").mapInArrow(run, "model binary").first()[0])
+    row = sample.repartition(1).sortWithinPartitions("draw").select("text").mapInArrow(run, "model binary").first()
+    return pickle.loads(row.model) if row else model  # nothing to learn from
 
 
 def score_documents(docs: DataFrame, held_out: Column, sample: int = 500) -> DataFrame:
