@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from testkit import data_dir
 from webdigest.operators import editions as E
 from webdigest.operators.digest import shortlist_then_write
@@ -83,15 +85,55 @@ def test_newsletter_on_tables(spark):
     assert all((r.markdown is None) == (r.n_items == 0) for r in rows)
 
 
-def test_newsletter_routes_large_editions_through_chunks(spark):
+def counting_model():
+    """Makes a made-up model that answers with the number of items it was given."""
+
+    class CountingPrompts:
+        def generate(self, prompt):
+            import json
+
+            return str(len(json.loads(prompt.rsplit("<News>", 1)[1].split("</News>")[0])))
+
+    return CountingPrompts
+
+
+def failing_model(answer):
+    """Makes a made-up model whose answers to shortlist prompts can't be used; without ``answer`` the calls fail."""
+
+    class FailingShortlists(MarkdownDigestWriter):
+        def generate(self, prompt):
+            if "JSON array of ids" not in prompt:
+                return super().generate(prompt)
+            if answer is None:
+                raise OSError("no answer")
+            return answer
+
+    return FailingShortlists
+
+
+def test_newsletter_has_one_prompt_with_all_items(spark):
     from webdigest.operators.digest import write_newsletters
 
-    editions, news = _inputs(spark)
-    rows = {r.edition_id: r for r in write_newsletters(editions, news, TODAY, 150, MarkdownDigestWriter).collect()}
+    editions, _ = _inputs(spark)
+    # Made-up news of two million characters in all.
+    news = spark.createDataFrame(
+        [(i, "t", "o", "r", "x" * 10_000, dt.datetime(2024, 1, 1, 1), None) for i in range(200)],
+        "id long, title string, origin string, resume string, transcription string, collected_at timestamp_ntz, content_hash string",
+    )
+    rows = {r.edition_id: r for r in write_newsletters(editions, news, TODAY, counting_model()).collect()}
     assert set(rows) == {1, 2, 3, 4, 5}
-    assert rows[2].n_chunks == 0 and rows[2].markdown is None
-    assert rows[3].n_chunks == 1 and rows[3].markdown.startswith("## d")
-    assert rows[1].n_chunks >= 2 and rows[1].markdown.startswith("## ")
+    assert (rows[1].n_items, rows[1].markdown) == (200, "200")
+    assert rows[2].n_items == 0 and rows[2].markdown is None and rows[2].error is None
+
+
+@pytest.mark.parametrize("answer, error", [
+    (None, "OSError: no answer"), ("no JSON", "not an array of ids"),
+])
+def test_failed_shortlists_are_reported(spark, answer, error):
+    editions, news = _inputs(spark)
+    rows = {r.edition_id: r for r in shortlist_then_write(editions, news, TODAY, 150, failing_model(answer)).collect()}
+    assert set(rows) == {1, 5}
+    assert all(r.markdown is None and error in r.error for r in rows.values())
 
 
 def test_shortlist_repeats_until_the_edition_fits(spark):

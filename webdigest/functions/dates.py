@@ -28,9 +28,10 @@ def day_end(date_col: Column) -> Column:
 
 def iso_timestamp(ts: Column) -> Column:
     """ISO 8601 text of a zone-less timestamp, with microseconds only when non-zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit(None)).when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+    # date_format would go through the session's zone, which shifts times that the zone skips.
+    text = F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))
+    whole, fraction = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
+    return F.when(F.contains(text, F.lit(".")), F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0"))).otherwise(text)
 
 
 def ntz_literal(value) -> Column:

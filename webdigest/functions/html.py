@@ -64,6 +64,13 @@ class _PageParser(HTMLParser):
         self.open_blocks = 0
         self.links: list[str] = []
 
+    def parse_marked_section(self, i, report=1):
+        """An unknown ``<![...]>`` section is skipped up to its end, like a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     # -- text ---------------------------------------------------------------
     def handle_data(self, data):
         self.pending.append(data)

@@ -12,6 +12,7 @@ are not JSON and are rejected.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -30,12 +31,50 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-_decoder = json.JSONDecoder(parse_constant=_reject_constant)
+def _whole_number(digits: str) -> int:
+    """The number, or one as far from 0 as 4,000 digits allow: Python limits the digits that it converts."""
+    return int(digits[:4000])
+
+
+_decoder = json.JSONDecoder(parse_constant=_reject_constant, parse_int=_whole_number)
+# Strings, and the brackets outside of them.
+_STRUCTURE = re.compile(r'"(?:[^"\\]|\\.)*+"|[\[\]{}]', re.DOTALL)
+_LEVELS = 200
 
 
 def loads_strict(text: str):
-    """``json.loads`` without the non-standard ``NaN``/``Infinity`` constants."""
-    return _decoder.decode(text)
+    """``json.loads`` without the non-standard ``NaN``/``Infinity`` constants.
+
+    In values nested too deeply for the decoder, what lies below every 200th
+    level is checked and reads as None.
+    """
+    try:
+        return _decoder.decode(text)
+    except RecursionError:
+        return _decoder.decode(_shallow(text))
+
+
+def _shallow(text: str) -> str:
+    """``text`` with valid containers below every 200th level replaced by null."""
+    parts, depth, at = [[]], 0, 0
+    for found in _STRUCTURE.finditer(text):
+        if found[0] in "[{":
+            if depth and depth % _LEVELS == 0:
+                parts[-1].append(text[at : found.start()])
+                parts.append([])
+                at = found.start()
+            depth += 1
+        elif found[0] in "]}":
+            depth -= 1
+            if depth < 0:
+                raise ValueError("not JSON: closed too often")
+            if depth and depth % _LEVELS == 0:
+                _decoder.decode("".join([*parts.pop(), text[at : found.end()]]))
+                parts[-1].append("null")
+                at = found.end()
+    if len(parts) > 1:
+        raise ValueError("not JSON: not closed")
+    return "".join([*parts[0], text[at:]])
 
 
 def _clean(s):

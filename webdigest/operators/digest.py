@@ -1,4 +1,4 @@
-"""Digests too large for one prompt: shortlist per chunk, then write from the shortlists."""
+"""Newsletters: one prompt per edition, or shortlists per chunk for editions too large for one."""
 
 from __future__ import annotations
 
@@ -7,8 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webdigest.operators.editions import chunk_by_budget, chunked_items, edition_settings, instruction
+from webdigest.operators.editions import (
+    build_digest_prompt,
+    chunk_by_budget,
+    chunked_items,
+    edition_item_counts,
+    edition_settings,
+    instruction,
+)
 from webdigest.operators.models import llm_generate
+from webdigest.session import checkpoint_root
 
 # Asks for ids only; the model answers with a JSON array of item ids.
 SHORTLIST_INSTRUCTION = (
@@ -27,19 +35,19 @@ def _items_array(col_rank: str, col_item: str) -> F.Column:
 
 
 def _shortlist_round(chunked: DataFrame, settings: DataFrame, client_factory) -> DataFrame:
-    """Ask the model for each chunk's best stories; ``edition_id, id`` of the picks."""
+    """Ask the model for each chunk's best stories: ``edition_id, error, ids``, one row per chunk."""
     chunks = chunked.groupBy("edition_id", "chunk").agg(_items_array("rank", "item").alias("items_json"))
     prompts = chunks.join(settings, "edition_id").select(
-        (F.col("edition_id") * 1_000_000 + F.col("chunk")).alias("key"),
+        F.concat_ws(":", "edition_id", "chunk").alias("key"),
         F.concat(
             _shortlist_instruction(F.col("n_stories")), F.lit("\n\n<News>\n"), F.col("items_json"), F.lit("\n</News>")
         ).alias("prompt"),
     )
-    picked = llm_generate(prompts, client_factory)
-    return picked.select(
-        (F.col("key") / 1_000_000).cast("long").alias("edition_id"),
-        F.explode(F.coalesce(F.from_json("text", "array<bigint>"), F.array().cast("array<bigint>"))).alias("id"),
-    ).distinct()
+    answers = llm_generate(prompts, client_factory).withColumn("ids", F.from_json("text", "array<bigint>"))
+    unread = F.when(F.col("ids").isNull(), F.lit("the model's shortlist is not an array of ids"))
+    return answers.select(
+        F.substring_index("key", ":", 1).cast("long").alias("edition_id"), F.coalesce("error", unread).alias("error"), "ids"
+    )
 
 
 def shortlist_then_write(
@@ -48,45 +56,47 @@ def shortlist_then_write(
     today,
     budget_chars: int,
     client_factory: Callable[[], object],
-    items: DataFrame | None = None,
-    max_rounds: int = 8,
 ) -> DataFrame:
     """``edition_id, n_items, n_chunks, shortlist, markdown, error`` for over-budget editions.
 
     Shortlisting runs in rounds, like a tournament: each round cuts every
     still-too-large edition into chunks of about ``budget_chars``, each chunk
     is its own prompt and task, and only the picked stories go on.  Rounds
-    repeat until every edition fits the budget (or stops shrinking), then one
-    final prompt per edition writes the newsletter.  No prompt and no
-    gathered group grows with the edition.  Each round's survivors are saved,
-    so model answers are not recomputed.
+    repeat until every edition fits the budget, then one final prompt per
+    edition writes the newsletter.  Where the budget can't hold the stories
+    asked for, a round leaves an edition as it was, and its newsletter is
+    written from all that is left.  An edition drops out with an ``error`` if a
+    shortlist call fails or can't be read; no newsletter is written from a part
+    of its shortlists.  Each round's answers are saved, so model calls are not
+    repeated.
     """
+    checkpoint_root(editions.sparkSession)
     settings = edition_settings(editions)
-    items = chunked_items(editions, news, today, budget_chars) if items is None else items
+    items = chunked_items(editions, news, today, budget_chars)
     totals = items.groupBy("edition_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.max("cum").alias("chars"), F.max("chunk").alias("last_chunk")
     )
     big = totals.where(F.col("chars") > budget_chars).select(
         "edition_id", "n_items", (F.col("last_chunk") + 1).alias("n_chunks")
-    )
-    columns = ["edition_id", "id", "rank", "item", "chars"]
-    first_round = items.join(big.select("edition_id"), "edition_id", "left_semi")
-    current = first_round.select(*columns)
-    previous = None
-    for round_no in range(max_rounds):
-        sizes = current.groupBy("edition_id").agg(F.sum("chars").alias("chars"), F.count(F.lit(1)).alias("n"))
-        over = sizes.where(F.col("chars") > budget_chars).select("edition_id", "n")
-        remaining = over.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        if remaining == 0 or remaining == previous:
+    ).checkpoint()
+    current = items.join(big.select("edition_id"), "edition_id", "left_semi").select("edition_id", "id", "rank", "item", "chars").checkpoint()
+    failed = big.select("edition_id", F.lit("").alias("error")).limit(0)
+    full = big.select("edition_id").limit(0)
+    while True:
+        over = current.groupBy("edition_id").agg(F.sum("chars").alias("size")).where(F.col("size") > budget_chars)
+        over = over.join(full, "edition_id", "left_anti")
+        if over.isEmpty():
             break
-        previous = remaining
-        # The first round reuses the chunks already cut; later rounds cut the survivors.
-        to_cut = current.join(over.select("edition_id"), "edition_id", "left_semi")
-        chunked = first_round if round_no == 0 else chunk_by_budget(to_cut, budget_chars)
-        picks = _shortlist_round(chunked, settings, client_factory)
-        survivors = to_cut.join(picks, ["edition_id", "id"], "left_semi")
-        settled = current.join(over.select("edition_id"), "edition_id", "left_anti")
-        current = settled.unionByName(survivors).checkpoint(eager=True)
+        to_cut = current.join(over, "edition_id")
+        answers = _shortlist_round(chunk_by_budget(to_cut, budget_chars), settings, client_factory).checkpoint()
+        errors = answers.where("error IS NOT NULL").groupBy("edition_id").agg(F.min("error").alias("error"))
+        picks = answers.select("edition_id", F.explode("ids").alias("id")).distinct()
+        survivors = to_cut.join(picks, ["edition_id", "id"], "left_semi").join(errors, "edition_id", "left_anti").checkpoint()
+        stuck = survivors.groupBy("edition_id", "size").agg(F.sum("chars").alias("left")).where("left >= size")
+        full = full.union(stuck.select("edition_id")).checkpoint()
+        failed = failed.union(errors).checkpoint()
+        settled = current.join(over, "edition_id", "left_anti")
+        current = settled.unionByName(survivors.drop("size")).join(failed, "edition_id", "left_anti").checkpoint()
 
     final = current.groupBy("edition_id").agg(
         _items_array("rank", "item").alias("items_json"),
@@ -99,72 +109,33 @@ def shortlist_then_write(
         ).alias("prompt"),
         "shortlist",
     )
-    written = llm_generate(final_prompts.select("key", "prompt"), client_factory)
+    written = llm_generate(final_prompts.select("key", "prompt"), client_factory).checkpoint()
     return (
         big.join(final_prompts.select(F.col("key").alias("edition_id"), "shortlist"), "edition_id", "left")
-        .join(written.withColumnRenamed("key", "edition_id"), "edition_id", "left")
-        .select("edition_id", "n_items", "n_chunks", "shortlist", F.col("text").alias("markdown"), "error")
+        .join(written.select(F.col("key").alias("edition_id"), "text", F.col("error").alias("call_error")), "edition_id", "left")
+        .join(failed, "edition_id", "left")
+        .select(
+            "edition_id", "n_items", "n_chunks", "shortlist", F.col("text").alias("markdown"),
+            F.coalesce("call_error", "error").alias("error"),
+        )
     )
 
 
-def write_newsletters(
-    editions: DataFrame,
-    news: DataFrame,
-    today,
-    budget_chars: int,
-    client_factory: Callable[[], object],
-) -> DataFrame:
-    """One newsletter per edition: ``edition_id, language, n_stories, n_items, n_chunks, markdown, error``.
+def write_newsletters(editions: DataFrame, news: DataFrame, today, client_factory: Callable[[], object]) -> DataFrame:
+    """One newsletter per edition: ``edition_id, language, n_stories, n_items, markdown, error``.
 
-    Editions whose items fit the prompt budget get one prompt with all items;
-    larger ones go through :func:`shortlist_then_write`, so no prompt and no
-    gathered group grows past the budget.  Empty editions make no model call.
-    The ranked items are saved once because both paths read them.
+    Each edition has one prompt with all its items, whatever their number.  A
+    failed call leaves ``markdown`` null and its reason in ``error``.  Empty
+    editions make no model call.
     """
-    from webdigest.operators.editions import item_json, ranked_items
-
-    settings = edition_settings(editions)
-    items = (
-        item_json(ranked_items(editions, news, today))
-        .withColumn("chars", F.char_length("item") + 1)
-        .checkpoint(eager=True)
-    )
-    totals = items.groupBy("edition_id").agg(F.count(F.lit(1)).alias("n_items"), F.sum("chars").alias("chars"))
-    small = totals.where(F.col("chars") <= budget_chars).select("edition_id")
-    big = totals.where(F.col("chars") > budget_chars).select("edition_id")
-    # Only editions over the budget need their running lengths and chunks.
-    chunked = chunk_by_budget(items.join(big, "edition_id", "left_semi"), budget_chars)
-    prompts = (
-        items.join(small, "edition_id", "left_semi")
-        .groupBy("edition_id")
-        .agg(_items_array("rank", "item").alias("items_json"))
-        .join(settings, "edition_id")
-        .select(
-            F.col("edition_id").alias("key"),
-            F.concat(
-                instruction(F.col("language"), F.col("n_stories")), F.lit("\n\n<News>\n"), F.col("items_json"),
-                F.lit("\n</News>"),
-            ).alias("prompt"),
-        )
-    )
-    single = llm_generate(prompts, client_factory).select(
-        F.col("key").alias("edition_id"), F.lit(1).alias("n_chunks"), F.col("text").alias("markdown"), "error"
-    )
-    shortlisted = shortlist_then_write(editions, news, today, budget_chars, client_factory, chunked).select(
-        "edition_id", "n_chunks", "markdown", "error"
-    )
+    checkpoint_root(editions.sparkSession)
+    prompts = build_digest_prompt(editions, news, today).select(F.col("edition_id").alias("key"), "n_items", "prompt")
     # Model calls are side effects: run them once and keep the answers.
-    written = single.unionByName(shortlisted).checkpoint(eager=True)
+    written = llm_generate(prompts, client_factory).checkpoint()
+    counts = edition_item_counts(editions, news, today).select("edition_id", F.col("n_items").cast("long").alias("n_items"))
     return (
-        settings.join(totals.select("edition_id", "n_items"), "edition_id", "left")
-        .join(written, "edition_id", "left")
-        .select(
-            "edition_id",
-            "language",
-            "n_stories",
-            F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
-            F.coalesce("n_chunks", F.lit(0)).cast("int").alias("n_chunks"),
-            "markdown",
-            "error",
-        )
+        edition_settings(editions)
+        .join(counts, "edition_id")
+        .join(written.withColumnRenamed("key", "edition_id"), "edition_id", "left")
+        .select("edition_id", "language", "n_stories", "n_items", F.col("text").alias("markdown"), "error")
     )

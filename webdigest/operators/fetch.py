@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable, Iterator
+from email.message import Message
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,8 +32,16 @@ FETCH_SCHEMA = (
 )
 
 
+def decoded(body: bytes, headers: Message) -> str:
+    """The text of a response; unknown charsets read as UTF-8, and bytes that don't fit become U+FFFD."""
+    try:
+        return body.decode(headers.get_content_charset() or "utf-8", "replace")
+    except LookupError:
+        return body.decode("utf-8", "replace")
+
+
 class UrllibFetcher:
-    """Standard-library HTTP client: follows redirects, decodes the body as UTF-8."""
+    """Standard-library HTTP client: follows redirects, decodes the body by the header's charset, else as UTF-8."""
 
     def __init__(self, user_agent: str = "webdigest-crawler"):
         self.user_agent = user_agent
@@ -44,9 +53,9 @@ class UrllibFetcher:
         request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
-                return response.status, response.headers.get("Content-Type"), response.read().decode("utf-8", "replace")
+                return response.status, response.headers.get("Content-Type"), decoded(response.read(), response.headers)
         except urllib.error.HTTPError as err:
-            return err.code, err.headers.get("Content-Type"), err.read().decode("utf-8", "replace")
+            return err.code, err.headers.get("Content-Type"), decoded(err.read(), err.headers)
 
 
 def fetch_urls(

@@ -39,7 +39,8 @@ EXTRACT_INSTRUCTION = (
 )
 
 EXTRACT_SCHEMA = "content_hash string, model string, response_text string, error string"
-GENERATE_SCHEMA = "key long, text string, error string"
+# Tasks that call the model at the same time, if the cluster has the cores.
+CONCURRENT_CALLS = 32
 
 
 def _with_retries(call: Callable[[], str], attempts: int, backoff: float) -> tuple[str | None, str | None]:
@@ -59,7 +60,7 @@ def llm_extract(
     client_factory: Callable[[], object],
     model: str,
     instruction: str = EXTRACT_INSTRUCTION,
-    num_tasks: int | None = None,
+    num_tasks: int = CONCURRENT_CALLS,
     attempts: int = 3,
     backoff: float = 1.0,
 ) -> DataFrame:
@@ -85,16 +86,14 @@ def llm_extract(
                 {"content_hash": pdf["content_hash"], "model": model, "response_text": texts, "error": errors}
             )
 
-    rows = pages.select("content_hash", "text")
-    if num_tasks:
-        rows = rows.repartition(num_tasks)
+    rows = pages.select("content_hash", "text").repartition(num_tasks)
     return rows.mapInPandas(run, EXTRACT_SCHEMA)
 
 
 def llm_generate(
     prompts: DataFrame,
     client_factory: Callable[[], object],
-    num_tasks: int | None = None,
+    num_tasks: int = CONCURRENT_CALLS,
     attempts: int = 3,
     backoff: float = 1.0,
 ) -> DataFrame:
@@ -110,25 +109,23 @@ def llm_generate(
                 errors.append(error)
             yield pd.DataFrame({"key": pdf["key"], "text": texts, "error": errors})
 
-    rows = prompts.select(F.col("key").cast("long"), "prompt")
-    if num_tasks:
-        rows = rows.repartition(num_tasks)
-    return rows.mapInPandas(run, GENERATE_SCHEMA)
+    rows = prompts.select("key", "prompt").repartition(num_tasks)
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInPandas(run, f"key {kind}, text string, error string")
 
 
 class FirstLineExtractor:
-    """Offline extractor: title is the first non-blank line, summary the first 200 characters."""
+    """Offline extractor: title is the first non-blank line, summary the line after it."""
 
-    def __init__(self, origin: str = "unknown", summary_chars: int = 200):
+    def __init__(self, origin: str = "unknown"):
         self.origin = origin
-        self.summary_chars = summary_chars
 
     def extract(self, instruction: str, text: str, fields: list[str]) -> str:
         lines = [ln.strip() for ln in text.splitlines() if ln.strip()]
         record = {
             "title": lines[0] if lines else "",
             "news_origin": self.origin,
-            "resume": text[: self.summary_chars],
+            "resume": lines[1] if len(lines) > 1 else "",
             "transcription": text,
         }
         return json.dumps({k: record.get(k, "") for k in fields}, ensure_ascii=False)
@@ -185,7 +182,7 @@ def record_answers(
     model: str,
     requested_at,
     instruction: str = EXTRACT_INSTRUCTION,
-    num_tasks: int | None = None,
+    num_tasks: int = CONCURRENT_CALLS,
 ) -> DataFrame:
     """Ask the model only about pages it has not answered well yet, and append the answers.
 
@@ -197,8 +194,10 @@ def record_answers(
     returned as written.
     """
     from webdigest.functions.dates import instant_literal
+    from webdigest.operators.objects import materialize
     from webdigest.operators.ranking import global_rank
     from webdigest.operators.responses import apply_recorded_responses
+    from webdigest.session import scratch_dir
 
     todo = pages.select("content_hash", "text").dropDuplicates(["content_hash"])
     top = 0
@@ -208,7 +207,8 @@ def record_answers(
         todo = todo.join(answered, "content_hash", "left_anti")
         top = responses.agg(F.max("response_id")).first()[0] or 0
     answers = llm_extract(todo, client_factory, model, instruction, num_tasks)
-    # Answers are written once; ids come from the saved rows, so calls are never repeated.
+    # Saved before they are numbered: sorting reads them twice, and calls must not be repeated.
+    answers = materialize(answers, scratch_dir(pages.sparkSession, "answers"))
     ranked = global_rank(answers, [F.col("content_hash")], "_seq")
     rows = ranked.select(
         (F.lit(top) + F.col("_seq")).cast("long").alias("response_id"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from webdigest.operators import crawl as C
-from webdigest.operators.objects import materialize, write_objects
+from webdigest.operators.objects import materialize, require_written, write_objects
 from webdigest.session import scratch_dir
 from webdigest.sources.tables import read_table
 
@@ -32,15 +32,20 @@ def crawl_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.crawl_fetch_failures(_crawl(spark, tables_dir), pages)
 
 
-def crawl_and_land(spark: SparkSession, tables_dir: str, inbox_root: str | None = None) -> DataFrame:
+def crawl_and_land(
+    spark: SparkSession, tables_dir: str, inbox_root: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Crawl every request, keep fetched article URLs, land each distinct body once.
 
     Bodies are written below ``inbox_root`` (a new folder under the checkpoint
     root when not given); returns ``path, size_bytes, n_urls, first_url``.
+    Every run crawls anew.  To resume a crawl that broke off, name its
+    ``state_dir``; its requests and pages must be the same.  Raises if a write
+    failed.
     """
     inbox_root = inbox_root or scratch_dir(spark, "inbox")
     pages = read_table(spark, tables_dir, "web_pages")
-    crawled = _crawl(spark, tables_dir, f"{inbox_root}/_crawl")
+    crawled = _crawl(spark, tables_dir, state_dir)
     objects = materialize(C.crawled_articles(crawled, pages), f"{inbox_root}/_objects")
-    materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status")
+    require_written(materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status"))
     return objects.select("path", "size_bytes", "n_urls", "first_url")

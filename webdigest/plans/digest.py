@@ -50,17 +50,16 @@ def newsletter(
     tables_dir: str,
     client_factory=MarkdownDigestWriter,
     today=config.TODAY,
-    budget_chars: int = config.PROMPT_BUDGET_CHARS,
 ) -> DataFrame:
     """The digest job: per edition, its news, one prompt and a Markdown newsletter.
 
-    Editions over the prompt budget are shortlisted per chunk first; empty
-    editions make no model call and get a null newsletter.
+    The prompt holds all items of the edition; empty editions make no model
+    call and get a null newsletter.
     """
     from webdigest.operators.digest import write_newsletters
 
     editions, news = _inputs(spark, tables_dir)
-    return write_newsletters(editions, news, today, budget_chars, client_factory)
+    return write_newsletters(editions, news, today, client_factory)
 
 
 def shortlist_digest_chunks(

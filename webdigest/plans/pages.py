@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdigest.operators import pages as P
-from webdigest.operators.objects import materialize, write_objects
+from webdigest.operators.objects import materialize, require_written, write_objects
 from webdigest.session import scratch_dir
 from webdigest.sources.tables import read_table
 
@@ -59,12 +59,12 @@ def land_pages(spark: SparkSession, tables_dir: str, inbox_root: str | None = No
     """Store each distinct article body once in the inbox under its content key.
 
     Writes below ``inbox_root`` (a new folder under the checkpoint root when
-    not given) and returns ``path, size_bytes, n_pages``.
+    not given) and returns ``path, size_bytes, n_pages``.  Raises if a write failed.
     """
     inbox_root = inbox_root or scratch_dir(spark, "inbox")
     rows = P.article_bodies(_pages(spark, tables_dir)).select("url", "body")
     objects = materialize(P.distinct_bodies(rows, "n_pages", F.count(F.lit(1))), f"{inbox_root}/_objects")
-    materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status")
+    require_written(materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status"))
     return objects.select("path", "size_bytes", "n_pages")
 
 
