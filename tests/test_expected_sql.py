@@ -3,7 +3,7 @@
 import pytest
 
 from testkit import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
-from webdigest.plans import counters, digest, inbox, news, pages, responses, status
+from webdigest.plans import counters, digest, inbox, news, pages, provenance, responses, status
 
 CASES = [
     (inbox.archive_key, inbox.ARCHIVE_KEYS_SQL),
@@ -24,6 +24,8 @@ CASES = [
     (news.preview_news, news.NEWS_PREVIEW_SQL),
     (news.validate_images, news.IMAGE_CHECKS_SQL),
     (news.news_by_origin, news.NEWS_PER_OUTLET_DAY_SQL),
+    (provenance.news_sources, provenance.NEWS_SOURCES_SQL),
+    (provenance.lost_articles, provenance.LOST_ARTICLES_SQL),
     (digest.day_bounds, digest.EDITION_BOUNDS_SQL),
     (digest.edition_items, digest.EDITION_ITEMS_SQL),
     (digest.edition_item_counts, digest.EDITION_COUNTS_SQL),

@@ -87,7 +87,7 @@ def test_repeated_loads_add_nothing(spark, tmp_path):
     responses = spark.createDataFrame([(1, key, "m", now, "no JSON", None)], "response_id long, content_hash string, model string, requested_at timestamp, response_text string, error string")
     news, rejects = str(tmp_path / "news"), str(tmp_path / "rejects")
     for _ in range(3):
-        run_ingest(store, news, responses, root, now, rejects, archive=False)
+        run_ingest(store, news, responses, root, now, rejects, archive=False, create=True)
     assert spark.read.parquet(rejects).count() == 1
     assert read_news_table(spark, news).count() == 0
 

@@ -5,11 +5,10 @@ hop ``h < max_depth`` contributes its ``http`` links at hop ``h + 1``; a URL's
 hop is the least hop at which it is reached, and failed fetches are not
 expanded.  Requests are crawled independently, even when they share a URL.
 
-The crawl runs one Spark round per hop.  Each round parses only the pages of
-URLs that are new in the frontier, once per distinct URL however many requests
-reached it, and writes the new hop to ``state_dir`` so the lineage stays one
-hop deep and a restarted crawl resumes from the last finished hop without
-parsing pages again.
+The crawl runs one Spark round per hop over the saved links of all pages, so
+each body is read and parsed once however many requests and hops reach it.
+Each round writes its hop to ``state_dir``: the lineage stays one hop deep, and
+a restarted crawl resumes from the last finished hop.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webdigest.operators.links import NOT_FETCHED, http_links
+from webdigest.operators.links import NOT_FETCHED, current_links, http_links
 from webdigest.operators.pages import ARTICLE_PATTERN, current_fetches, distinct_bodies
 from webdigest.session import scratch_dir
 from webdigest.sources.fs import exists
@@ -109,29 +108,24 @@ def crawl(
     """``request_id, url, hop, fetched, page_id`` for every URL each request reaches.
 
     Requests with a negative depth are written to ``<state_dir>/rejected``
-    with their reason.  By default each hop parses the bodies of the pages it
-    expands.  When many crawls run over one snapshot, pass ``links`` (the
-    saved ``crawl_link_graph`` edges, ``src_page_id, url``): hops then join
-    that edge table and never read a body.
+    with their reason.  The links of all pages are parsed once and saved.  When
+    many crawls run over one snapshot, pass ``links`` (the saved
+    ``crawl_link_graph`` edges, ``src_page_id, url``), and none reads a body.
     """
     spark: SparkSession = requests.sparkSession
     state_dir = state_dir or scratch_dir(spark, "crawl")
     fetches = _save(current_fetches(pages), f"{state_dir}/fetches")
-    bodies = pages.select("page_id", "url", "body")
-
-    def edges_for(page_ids: DataFrame) -> DataFrame:
-        if links is not None:
-            return links.select(F.col("src_page_id").alias("page_id"), F.col("url").alias("dst"))
-        sources = bodies.join(page_ids, "page_id", "left_semi")
-        return http_links(sources, spread_out=False).select("page_id", F.col("url").alias("dst"))
-
-    return _breadth_first(requests, state_dir, lambda frontier: fetches, edges_for)
+    if links is None:
+        links = _save(current_links(pages, fetches).select("src_page_id", "url").distinct(), f"{state_dir}/links")
+    edges = links.select(F.col("src_page_id").alias("page_id"), F.col("url").alias("dst"))
+    return _breadth_first(requests, state_dir, lambda frontier: fetches, lambda page_ids: edges)
 
 
 def crawl_with_reasons(crawled: DataFrame, pages: DataFrame) -> DataFrame:
     """Crawl rows with ``reason``: the fetch error of unfetched URLs, or ``not fetched``."""
-    errors = pages.select("page_id", "fetch_error")
-    return crawled.join(errors, "page_id", "left").withColumn(
+    # The URL in the key spreads the many rows without a page_id.
+    errors = pages.select("url", "page_id", "fetch_error")
+    return crawled.join(errors, ["url", "page_id"], "left").withColumn(
         "reason",
         F.when(F.col("fetched"), F.lit(None))
         .when(F.col("page_id").isNull(), F.lit(NOT_FETCHED))

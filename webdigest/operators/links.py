@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from webdigest.functions.html import page_hrefs
 from webdigest.functions.urls import page_links
 from webdigest.operators.pages import current_fetches, parse_input
-from webdigest.session import spread
 
 NOT_FETCHED = "not fetched"
 
@@ -54,10 +53,8 @@ def fetch_pages(pages: DataFrame) -> DataFrame:
     join row; the lookup side is one row per URL.
     """
     targets = http_links(pages).select("url").distinct()
-    fetches = current_fetches(pages)
-    bodies = pages.select("page_id", F.char_length("body").cast("int").alias("body_length"))
-    looked = targets.join(fetches, "url", "left").join(bodies, "page_id", "left")
-    return looked.select(
+    fetches = current_fetches(pages, body_length=F.char_length("body").cast("int"))
+    return targets.join(fetches, "url", "left").select(
         "url",
         "page_id",
         "http_status",
@@ -78,16 +75,25 @@ def unvisited_urls(pages: DataFrame) -> DataFrame:
     return counts.join(visited, "url", "left_anti")
 
 
+def current_links(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """``src_page_id, src_url, pos, url``: the followable links of each successful fetch in ``fetches``.
+
+    ``fetches`` holds each URL's current fetch.  Bodies are parsed where they
+    are scanned, so only links are shuffled.
+    """
+    bodies = parse_input(pages.where(F.col("http_status").isNotNull()), "page_id", "url", "body")
+    linked = bodies.select(
+        F.col("page_id").alias("src_page_id"), F.col("url").alias("src_url"), page_links(F.col("url"), F.col("body")).alias("links")
+    )
+    current = fetches.where("fetched").select(F.col("page_id").alias("src_page_id"))
+    edges = linked.join(current, "src_page_id", "left_semi").select(
+        "src_page_id", "src_url", F.posexplode("links").alias("pos", "link")
+    )
+    return edges.select("src_page_id", "src_url", "pos", F.col("link.url").alias("url")).where(is_http(F.col("url")))
+
+
 def crawl_link_graph(pages: DataFrame) -> DataFrame:
     """Edges of the current web: links of each successful current fetch, with the target's fetch."""
     fetches = current_fetches(pages)
-    sources = fetches.where("fetched").select("page_id")
-    source_pages = spread(pages.select("page_id", "url", "body")).join(sources, "page_id", "left_semi")
-    edges = http_links(source_pages, spread_out=False).withColumnRenamed("page_id", "src_page_id")
-    src_urls = pages.select(F.col("page_id").alias("src_page_id"), F.col("url").alias("src_url"))
     dst = fetches.where("fetched").select("url", F.col("page_id").alias("dst_page_id"))
-    return (
-        edges.join(src_urls, "src_page_id")
-        .join(dst, "url", "left")
-        .select("src_page_id", "pos", "src_url", "url", "dst_page_id")
-    )
+    return current_links(pages, fetches).join(dst, "url", "left").select("src_page_id", "pos", "src_url", "url", "dst_page_id")

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webdigest.functions.jsonvalues import RESPONSE_FIELDS
+from webdigest.functions.jsonvalues import RESPONSE_FIELDS, parse_response
 
 # The extraction instruction sent before the page text.
 EXTRACT_INSTRUCTION = (
@@ -187,23 +187,23 @@ def record_answers(
     """Ask the model only about pages it has not answered well yet, and append the answers.
 
     ``pages`` has ``content_hash, text``; ``responses`` is the answer table so
-    far (or None).  A page is skipped when its latest answer from ``model`` is
-    valid, so reruns and retries never pay for the same page twice; failed or
-    invalid answers are asked again.  New rows get ids above the table's and
-    ``requested_at``; they are appended to ``responses_path`` in one job and
-    returned as written.
+    far (or None).  A page is skipped once ``model`` has given a valid answer
+    for it, so reruns and retries never pay for the same page twice; pages with
+    only failed or invalid answers are asked about again.  New rows get ids
+    above the table's and ``requested_at``; they are appended to
+    ``responses_path`` in one job and returned.
     """
     from webdigest.functions.dates import instant_literal
     from webdigest.operators.objects import materialize
     from webdigest.operators.ranking import global_rank
-    from webdigest.operators.responses import apply_recorded_responses
     from webdigest.session import scratch_dir
 
     todo = pages.select("content_hash", "text").dropDuplicates(["content_hash"])
     top = 0
     if responses is not None:
         mine = responses.where(F.col("model") == model)
-        answered = apply_recorded_responses(mine).where("valid").select("content_hash")
+        parsed = mine.select("content_hash", parse_response(F.col("response_text")).alias("p"))
+        answered = parsed.where("p.valid").select("content_hash")
         todo = todo.join(answered, "content_hash", "left_anti")
         top = responses.agg(F.max("response_id")).first()[0] or 0
     answers = llm_extract(todo, client_factory, model, instruction, num_tasks)
@@ -218,7 +218,6 @@ def record_answers(
         "response_text",
         "error",
     )
+    rows = materialize(rows, scratch_dir(pages.sparkSession, "numbered-answers"))
     rows.write.mode("append").parquet(responses_path)
-    return rows.sparkSession.read.parquet(responses_path).where(
-        F.col("requested_at") == instant_literal(requested_at)
-    ).where(F.col("model") == model)
+    return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webdigest.functions.hashing import content_hash, content_key
@@ -19,18 +19,18 @@ def with_body(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("body").isNotNull())
 
 
-def current_fetches(pages: DataFrame) -> DataFrame:
+def current_fetches(pages: DataFrame, **details: Column) -> DataFrame:
     """One row per URL: its latest fetch (latest ``fetched_at``, then larger ``page_id``).
 
     URLs are compared exactly.  The fetch succeeded when ``http_status`` is not
     null, whatever the status.  ``max_by`` aggregates partially before the
     shuffle, so a URL fetched many times costs one row per task, not one per
-    fetch.  Returns ``url, page_id, http_status, fetch_error, fetched``; join
-    on ``page_id`` for the body.
+    fetch.  Returns ``url, page_id, http_status, fetch_error, fetched`` and the
+    named ``details`` of that fetch; join on ``page_id`` for the body.
     """
     latest = pages.groupBy("url").agg(
         F.max_by(
-            F.struct("page_id", "http_status", "fetch_error"),
+            F.struct("page_id", "http_status", "fetch_error", *[column.alias(name) for name, column in details.items()]),
             F.struct("fetched_at", "page_id"),
         ).alias("f")
     )
@@ -40,6 +40,7 @@ def current_fetches(pages: DataFrame) -> DataFrame:
         F.col("f.http_status").alias("http_status"),
         F.col("f.fetch_error").alias("fetch_error"),
         F.col("f.http_status").isNotNull().alias("fetched"),
+        *[F.col(f"f.{name}").alias(name) for name in details],
     )
 
 

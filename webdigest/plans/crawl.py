@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from webdigest.operators import crawl as C
+from webdigest.operators.links import crawl_link_graph
 from webdigest.operators.objects import materialize, require_written, write_objects
 from webdigest.session import scratch_dir
+from webdigest.sources.fs import exists
 from webdigest.sources.tables import read_table
 
 
@@ -21,6 +23,20 @@ def crawl(spark: SparkSession, tables_dir: str, state_dir: str | None = None) ->
     return _crawl(spark, tables_dir, state_dir)
 
 
+def crawl_from_edges(spark: SparkSession, tables_dir: str, edges_dir: str | None = None) -> DataFrame:
+    """The crawl over a saved link graph, for many crawls of one snapshot.
+
+    The graph is made from all pages and saved in ``edges_dir`` (a new folder
+    under the checkpoint root when not given), unless a finished one is there.
+    No page is parsed for the requests themselves.
+    """
+    pages = read_table(spark, tables_dir, "web_pages")
+    edges_dir = edges_dir or scratch_dir(spark, "link-graph")
+    if not exists(f"{edges_dir}/_SUCCESS"):
+        crawl_link_graph(pages).write.mode("overwrite").parquet(edges_dir)
+    return C.crawl(read_table(spark, tables_dir, "crawl_requests"), pages, links=spark.read.parquet(edges_dir))
+
+
 def crawl_level_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs reached and fetched per request and hop."""
     return C.crawl_level_sizes(_crawl(spark, tables_dir))
