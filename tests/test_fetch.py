@@ -29,3 +29,29 @@ def test_fetch_rows(spark):
     failed = got["https://c.test/"]
     assert failed.http_status is None and failed.body is None and "connection reset" in failed.fetch_error
     assert got["https://a.test/1"].host == "a.test" and got["https://a.test/1"].fetched_at is not None
+
+
+def test_live_articles_land_once(spark, tmp_path):
+    from webdigest.plans.crawl import crawl_live_and_land, live_fetch
+
+    # Made-up site for the test: one article in two charsets, an error page, and a link that gets no answer.
+    class Site:
+        pages = {
+            "https://a.test/": (200, "text/html", b'<a href="/noticia/1">x</a><a href="/noticia/1#top">x</a><a href="/noticia/2">x</a><a href="/noticia/3">x</a>'),
+            "https://a.test/noticia/1": (200, "text/html; charset=UTF-8", "<p>caf\u00e9</p>".encode()),
+            "https://a.test/noticia/2": (404, "text/html", "<p>caf\u00e9</p>".encode("latin-1")),
+        }
+
+        def get(self, url, timeout):
+            return self.pages[url.split("#")[0]]
+
+    requests = [(1, "https://a.test/", 2), (2, "https://a.test/noticia/1", 1), (3, "https://a.test/none", -1)]
+    spark.createDataFrame(requests, "request_id long, url string, max_depth int").write.parquet(str(tmp_path / "crawl_requests.parquet"))
+    log = live_fetch(spark, str(tmp_path), Site, 0.0).collect()
+    assert sorted((r.url[14:], r.http_status, r.fetch_error is None) for r in log) == [
+        ("/", 200, True), ("/noticia/1", 200, True), ("/noticia/1#top", 200, True), ("/noticia/2", 404, True), ("/noticia/3", None, False)]
+    assert len({r.page_id for r in log}) == 5
+    for _ in range(2):  # a rerun leaves the same object
+        landed = crawl_live_and_land(spark, str(tmp_path), str(tmp_path / "inbox"), Site, 0.0).collect()
+        assert [(r.size_bytes, r.n_urls, r.first_url) for r in landed] == [(12, 3, "https://a.test/noticia/1")]
+        assert [p.read_text("utf-8") for p in (tmp_path / "inbox" / "unprocessed").glob("*.html")] == ["<p>caf\u00e9</p>"]

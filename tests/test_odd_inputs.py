@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 import os
-from email.message import Message
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,11 +46,10 @@ def test_times_do_not_depend_on_the_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-@pytest.mark.parametrize("kind, text", [("text/html; charset=ISO-8859-1", "é"), ("text/html; charset=none-such", "\ufffd"), ("text/html", "\ufffd")])
+@pytest.mark.parametrize("kind, text", [("text/html; charset=ISO-8859-1", "é"), ("text/html; charset=none-such", "\ufffd"), ("text/html", "é"),
+    ("Text/HTML; Charset='Windows-1252'", "é"), ('text/html; charset="utf-8"', "\ufffd"), ("application/xhtml+xml", "\ufffd"), (None, "\ufffd")])
 def test_fetched_bytes_follow_the_header(kind, text):
-    headers = Message()
-    headers["Content-Type"] = kind
-    assert decoded(b"\xe9", headers) == text
+    assert decoded(b"\xe9", kind) == text and decoded(None, kind) == ""
 
 
 def test_failed_and_truncated_writes(spark, tmp_path):

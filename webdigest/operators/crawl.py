@@ -188,7 +188,7 @@ def crawl_live(
         if exists(log_path):
             todo = todo.join(spark.read.parquet(log_path).select("url"), "url", "left_anti")
         fetched = fetch_urls(todo, fetcher_factory, pause_seconds=pause_seconds)
-        fetched.withColumn("page_id", F.xxhash64("url", "fetched_at")).write.mode("append").parquet(log_path)
+        fetched.select(F.xxhash64("url", "fetched_at").alias("page_id"), "*").write.mode("append").parquet(log_path)
         return current_fetches(spark.read.parquet(log_path))
 
     def edges_for(page_ids: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``fetch_urls`` takes a DataFrame of URLs and a *fetcher factory* (a picklable
 zero-argument callable, called once per task on the executor) whose client
-implements ``get(url, timeout) -> (status, content_type, text)`` and raises on
-a transport failure.  Rows are hash-partitioned by host and each task fetches
+implements ``get(url, timeout) -> (status, content_type, body)``, the body as
+bytes or text, and raises on a transport failure.  Rows are hash-partitioned by host and each task fetches
 one host's URLs one after another with a pause between requests, so a site is
 never hit by two tasks at once; different hosts run in parallel.  A host with
 a large share of the URLs stays in one task on purpose: politeness caps its
@@ -17,9 +17,9 @@ crawled like the snapshot.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 from collections.abc import Callable, Iterator
-from email.message import Message
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,16 +32,25 @@ FETCH_SCHEMA = (
 )
 
 
-def decoded(body: bytes, headers: Message) -> str:
-    """The text of a response; unknown charsets read as UTF-8, and bytes that don't fit become U+FFFD."""
+_CHARSET = re.compile(r"charset\s*=[\s\"']*([^\s\"';,]+)", re.IGNORECASE)
+
+
+def decoded(body: bytes | None, content_type: str | None) -> str:
+    """The text of a response by the charset that its content type names.
+
+    A text type without one is ISO-8859-1, HTTP's old default; anything else,
+    and an unknown charset, is UTF-8.  Bytes that don't fit become U+FFFD.
+    """
+    named = _CHARSET.search(content_type or "")
+    charset = named[1] if named else "iso-8859-1" if "text" in (content_type or "") else "utf-8"
     try:
-        return body.decode(headers.get_content_charset() or "utf-8", "replace")
-    except LookupError:
-        return body.decode("utf-8", "replace")
+        return (body or b"").decode(charset, "replace")
+    except (LookupError, ValueError):
+        return (body or b"").decode("utf-8", "replace")
 
 
 class UrllibFetcher:
-    """Standard-library HTTP client: follows redirects, decodes the body by the header's charset, else as UTF-8."""
+    """Standard-library HTTP client that follows redirects."""
 
     def __init__(self, user_agent: str = "webdigest-crawler"):
         self.user_agent = user_agent
@@ -53,9 +62,9 @@ class UrllibFetcher:
         request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
-                return response.status, response.headers.get("Content-Type"), decoded(response.read(), response.headers)
+                return response.status, response.headers.get("Content-Type"), response.read()
         except urllib.error.HTTPError as err:
-            return err.code, err.headers.get("Content-Type"), decoded(err.read(), err.headers)
+            return err.code, err.headers.get("Content-Type"), err.read()
 
 
 def fetch_urls(
@@ -79,6 +88,7 @@ def fetch_urls(
                 fetched_at = dt.datetime.now(dt.timezone.utc)
                 try:
                     status, content_type, body = client.get(url, timeout_seconds)
+                    body = body if isinstance(body, str) else decoded(body, content_type)
                     error = None
                 except Exception as exc:  # a transport failure is the row's result
                     status, content_type, body, error = None, None, None, f"{type(exc).__name__}: {exc}"

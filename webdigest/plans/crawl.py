@@ -1,12 +1,15 @@
-"""Crawl jobs: reachability, level sizes, failures, and the crawl-and-land job."""
+"""Crawl jobs: reachability, level sizes, failures, and storing the articles of a crawl, from a snapshot or live."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webdigest.operators import crawl as C
+from webdigest.operators.fetch import UrllibFetcher
 from webdigest.operators.links import crawl_link_graph
 from webdigest.operators.objects import materialize, require_written, write_objects
+from webdigest.operators.pages import article_bodies, distinct_bodies
 from webdigest.session import scratch_dir
 from webdigest.sources.fs import exists
 from webdigest.sources.tables import read_table
@@ -59,9 +62,39 @@ def crawl_and_land(
     ``state_dir``; its requests and pages must be the same.  Raises if a write
     failed.
     """
-    inbox_root = inbox_root or scratch_dir(spark, "inbox")
     pages = read_table(spark, tables_dir, "web_pages")
     crawled = _crawl(spark, tables_dir, state_dir)
-    objects = materialize(C.crawled_articles(crawled, pages), f"{inbox_root}/_objects")
+    return _land(C.crawled_articles(crawled, pages), inbox_root or scratch_dir(spark, "inbox"))
+
+
+def _land(articles: DataFrame, inbox_root: str) -> DataFrame:
+    objects = materialize(articles, f"{inbox_root}/_objects")
     require_written(materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status"))
     return objects.select("path", "size_bytes", "n_urls", "first_url")
+
+
+def live_fetch(
+    spark: SparkSession, tables_dir: str, fetcher_factory=UrllibFetcher, pause_seconds: float = 1.0, state_dir: str | None = None
+) -> DataFrame:
+    """Crawl every request on the live web and return the log of its fetches, in the layout of ``web_pages``.
+
+    Fetches from one host are ``pause_seconds`` apart, and each URL is fetched
+    once.  To resume a crawl that broke off, name its ``state_dir``.
+    """
+    state_dir = state_dir or scratch_dir(spark, "crawl-live")
+    C.crawl_live(read_table(spark, tables_dir, "crawl_requests"), fetcher_factory, state_dir, pause_seconds)
+    return spark.read.parquet(f"{state_dir}/fetch_log")
+
+
+def crawl_live_and_land(
+    spark: SparkSession,
+    tables_dir: str,
+    inbox_root: str | None = None,
+    fetcher_factory=UrllibFetcher,
+    pause_seconds: float = 1.0,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Crawl every request on the live web and land each distinct article body once, like ``crawl_and_land``."""
+    log = live_fetch(spark, tables_dir, fetcher_factory, pause_seconds, state_dir)
+    rows = article_bodies(log.where(F.col("http_status").isNotNull())).select("url", "body")
+    return _land(distinct_bodies(rows, "n_urls", F.count_distinct("url")), inbox_root or scratch_dir(spark, "inbox"))
