@@ -197,6 +197,13 @@ def test_repeated_passages(docs, texts):
         assert (bytes(found[i].kept), found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (kept, len(data), int(gone.sum()), spans)
 
 
+def test_repeats_of_rows_without_an_id(spark):
+    text = "a passage of well over fifty bytes that every one of these rows holds"
+    rows = substrings.remove_repeats(spark.createDataFrame([(None, text), (1, text), (2, text), (None, None)], "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans) for r in rows) == [
+        (0, 0, 0, 0), (0, len(text), 0, 0), (1, len(text), 0, 0), (2, len(text), len(text), 1)]
+
+
 def test_best_matches(spark):
     rng = np.random.default_rng(2)
     vectors = {i: [float(x) for x in rng.normal(size=6)] for i in range(300)}

@@ -151,14 +151,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     unclear = sorted_out.where(~F.col("whole")).groupBy("doc_id").agg(
         F.collect_list(F.struct("at", F.shiftright("name", 32).alias("short"))).alias("found")
     ).select("doc_id", F.col("found.at").alias("places"), F.col("found.short").alias("names"))
-    rows = texts.join(unclear, "doc_id").select("doc_id", "text", "places", "names").mapInArrow(
+    rows = known.join(unclear, "doc_id").select("doc_id", "text", "places", "names").mapInArrow(
         cut, "short bigint, doc_id bigint, at bigint, before bigint, after bigint, around binary"
     )
     partly = map_sorted(rows, ["short"], _closer(length), "doc_id bigint, first bigint, last bigint")
     # The text's end cuts the last stretch off.
     clear = sorted_out.where("whole").select("doc_id", F.greatest(F.col("at") - (width - 1), F.lit(0)).alias("first"), (F.col("at") + length).alias("last"))
     repeats = clear.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
-    joined = texts.join(repeats, "doc_id", "left").select(
+    # Both joins take the same texts, so Spark shuffles them once. Rows without an id repeat nothing.
+    joined = known.join(repeats, "doc_id", "left").unionByName(texts.where("doc_id is null"), allowMissingColumns=True).select(
         "doc_id", "text", F.coalesce("repeats.first", F.array().cast("array<bigint>")).alias("first"), F.coalesce("repeats.last", F.array().cast("array<bigint>")).alias("last")
     )
 
