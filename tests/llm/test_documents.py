@@ -233,6 +233,18 @@ def test_document_scores(docs, texts):
         assert r["score"] < 0
 
 
+def test_word_order_is_learned_from_all_documents(spark):
+    # Each document holds one of 3,000 runs of two words, and its tokens count once.
+    docs = spark.range(3_000).select(F.concat_ws(" ", F.lit("a"), F.col("id"), F.lit("b " * 300)).alias("text"))
+    counts = scoring.frequent(scoring.word_counts(docs), scoring.SENT)
+    lexicon = scoring.Lexicon(counts.word.to_numpy(np.int64).view(np.uint64), counts.n.to_numpy())
+    model = scoring.RecurrentModel(counts.n.to_numpy()[:100], 3_000, 3_000)
+    assert scoring.train_model(docs, lexicon, model, 3_000 * 303) == 3_000 * 303
+    # After "b" comes "b" or, one time in 300, the end.
+    b, end = 0, model.words + 1
+    assert model.score(np.array([b] * 50 + [end]), np.array([0, 51]))[0] > -20
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Invented people and numbers.
     text = "Mr. Smith and Anna Müller: call +1 (974) 555-3436 or mail a.b@mail.example.com; Müller pays with 4111 1111 1111 1111"

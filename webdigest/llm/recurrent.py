@@ -84,45 +84,66 @@ class RecurrentModel:
                 back[own] += off @ self.p["to_word"][c].T
         return out, back
 
-    def train(self, texts: list[np.ndarray], lanes: int = 32, window: int = 24, updates: int = 600, rate: float = 0.01) -> None:
-        """Learns from texts (word numbers, the end last), read one after another in ``lanes``.
-
-        Gradients go back over ``window`` words; the state goes on into the next window and starts anew with a text.
+    def flat(self) -> np.ndarray:
+        """All parameters end to end."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def take(self, flat: np.ndarray) -> None:
+        """Puts parameters in place that ``flat`` gave."""
+        at = 0
+        for k, v in self.p.items():
+            self.p[k] = flat[at : at + v.size].reshape(v.shape).astype(F4)
+            at += v.size
+
+    def train(self, texts: np.ndarray, since: float = 0, until: float = 1, window: int = 24, fewest: int = 75, rate: float = 0.01) -> None:
+        """Learns from all words of texts that lie end to end (as numbers, each text with its end).
+
+        The texts are cut into lanes that are read side by side, in ``fewest``
+        updates or more: long texts make more lanes, then more updates, and
+        short ones are read again.  Gradients go back over ``window`` words;
+        the state goes on into the next window and starts anew with a text.
+        The rate falls from start to end of the whole training, of which this
+        call is the part from ``since`` to ``until``.
         """
-        if not texts:
+        if not len(texts):
             return
-        stream, end, n = np.concatenate(texts), self.words + 1, self.hidden
-        stream = np.resize(stream, max(len(stream), lanes * (window + 1)))
-        lane = len(stream) // lanes
-        stream = stream[: lane * lanes].reshape(lanes, lane)
-        h, at = np.zeros((lanes, n), F4), 0
+        end, n = self.words + 1, self.hidden
+        lanes = int(np.clip(len(texts) // (window * fewest), 32, 512))
+        windows = -(-len(texts) // (lanes * window))
+        stream = np.append(end, np.resize(texts, lanes * windows * window)).astype(np.int64)
+        before, after = stream[:-1].reshape(lanes, -1), stream[1:].reshape(lanes, -1)
+        updates = windows * -(-fewest // windows)
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         for update in range(1, updates + 1):
-            if at + window + 1 > lane:
-                h, at = np.zeros((lanes, n), F4), 0
-            part = stream[:, at : at + window + 1]
-            at += window
+            at = (update - 1) % windows * window
+            if not at:
+                h = np.zeros((lanes, n), F4)
+            part = np.ascontiguousarray(before[:, at : at + window].T)
             grads, steps, states = {k: np.zeros_like(v) for k, v in self.p.items()}, [], []
+            going = (part != end).astype(F4)[:, :, None]
             for t in range(window):
-                h = np.where(part[:, t, None] == end, F4(0), h)
-                h, made = self.step(part[:, t], h)
+                h, made = self.step(part[t], h * going[t])
                 steps.append(made)
                 states.append(h)
-            _, back = self.log_chances(np.concatenate(states), part[:, 1:].T.ravel(), grads)
+            _, back = self.log_chances(np.concatenate(states), after[:, at : at + window].T.ravel(), grads)
             back, later = back.reshape(window, lanes, n), np.zeros((lanes, n), F4)
+            inputs = np.empty((window, lanes, 3 * n), F4)
             for t in range(window - 1, -1, -1):
-                before, a, reset, keep, new = steps[t]
+                old, a, reset, keep, new = steps[t]
                 off = back[t] + later
                 inner = off * (1 - keep) * (1 - new * new)
                 d_reset = inner * a * reset * (1 - reset)
-                d_keep = off * (before - new) * keep * (1 - keep)
+                d_keep = off * (old - new) * keep * (1 - keep)
+                inputs[t] = np.hstack([d_reset, d_keep, inner])
                 d_back = np.hstack([d_reset, d_keep, inner * reset])
-                np.add.at(grads["input"], part[:, t], np.hstack([d_reset, d_keep, inner]))
-                grads["back"] += before.T @ d_back
-                later = np.where(part[:, t, None] == end, F4(0), off * keep + d_back @ self.p["back"].T)
+                grads["back"] += old.T @ d_back
+                later = (off * keep + d_back @ self.p["back"].T) * going[t]
+            order = np.argsort(part.ravel(), kind="stable")
+            words, starts = np.unique(part.ravel()[order], return_index=True)
+            grads["input"][words] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], starts)
             size = sum(float((g * g).sum()) for g in grads.values()) ** 0.5 / (lanes * window)
             scale = F4(1 / (lanes * window) / max(1.0, size))
-            now = rate * (1 - update / (updates + 1))
+            now = rate * (1 - since - (until - since) * update / (updates + 1))
             for k, g in grads.items():  # Adam
                 g *= scale
                 first[k] += F4(0.1) * (g - first[k])

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import pickle
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webdigest.llm.grouping import map_groups
 from webdigest.llm.hashing import U, Spans, words
 from webdigest.llm.recurrent import RecurrentModel
 from webdigest.llm.texts import portions, quoted, raw_texts, text_udf, with_text_results
@@ -18,6 +18,9 @@ from webdigest.session import checkpoint_root
 # Words whose counts are sent to every executor, and those that the recurrent model tells apart. All other words
 # meet their counts in a join.
 SENT, MODELLED = 1 << 17, 2048
+# How often the tasks that train the model average it, about how many words each learns from in between, words in a row
+# of numbered texts, and pieces in which parameters are averaged.
+TURNS, SHARE, ROW, PIECES = 8, 1 << 19, 1 << 15, 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -79,32 +82,71 @@ class Lexicon:
         return np.where(found, np.minimum(self.numbers[at], modelled), modelled), np.where(found, self.counts[at], -1)
 
 
-def _trained(sample: DataFrame, lexicon: Lexicon, model: RecurrentModel) -> RecurrentModel:
-    """The model after learning from the sample, in one task: the sample's size is bounded."""
+def _numbered(texts: DataFrame, lexicon: Lexicon, modelled: int, tasks: int) -> DataFrame:
+    """``words, turn``: the model's numbers of all words and ends, many texts a row, dealt to ``tasks`` partitions."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches):
-        texts = []
         for batch in batches:
             hashes, offsets = word_hashes(batch.column("text"))
-            numbers, _ = lexicon.find(hashes, model.words)
-            texts += [np.append(numbers[a:b], model.words + 1) for a, b in zip(offsets, offsets[1:])]
-        model.train(texts)
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+            numbers, _ = shared.value.find(hashes, modelled)
+            ended = np.insert(numbers, offsets[1:], modelled + 1).astype(np.uint16)
+            offsets = offsets + np.arange(len(offsets))
+            rows = [ended[offsets[a] : offsets[b]].tobytes() for a, b in portions(offsets, ROW)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["words"])
+
+    dealt = texts.mapInArrow(run, "words binary").repartition(tasks).sortWithinPartitions("words")
+    return dealt.withColumn("turn", F.pmod(F.monotonically_increasing_id(), F.lit(TURNS))).checkpoint()
+
 
-    row = sample.repartition(1).sortWithinPartitions("draw").select("text").mapInArrow(run, "model binary").first()
-    return pickle.loads(row.model) if row else model  # nothing to learn from
+def _mean(group: pa.Table) -> pa.Table:
+    """One piece of the parameters: the mean over tasks, weighted by the words that each learned from."""
+    n = group.column("n").to_numpy()
+    values = np.frombuffer(b"".join(group.column("piece").to_pylist()), np.float32).reshape(len(n), -1)
+    mean = (n / n.sum()) @ values.astype(np.float64)
+    return pa.table({"at": group.column("at")[:1], "task": group.column("task")[:1], "n": [n.sum()], "piece": [mean.astype(np.float32).tobytes()]})
 
 
-def score_documents(docs: DataFrame, held_out: Column, sample: int = 500) -> DataFrame:
+def train_model(texts: DataFrame, lexicon: Lexicon, model: RecurrentModel, tokens: int) -> int:
+    """Trains the model on all texts, which have about ``tokens`` words and ends; gives the number it learned from.
+
+    The texts are dealt into turns.  In each, every task goes on from the same
+    model with its own part, and the tasks' parameters are averaged.  A corpus
+    too small for that is read whole in each turn.
+    """
+    rows = _numbered(texts, lexicon, model.words, -(-tokens // (TURNS * SHARE)) or 1)
+    whole = tokens < 2 * TURNS * ROW
+    fields, learned = "at int, task int, n bigint, piece binary", 0
+    for turn in range(TURNS):
+
+        def run(batches):
+            own = [np.frombuffer(row, np.uint16) for batch in batches for row in batch.column("words").to_pylist()]
+            if own:
+                own = np.concatenate(own)
+                model.train(own, turn / TURNS, (turn + 1) / TURNS)
+                pieces = [piece.tobytes() for piece in np.array_split(model.flat(), PIECES)]
+                task = TaskContext.get().partitionId()
+                columns = [pa.array(range(PIECES), pa.int32()), pa.array([task] * PIECES, pa.int32()), pa.array([len(own)] * PIECES), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["at", "task", "n", "piece"])
+
+        made = (rows if whole else rows.where(F.col("turn") == turn)).select("words").mapInArrow(run, fields)
+        means = sorted(map_groups(made, ["at"], _mean, fields, ["task"]).collect())
+        if means:
+            model.take(np.frombuffer(b"".join(row.piece for row in means), np.float32))
+            learned = means[0].n if whole else learned + means[0].n
+    return learned
+
+
+def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     Tokens are a text's words with A-Z in lower case, then one end.
     ``base_score`` is the log10 probability under smoothed counts of the tokens
     of all documents that aren't held out; ``n_known`` tokens occur there.
     ``score`` is that under a recurrent model, which learns the order of words
-    from about ``sample`` of these documents and has the chances of words
-    outside its vocabulary from the counts.  A null text counts as empty: its
-    end alone is scored.
+    from all these documents and has the chances of words outside its
+    vocabulary from the counts.  A null text counts as empty: its end alone is
+    scored.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -121,10 +163,9 @@ def score_documents(docs: DataFrame, held_out: Column, sample: int = 500) -> Dat
     modelled = min(MODELLED, len(top))
     # Smoothed mass of the words that the model doesn't tell apart, an unknown one among them.
     rest = float(total.n - top_counts[:modelled].sum() + 0.1 * (total.v - modelled + 1))
-    draw = F.xxhash64(F.lit("model"), "doc_id")
-    share = min(1.0, sample / max(ends, 1))
-    chosen = learned.where(quoted("text").isNotNull()).withColumn("draw", draw).where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
-    shared = spark.sparkContext.broadcast((lexicon, _trained(chosen, lexicon, RecurrentModel(top_counts[:modelled], rest, ends))))
+    model = RecurrentModel(top_counts[:modelled], rest, ends)
+    train_model(learned.where(quoted("text").isNotNull()).select("text"), lexicon, model, n)
+    shared = spark.sparkContext.broadcast((lexicon, model))
     fields = "n_tokens bigint, n_found bigint, base double, model double, n_other bigint, rare array<bigint>, times array<bigint>"
 
     def run(texts: pa.Array):
