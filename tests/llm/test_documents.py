@@ -165,6 +165,17 @@ def test_shared_lines_deplete_documents(spark):
     assert {i for i, r in found.items() if r.kept} == {i for i in range(12) if i % 2} | {99}
 
 
+def test_shared_lines_are_judged_by_the_size_of_the_host(spark):
+    line = " ".join(f"menu{c}" for c in "abcdefghijklmnopqrst")
+    letters = lambda n: "".join("abcdefghij"[int(d)] for d in str(n))
+    own = lambda i: " ".join(f"{letters(i)}x{letters(k)}" for k in range(15))
+    rows = [(i, f"{line}\n{own(i)}", "small") for i in range(50)]
+    rows += [(i, f"{line if i < 1_120 else own(7 * i)}\n{own(i)}", "large") for i in range(1_000, 5_000)]
+    found = by_id(quality.quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, source string")))
+    assert {r.n_shared_words for i, r in found.items() if i < 50} == {20} and not any(found[i].kept for i in range(50))
+    assert all(found[i].kept for i in range(1_000, 5_000))  # 120 of 4,000 documents
+
+
 def test_near_duplicate_classes(spark, docs, texts):
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, t in texts.items() if (w := WORD.findall(t or ""))}
     label = {i: i for i in texts}

@@ -74,35 +74,41 @@ def document_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
-def shared_line_words(docs: DataFrame, most_documents: int, host: str = "source") -> DataFrame:
-    """``doc_id, n_shared_words``: the words in lines that over ``most_documents`` documents of the host hold.
+def shared_line_words(docs: DataFrame, most_documents: int, most_share: float, host: str = "source") -> DataFrame:
+    """``doc_id, n_shared_words``: the words in lines that too many documents of the host hold.
 
-    Exact copies of a text count as one document, so copying alone makes no line a shared one.
+    These are over ``most_documents`` documents that are also over
+    ``most_share`` of all that the host has.  Exact copies of a text count as
+    one document, so copying alone makes no line a shared one.
     """
     checkpoint_root(docs.sparkSession)
     lines = document_lines(docs, host).groupBy("doc_id", "host", "content", "line").agg(F.sum("n_words").alias("n_words")).checkpoint()
     shared = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents")).where(F.col("documents") > most_documents)
-    shared = shared.select(F.col("host").alias("_host"), F.col("line").alias("_line"))
+    text = quoted("text")
+    hosts = docs.where(text.isNotNull()).groupBy(quoted(host).alias("_host")).agg(F.count_distinct(F.xxhash64(text)).alias("all"))
+    shared = shared.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("documents") > most_share * F.col("all"))
+    shared = shared.select("_host", F.col("line").alias("_line"))
     met = lines.join(shared, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")), "left_semi")
     return met.groupBy("doc_id").agg(F.sum("n_words").alias("n_shared_words"))
 
 
 def quality_verdicts(
-    docs: DataFrame, fewest_words: int = 20, most_repeated: int = 30, most_documents: int = 100, host: str = "source"
+    docs: DataFrame, fewest_words: int = 20, most_repeated: int = 30, most_documents: int = 10, most_share: float = 0.05, host: str = "source"
 ) -> DataFrame:
     """One row per row of ``docs``: its measures, ``base_failed``, ``n_shared_words`` and ``kept``.
 
     A text fails with under ``fewest_words`` words, or with over
     ``most_repeated`` percent of them in repeated windows.  Lines that over
-    ``most_documents`` documents of a host share are taken away, and a document
-    with under ``fewest_words`` words left is rejected too.  Null and empty
+    ``most_documents`` documents and over ``most_share`` of all documents of a
+    host share are taken away, and a document with under ``fewest_words`` words
+    left is rejected too.  Null and empty
     texts fail; rows without a host form one of their own; rows that share a
     ``doc_id`` are judged each by its text and together by their shared lines.
     """
     measured = text_measures(docs).withColumn(
         "base_failed", (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     )
-    shared = shared_line_words(docs, most_documents, host).withColumnRenamed("doc_id", "_doc_id")
+    shared = shared_line_words(docs, most_documents, most_share, host).withColumnRenamed("doc_id", "_doc_id")
     judged = measured.join(shared, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
     left = F.col("n_words") - F.coalesce("n_shared_words", F.lit(0))
     return judged.withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)).cast("long")).withColumn(
