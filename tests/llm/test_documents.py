@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,6 +209,20 @@ def test_repeated_passages(docs, texts):
         assert (bytes(found[i].kept), found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (kept, len(data), int(gone.sum()), spans)
 
 
+def test_different_surroundings_of_a_frequent_string_are_no_repeats():
+    # One 16-byte string that is the anchor of 400,000 different texts.
+    rng = np.random.default_rng(4)
+    strings = rng.integers(97, 123, 16 << 17, dtype=np.uint8)
+    common = int(substrings.Spans(strings).grams(16).argmin())
+    n = 400_000
+    texts = rng.integers(97, 123, (n, 50), dtype=np.uint8)
+    texts[:, 17:33] = strings[common : common + 16]
+    text, _, names, around = substrings.anchors(texts.ravel(), np.arange(n + 1) * 50, 50)
+    order = np.lexsort((text, around, names))
+    rows = pa.table({"name": names[order].view(np.int64), "around": around[order].view(np.int64), "doc_id": text[order], "at": text[order]})
+    assert np.unique(names, return_counts=True)[1].max() == n and not any(substrings._sort_out(rows).column("whole").to_pylist())
+
+
 def test_repeats_of_rows_without_an_id(spark):
     text = "a passage of well over fifty bytes that every one of these rows holds"
     rows = substrings.remove_repeats(spark.createDataFrame([(None, text), (1, text), (2, text), (None, None)], "doc_id bigint, text string")).collect()

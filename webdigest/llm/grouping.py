@@ -38,12 +38,8 @@ def map_sorted(
     per_run: Callable[[pa.Table], pa.Table | None],
     schema: str,
     order: Sequence[str] = (),
-    shift: int = 0,
 ) -> DataFrame:
-    """``per_run`` of stretches of rows sorted by ``keys`` and ``order``; all rows of a key are in one stretch.
-
-    With ``shift``, keys are whole numbers that count as equal if they are so without that many lowest bits.
-    """
+    """``per_run`` of stretches of rows sorted by ``keys`` and ``order``; all rows of a key are in one stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def ready(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -56,9 +52,9 @@ def map_sorted(
             if not batch.num_rows:
                 continue
             new = pa.Table.from_batches([batch])
-            last = _runs(new, keys, shift)[-1][0]
+            last = _runs(new, keys)[-1][0]
             # The last key may go on in the next batch. Small batches are put together.
-            if held and not last and all(_key(held[-1], k, -1, shift) == _key(new, k, 0, shift) for k in keys):
+            if held and not last and all(held[-1].column(k)[-1].as_py() == new.column(k)[0].as_py() for k in keys):
                 held.append(new)
             elif sum(map(len, held)) + last >= _STRETCH:
                 yield from ready([*held, new.slice(0, last)])
@@ -68,22 +64,15 @@ def map_sorted(
         if held:
             yield from ready(held)
 
-    by = [F.shiftright(k, shift) for k in keys] if shift else keys
-    return df.repartition(*by).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
-
-
-def _key(table: pa.Table, column: str, row: int, shift: int):
-    value = table.column(column)[row].as_py()
-    return value >> shift if shift else value
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
-def _runs(table: pa.Table, keys: Sequence[str], shift: int = 0) -> list[tuple[int, int]]:
+def _runs(table: pa.Table, keys: Sequence[str]) -> list[tuple[int, int]]:
     """Where each run of equal keys starts and ends."""
     new = np.zeros(len(table), bool)
     new[0] = True
     for k in keys:
         values = table.column(k).to_numpy()
-        values = values >> shift if shift else values
         new[1:] |= values[1:] != values[:-1]
     starts = np.flatnonzero(new).tolist()
     return list(zip(starts, [*starts[1:], len(table)]))

@@ -37,16 +37,16 @@ def _sliding(extreme: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """``text, at, names`` of the anchors of texts that lie end to end.
+    """``text, at, names, around`` of the anchors of texts that lie end to end.
 
-    ``at`` counts from the text's start.  A name's upper half is a hash of the
-    anchor, the lower one of all bytes that a stretch with this anchor can hold.
+    ``at`` counts from the text's start.  A name is a hash of the anchor, and
+    ``around`` one of all bytes that a stretch with this anchor can hold.
     """
     width = length - SHORT + 1
     spans = Spans(data)
     grams = spans.grams(SHORT)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, U),)
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, U),) * 2
     smallest = np.zeros(len(grams) + width - 1, U)
     smallest[width - 1 : len(grams)] = _sliding(np.minimum, grams, width)
     at = np.flatnonzero(grams == _sliding(np.maximum, smallest, width))
@@ -55,7 +55,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     at, text = at[inside], text[inside]
     start, end = np.maximum(at - width + 1, offsets[text]), np.minimum(at + length, offsets[text + 1])
     around = mix(spans.of(start, end) + (at - start).astype(U))
-    return text, at - offsets[text], (mix(grams[at]) >> U(32) << U(32)) | (around >> U(32))
+    return text, at - offsets[text], mix(grams[at]), around
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -64,23 +64,22 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             ids = batch.column("doc_id").to_numpy()
             data, offsets = raw_texts(batch.column("text"))
             for a, b in portions(offsets):
-                text, at, names = anchors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
-                columns = [pa.array(names.view(np.int64)), pa.array(ids[a + text]), pa.array(at)]
-                yield from pa.table(columns, ["name", "doc_id", "at"]).to_batches(max_chunksize=100_000)
+                text, at, names, around = anchors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+                columns = [pa.array(names.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids[a + text]), pa.array(at)]
+                yield from pa.table(columns, ["name", "around", "doc_id", "at"]).to_batches(max_chunksize=100_000)
 
-    return docs.mapInArrow(run, "name bigint, doc_id bigint, at bigint")
+    return docs.mapInArrow(run, "name bigint, around bigint, doc_id bigint, at bigint")
 
 
 def _sort_out(rows: pa.Table) -> pa.Table:
-    """Of anchors by name and document: those whose surroundings an earlier document holds, and those to look at closer."""
-    name, doc = rows.column("name").to_numpy(), rows.column("doc_id").to_numpy()
-    short = name >> 32
+    """Of anchors by name, surroundings and document: those whose surroundings an earlier document holds, and those to look at closer."""
+    name, around, doc = (rows.column(c).to_numpy() for c in ("name", "around", "doc_id"))
     new_name = np.concatenate([[True], name[1:] != name[:-1]])
-    new_short = np.concatenate([[True], short[1:] != short[:-1]])
-    first = doc[np.flatnonzero(new_name)][np.cumsum(new_name) - 1]
-    starts = np.flatnonzero(new_short)
-    of = np.cumsum(new_short) - 1
-    several = (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)) & (np.add.reduceat(new_name.astype(int), starts) > 1)
+    new_around = new_name | np.concatenate([[True], around[1:] != around[:-1]])
+    first = doc[np.flatnonzero(new_around)][np.cumsum(new_around) - 1]
+    starts = np.flatnonzero(new_name)
+    of = np.cumsum(new_name) - 1
+    several = (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)) & (np.add.reduceat(new_around.astype(int), starts) > 1)
     whole = doc > first
     keep = whole | several[of]
     return rows.select(["name", "doc_id", "at"]).append_column("whole", pa.array(whole)).filter(pa.array(keep))
@@ -131,7 +130,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     found = scratch_dir(spark, "anchors")
     known = texts.where("doc_id is not null")
     kinds = "name bigint, doc_id bigint, at bigint, whole boolean"
-    map_sorted(_anchor_rows(known, length), ["name"], _sort_out, kinds, ["doc_id"], shift=32).write.parquet(found)
+    map_sorted(_anchor_rows(known, length), ["name"], _sort_out, kinds, ["around", "doc_id"]).write.parquet(found)
     sorted_out = spark.read.parquet(found)
 
     def cut(batches):
@@ -149,7 +148,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                     ], ["short", "doc_id", "at", "before", "after", "around"])
 
     unclear = sorted_out.where(~F.col("whole")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", F.shiftright("name", 32).alias("short"))).alias("found")
+        F.collect_list(F.struct("at", F.col("name").alias("short"))).alias("found")
     ).select("doc_id", F.col("found.at").alias("places"), F.col("found.short").alias("names"))
     rows = known.join(unclear, "doc_id").select("doc_id", "text", "places", "names").mapInArrow(
         cut, "short bigint, doc_id bigint, at bigint, before bigint, after bigint, around binary"
