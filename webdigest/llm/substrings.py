@@ -1,14 +1,12 @@
-"""Removes passages that an earlier document holds, by prefix doubling over sampled positions.
+"""Removes passages that an earlier document holds, found by anchors that equal passages share.
 
-Suffixes are told apart by the names of their first bytes.  Spark sorts pairs
-of name and position, first for short prefixes; positions whose name no other
-document has can't start a repeat and are dropped, and the others are named
-anew by longer prefixes until the wanted length is reached.
+Of all 16-byte strings in a stretch as long as a repeat, the one with the
+smallest hash is its anchor.  Equal stretches have the same anchor, so no repeat
+is missed.  Spark sorts the anchors; those that one document alone has are
+dropped, and the bytes around the others tell which stretches are repeats.
 
-To spare most positions the sort, only anchors take part: of all short
-prefixes in a stretch as long as a repeat, the one with the smallest hash.
-Equal stretches have the same anchor, so no repeat is missed, and the bytes
-around an anchor tell which stretches that hold it are repeats.
+All different surroundings of one anchor are compared in one task, which needs
+about 2 KB of memory for each.
 """
 
 from __future__ import annotations
