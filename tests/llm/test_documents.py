@@ -92,6 +92,22 @@ def test_license_places_and_templates(docs, texts, spark):
     assert {i: r.n_words for i, r in by_id(licenses.scan_licenses(docs)).items()} == plain
 
 
+@pytest.mark.parametrize("label, text", [
+    ("gpl-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free"
+     " Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either\nversion 2.1 of the License"),
+    ("agpl-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"),
+    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-nc-sa-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+])
+def test_published_license_notices(label, text):
+    automata = [(name, licenses.compile_template(t)) for name, several in licenses.TEMPLATES.items() for t in several.split("|")]
+    found = licenses.scan(text.encode(), {}, automata)
+    assert found[5] == label
+
+
 @pytest.mark.parametrize("template, text, end", [
     ("a [b c] d", "a d", 2), ("a [b c] d", "a b c d", 4), ("a [b c] d", "a b d", -1), ("a {2} d", "a x y d z", 4),
     ("a {2} d", "a x y z d", -1), ("[a] b", "b", 1), ("a {0} b", "a b", 2),

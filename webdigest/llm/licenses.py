@@ -18,16 +18,36 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Templates by label. Words must stand as written; [ ] holds words that may be missing, and {n} stands for up to n
-# words of any kind, such as a name or a year.
+_PUBLISHED = "[as published by the free software foundation] [either]"
+
+# Templates by label, from the licenses' own texts and the notices that they ask for; | parts several of a label. Words
+# must stand as written; [ ] holds words that may be missing, and {n} stands for up to n words of any kind, such as a name
+# or a year.
 TEMPLATES = {
-    "apache-2.0": "licensed under the apache license version 2 0",
-    "gpl-2.0": "licensed under the gnu general public license [as published by the free software foundation] [either] version 2",
-    "gpl-3.0": "licensed under the gnu general public license [as published by the free software foundation] [either] version 3",
+    "apache-2.0": (
+        "under the apache license version 2 0 | apache license version 2 0 january 2004 | each contributor hereby grants to you a"
+        " perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative"
+        " works of publicly display publicly perform sublicense and distribute the work"
+    ),
+    "gpl-2.0": f"under the [terms of the] gnu general public license {_PUBLISHED} version 2 | gnu general public license version 2 june 1991",
+    "gpl-3.0": f"under the [terms of the] gnu general public license {_PUBLISHED} version 3 | gnu general public license version 3 29 june 2007",
+    "lgpl-2.1": f"under the [terms of the] gnu lesser general public license {_PUBLISHED} version 2 1 | gnu lesser general public license version 2 1 february 1999",
+    "lgpl-3.0": f"under the [terms of the] gnu lesser general public license {_PUBLISHED} version 3 | gnu lesser general public license version 3 29 june 2007",
+    "agpl-3.0": f"under the [terms of the] gnu affero general public license {_PUBLISHED} version 3 | gnu affero general public license version 3 19 november 2007",
+    "mpl-1.1": "subject to the mozilla public license version 1 1",
+    "mpl-2.0": "subject to the terms of the mozilla public license v 2 0 | under the [terms of the] mozilla public license [version] [v] 2 0 | mozilla public license version 2 0 1 definitions",
     "mit-notice": "[released] [licensed] [distributed] under the [terms of the] mit license",
-    "cc-by-4.0": "licensed under [a] [the] [creative commons] cc by [international] 4 0",
-    "cc-by-nc-4.0": "licensed under [a] [the] [creative commons] cc by nc [international] 4 0",
-    "cc-by-sa-4.0": "licensed under [a] [the] [creative commons] cc by sa [international] 4 0",
+} | {
+    f"cc-{short.replace(' ', '-')}-{version}.0": (
+        f"under [a] [the] [creative commons] cc {short} [license] [international] {version} 0"
+        f" | under [a] [the] creative commons {name} [license] [international] {version} 0"
+    )
+    for short, name in {
+        "by": "attribution", "by sa": "attribution sharealike", "by nd": "attribution noderivatives", "by nc": "attribution noncommercial",
+        "by nc sa": "attribution noncommercial sharealike", "by nc nd": "attribution noncommercial noderivatives",
+    }.items()
+    for version in (3, 4)
+} | {
     "mit-text": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
         " documentation files the software to deal in the software without restriction including without limitation the"
@@ -115,7 +135,7 @@ def compile_template(template: str) -> Automaton:
     return Automaton(tuple(words), tuple(map(tuple, skips)), b" ".join(max(runs, key=len)))
 
 
-def scan(text: bytes, phrases: dict[bytes, str], automata: dict[str, Automaton]) -> tuple:
+def scan(text: bytes, phrases: dict[bytes, str], automata: list[tuple[str, Automaton]]) -> tuple:
     """``n_words, n_base, first_word, last_word, base_labels, labels, score`` of one text."""
     words = text.translate(_TO_WORDS).split()
     joined = b" " + b" ".join(words) + b" "
@@ -126,7 +146,7 @@ def scan(text: bytes, phrases: dict[bytes, str], automata: dict[str, Automaton])
             places.append(joined.count(b" ", 0, at))
             labels.add(label)
             at = joined.find(b" " + phrase + b" ", at + 1)
-    for label, automaton in automata.items():
+    for label, automaton in automata:
         if joined.find(b" " + automaton.first + b" ") < 0:
             continue
         starts = automaton._closed({0})
@@ -154,7 +174,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"
     )
     as_bytes = {p.encode(): label for p, label in phrases.items()}
-    automata = {label: compile_template(t) for label, t in templates.items()}
+    automata = [(label, compile_template(t)) for label, several in templates.items() for t in several.split("|")]
     types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
 
     def run(texts: pa.Array):
