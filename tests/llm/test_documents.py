@@ -302,6 +302,18 @@ def test_surrogates_keep_format_and_identity(spark):
     assert surrogates._check_digit(card[:-1]) == int(card[-1])
 
 
+@pytest.mark.parametrize("text, private", [
+    # Invented or well-known people, and numbers from documentation.
+    ("Ask Kevin Brown today", ["Kevin", "Brown"]), ("When John F. Kennedy spoke", ["John", "Kennedy"]), ("Mr İnönü wrote", ["İnönü"]),
+    ("Mr 田中 wrote", ["田中"]), ("call +33 1 42 68 53 00 now", ["42 68 53 00"]), ("call 415 555 2671 now", ["415 555 2671"]),
+    ("from 2001:db8::8a2e:370:7334 today", ["2001:db8::8a2e:370:7334"]), ("pay to DE89 3704 0044 0532 0130 00 now", ["3704 0044 0532 0130 00"]),
+])
+def test_private_data_is_found(text, private):
+    new, kinds = surrogates.replace_entities(text, surrogates.Surrogates(b"key"))
+    assert kinds and not any(entity in new for entity in private)
+    assert (new.split()[0], new.split()[-1], len(new.split())) == (text.split()[0], text.split()[-1], len(text.split()))
+
+
 def test_surrogates_are_distinct():
     made = surrogates.Surrogates(b"key")
     three = ["".join(d) for d in itertools.product("0123456789", repeat=3)]

@@ -23,9 +23,21 @@ from webdigest.llm.texts import quoted, text_udf, with_text_results, without
 # First names by script and gender; a surrogate comes from the same list.
 FIRST_NAMES = (
     ("Alice", "Anna", "Barbara", "Caroline", "Charlotte", "Elizabeth", "Emily", "Julia", "Katharina", "Laura", "Lucia",
-     "Margaret", "Maria", "Patricia", "Rebecca", "Sarah", "Sophie", "Susan", "Ursula", "Victoria"),
+     "Margaret", "Maria", "Patricia", "Rebecca", "Sarah", "Sophie", "Susan", "Ursula", "Victoria",
+     "Amanda", "Amy", "Andrea", "Angela", "Ashley", "Betty", "Brenda", "Carmen", "Carol", "Carolyn", "Catherine", "Christine",
+     "Claire", "Claudia", "Cynthia", "Deborah", "Debra", "Diana", "Donna", "Dorothy", "Elena", "Emma", "Eva", "Fatima",
+     "Hannah", "Heather", "Helen", "Ingrid", "Isabel", "Jacqueline", "Janet", "Jennifer", "Jessica", "Joyce", "Judith", "Julie",
+     "Karen", "Katherine", "Kathleen", "Kelly", "Kimberly", "Linda", "Lisa", "Marie", "Martha", "Martina", "Mary", "Melissa",
+     "Michelle", "Monika", "Nancy", "Nicole", "Olivia", "Pamela", "Petra", "Rachel", "Sabine", "Samantha", "Sandra", "Sharon",
+     "Shirley", "Sofia", "Stephanie", "Teresa", "Yvonne"),
     ("Alexander", "Andreas", "Carlos", "Charles", "David", "Edward", "François", "George", "James", "John", "Jürgen",
-     "Klaus", "Michael", "Miguel", "Paul", "Peter", "Richard", "Robert", "Thomas", "William"),
+     "Klaus", "Michael", "Miguel", "Paul", "Peter", "Richard", "Robert", "Thomas", "William",
+     "Aaron", "Adam", "Ahmed", "Albert", "Andrew", "Anthony", "Antonio", "Arthur", "Benjamin", "Brandon", "Brian", "Christian",
+     "Christopher", "Daniel", "Dennis", "Donald", "Douglas", "Eric", "Fernando", "Francisco", "Frank", "Gary", "Gerald", "Gregory",
+     "Hans", "Harold", "Henry", "Jacob", "Jason", "Javier", "Jean", "Jeffrey", "Jeremy", "Jerry", "Jonathan", "José", "Joseph",
+     "Joshua", "Juan", "Justin", "Keith", "Kenneth", "Kevin", "Larry", "Louis", "Luis", "Manuel", "Mark", "Martin", "Matthew",
+     "Mohammed", "Nathan", "Nicholas", "Oliver", "Patrick", "Philip", "Pierre", "Ralph", "Raymond", "Roger", "Ronald", "Ryan",
+     "Samuel", "Scott", "Sebastian", "Stefan", "Stephen", "Steven", "Timothy", "Tyler", "Walter", "Wolfgang", "Zachary"),
     ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
     ("Александр", "Андрей", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"),
 )
@@ -34,7 +46,8 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame",
 # Characters of one alphabet stand for each other.
 ALPHABETS = (
     "0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àáâãäåæèéêëìíîïòóôõöøùúûüýÿ", "çñß", "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщъь",
-    "αεηιουω", "βγδζθκλμνξπρσςτφχψ",
+    "αεηιουω", "βγδζθκλμνξπρσςτφχψ", "ąćęłńśźżčďěňřšťůžğşșțăőű", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "אבגדהוזחטיכלמנסעפצקרשת",
+    "".join(map(chr, range(0x4E00, 0x9FA6))), "".join(map(chr, range(0xAC00, 0xD7A4))),
 )
 HEX = "0123456789abcdef"
 
@@ -43,7 +56,7 @@ _HEX_PLACE = {c: (HEX, i) for i, c in enumerate(HEX)}
 
 _WORD_NAME = r"[^\W\d_][\w'’-]+"
 _FIRST = "|".join(sorted((n for names in FIRST_NAMES for n in names), key=len, reverse=True))
-_NAME = re.compile(rf"(?<!\w)(?:(?P<title>{'|'.join(TITLES)})\.? )?(?P<first>{_FIRST})? ?(?P<last>{_WORD_NAME})")
+_NAME = re.compile(rf"(?<!\w)(?:(?P<title>{'|'.join(TITLES)})\.? )?(?:(?P<first>{_FIRST})(?!\w))? ?(?:[^\W\d_]\. ?)*(?P<last>{_WORD_NAME})")
 _FIRST_SET, _TITLE_SET = set(_FIRST.split("|")), {t + dot for t in TITLES for dot in ("", ".")}
 _DIGITS = re.compile(r"\d")
 
@@ -86,7 +99,7 @@ class Surrogates:
 
     def characters(self, kind: str, text: str, places: dict = _PLACE) -> str:
         """``text`` with each known character replaced by one of its alphabet; case stays where it was."""
-        known = [(i, *places[c]) for i, c in enumerate(text.lower()) if c in places] if len(text.lower()) == len(text) else []
+        known = [(i, *places[c]) for i, c in enumerate(map(str.lower, text)) if c in places]
         new = self.permuted(kind, [at for _, _, at in known], [len(alphabet) for _, alphabet, _ in known])
         out = list(text)
         for (i, alphabet, _), at in zip(known, new):
@@ -103,6 +116,15 @@ class Surrogates:
     def address(self, text: str) -> str:
         return ".".join(map(str, self.permuted("address", list(map(int, text.split("."))), [256] * 4)))
 
+    def long_address(self, text: str) -> str:
+        return self.characters("long address", text, _HEX_PLACE)
+
+    def account(self, text: str) -> str:
+        """The country stays, and the check digits are right."""
+        new = self.characters("account", text[4:])
+        number = "".join(str(int(c, 36)) for c in f"{new}{text[:2]}00" if c != " ")
+        return f"{text[:2]}{98 - int(number) % 97:02}{new}"
+
     def phone(self, text: str) -> str:
         """The country code stays; coreferent spellings of a number keep the same digits."""
         code = re.match(r"\+\d{1,3}(?=\D)", text)
@@ -145,10 +167,19 @@ KINDS: dict[str, tuple[re.Pattern, str, Callable]] = {
     "address": (
         re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"), ".", Surrogates.address
     ),
+    "long_address": (
+        re.compile(
+            r"(?i)(?<![\w:])(?=[a-f:]*\d)(?:(?:[\da-f]{1,4}:){7}[\da-f]{1,4}|(?:[\da-f]{1,4}:){1,6}(?::[\da-f]{1,4}){1,6}"
+            r"|(?:[\da-f]{1,4}:){1,7}:|::[\da-f]{1,4}(?::[\da-f]{1,4}){0,6})(?![\w:])"
+        ), ":", Surrogates.long_address,
+    ),
+    "account": (
+        re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?=(?:[A-Z ]*\d){8})(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)", re.ASCII), "", Surrogates.account
+    ),
     "phone": (
         re.compile(
-            r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
-            r"|(?<![\w+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)"
+            r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+            r"|(?<![\w+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
         ), "", Surrogates.phone,
     ),
     "social": (re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"), "-", lambda s, text: s.characters("social", text)),
@@ -170,7 +201,7 @@ def entities(text: str) -> Iterator[tuple[int, int, str]]:
     if not (_FIRST_SET.isdisjoint(words) and _TITLE_SET.isdisjoint(words)):
         last_names = set()
         for m in _NAME.finditer(text):
-            if (m["title"] or m["first"]) and m["last"][0].isupper() and m["last"] not in _FIRST_SET and m["last"] not in TITLES:
+            if (m["title"] or m["first"]) and not m["last"][0].islower() and m["last"] not in _FIRST_SET and m["last"] not in TITLES:
                 last_names.add(m["last"])
                 if m["first"]:
                     found.append((*m.span("first"), "first"))
@@ -205,8 +236,9 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced, kinds`` (distinct, sorted, comma-joined).
 
-    Finds e-mail addresses, secrets after a name such as token, IP addresses,
-    phone, social security and card numbers, and names of people.  Under one
+    Finds e-mail addresses, secrets after a name such as token, IP addresses of
+    both versions, phone, social security, card and bank account numbers (IBAN),
+    and names of people after a title or a listed first name.  Under one
     ``key`` every table and run gives an entity the same surrogate.  Null texts
     stay null; texts without entities stay as they are.  Columns of ``docs``
     that have the name of a result give way.
