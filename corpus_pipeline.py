@@ -29,9 +29,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near-duplicates."""
-    kept = near.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return _like(docs, docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keeps the document with the smallest id of each class of near-duplicates.
+
+    Different texts count each, also if they have no id or share one; a document
+    without an id is kept where no other of its class has one.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = near.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "class_id")
+    ranked = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    kept = classes.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("class_id").agg(F.min(ranked).alias("first"))
+    return _like(docs, keyed.join(kept.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"]))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -332,6 +332,14 @@ def test_empty_tables(spark, docs, rank_file):
     assert [df.count() for df in results] == [0] * len(results)
 
 
+def test_one_of_each_keeps_texts_without_an_id_of_their_own(spark):
+    import corpus_pipeline
+
+    rows = [(None, "no id here"), (None, "nor is one here"), (1, "first text"), (1, "second text"), (2, "first text"), (None, "first text"), (3, "third"), (3, "third")]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("first text", 1), ("no id here", None), ("nor is one here", None), ("second text", 1), ("third", 3)]
+
+
 def test_stages_keep_the_columns(spark, docs):
     import corpus_pipeline
 
