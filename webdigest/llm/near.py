@@ -1,8 +1,8 @@
-"""Near-duplicate documents: a MinHash LSH forest finds candidates, and their word shingles are then compared exactly.
+"""Near-duplicate documents: MinHash banding finds candidates, and their word shingles are then compared exactly.
 
-Each document has a signature for each tree of the forest.  Documents meet in a
-tree where their signatures start alike; how much of the prefix must agree is
-shortened until pairs at the threshold meet somewhere with the target recall.
+Each document has several signatures, and documents meet where one of these is
+the same.  Signatures are as long as they can be for pairs at the threshold to
+meet somewhere with the target recall.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, length: int, prefix: int, trees: int) -> DataFrame:
-    """``doc_id, content, prefixes``: a hash of the words, and one of each tree's signature prefix (none without words)."""
+    """``doc_id, content, prefixes``: a hash of the words, and one of each signature (none without words)."""
     factors = mix(np.arange(1, trees * prefix + 1, dtype=U) * U(_STEP)) | U(1)
 
     def run(texts: pa.Array):
