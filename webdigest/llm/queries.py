@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webdigest.llm import encoding, language, licenses, mixing, near, nearest, quality, scoring, substrings, surrogates
+from webdigest.llm import (
+    encoding,
+    interactions,
+    language,
+    licenses,
+    mixing,
+    near,
+    nearest,
+    negatives,
+    quality,
+    scoring,
+    substrings,
+    surrogates,
+    wordbpe,
+)
 from webdigest.sources.tables import read_table
 
 # Surrogates stay the same from run to run under this key. Whoever knows it can undo them, so set your own.
@@ -80,3 +94,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the 50-byte passages of earlier ones, as counts and a digest of what is kept."""
     kept = substrings.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, for each source."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return interactions.audit_filters(docs, read_table(spark, tables_dir, "labels"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector's label is moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def word_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of each document's BPE encoding with word ends."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return wordbpe.word_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("text")
