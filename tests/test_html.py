@@ -1,9 +1,12 @@
 """Block text and links of HTML, with the tree builder's rules."""
 
+import random
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from webdigest.functions.html import parse_blocks, parse_links
+from webdigest.functions.html import measure_blocks, parse_blocks, parse_links
 from webdigest.operators.pages import block_stats, html_to_text
 
 GOLDEN = [
@@ -67,3 +70,22 @@ def test_page_table_totals(spark):
     assert (stats.b, stats.c) == (2608, 1673132)
     text = html_to_text(pages).agg(F.sum(F.length("text")).alias("c")).first()
     assert text.c == 1673132
+
+
+def test_measures_equal_the_built_text():
+    rng = random.Random(2)
+    parts = ["<p>", "</p>", "<h1>", "</h1>", "<b>", "</b>", "</i>", " ", "\n", "x", " y\u3000", "&nbsp;", "<br>", "<pre>", "<script>s</script>"]
+    for _ in range(500):
+        html = "".join(rng.choices(parts, k=rng.randint(0, 25)))
+        blocks = [b.strip() for b in parse_blocks(html)]
+        assert measure_blocks(html) == (len(blocks), blocks.count(""), len("".join(b + "\n" for b in blocks))), html
+
+
+def test_odd_pages_take_linear_time():
+    """Made-up pages that close what isn't open, nest without end, or repeat far more text than they hold."""
+    start = time.process_time()
+    stray = "<b>" * 100_000 + "</i>" * 100_000
+    assert parse_blocks(stray) == [] and parse_links(stray + "<a href=x>") == ["x"]
+    assert parse_blocks("<p>" + "<b>x" * 100_000, nested=False) == ["x" * 100_000]
+    assert measure_blocks("<p>some text" * 100_000) == (100_000, 0, 9 * 100_000 * 100_001 // 2 + 100_000)
+    assert time.process_time() - start < 20

@@ -22,7 +22,9 @@ so that Catalyst never duplicates a call into an inferred filter.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -52,6 +54,7 @@ class _PageParser(HTMLParser):
         self.want_blocks = want_blocks
         self.want_links = want_links
         self.stack: list[tuple[str, int]] = []  # (tag, block index or -1)
+        self.open_tags: Counter[str] = Counter()  # tells stray end tags without a look at the stack
         self.hidden = 0
         self.preserve = 0
         self.pending: list[str] = []
@@ -61,7 +64,7 @@ class _PageParser(HTMLParser):
         self.ends: list[int | None] = []
         # flat mode: one list of pieces per block
         self.flat: list[list[str]] = []
-        self.open_blocks = 0
+        self.open_blocks: list[int] = []
         self.links: list[str] = []
 
     def parse_marked_section(self, i, report=1):
@@ -80,17 +83,14 @@ class _PageParser(HTMLParser):
             return
         text = "".join(self.pending)
         self.pending = []
-        if self.hidden or not self.want_blocks or self.open_blocks == 0:
+        if self.hidden or not self.want_blocks or not self.open_blocks:
             return
         if not self.preserve and all(ch in ASCII_SPACES for ch in text):
             text = "\n" if "\n" in text else " "
         if self.nested:
             self.pieces.append(text)
         else:
-            for tag, block in reversed(self.stack):
-                if block >= 0:
-                    self.flat[block].append(text)
-                    break
+            self.flat[self.open_blocks[-1]].append(text)
 
     # -- structure ----------------------------------------------------------
     def _open(self, tag, attrs):
@@ -110,8 +110,9 @@ class _PageParser(HTMLParser):
             self.starts.append(len(self.pieces))
             self.ends.append(None)
             self.flat.append([])
-            self.open_blocks += 1
+            self.open_blocks.append(block)
         self.stack.append((tag, block))
+        self.open_tags[tag] += 1
         if tag in HIDDEN_TEXT_TAGS:
             self.hidden += 1
         if tag in PRESERVE_WS_TAGS:
@@ -119,16 +120,14 @@ class _PageParser(HTMLParser):
         return True
 
     def _pop_to(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                break
-        else:
-            return
-        while len(self.stack) > i:
+        # Each element is opened and closed once, so a page takes time in proportion to its tags.
+        name = None
+        while self.open_tags[tag] and name != tag:
             name, block = self.stack.pop()
+            self.open_tags[name] -= 1
             if block >= 0:
                 self.ends[block] = len(self.pieces)
-                self.open_blocks -= 1
+                self.open_blocks.pop()
             if name in HIDDEN_TEXT_TAGS:
                 self.hidden -= 1
             if name in PRESERVE_WS_TAGS:
@@ -171,6 +170,28 @@ class _PageParser(HTMLParser):
             return ["".join(self.pieces[s:e]) for s, e in zip(self.starts, self.ends)]
         return ["".join(parts) for parts in self.flat]
 
+    def stripped_lengths(self) -> list[int]:
+        """Lengths of the stripped nested blocks, without building their text.
+
+        Nested blocks repeat text, so a page of unclosed blocks has far more
+        block text than it has characters; a block's length is the difference
+        of two running sums, less the white space at its ends.
+        """
+        sums = [0, *accumulate(map(len, self.pieces))]
+        ink = [bool(text.strip()) for text in self.pieces]
+        # The first piece with ink from each position on, and the last one before it.
+        following = [len(ink)] * (len(ink) + 1)
+        for i in range(len(ink) - 1, -1, -1):
+            following[i] = i if ink[i] else following[i + 1]
+        before = [-1, *accumulate((i if has else -1 for i, has in enumerate(ink)), max)]
+        lead = [len(text) - len(text.lstrip()) for text in self.pieces]
+        trail = [len(text) - len(text.rstrip()) for text in self.pieces]
+        lengths = []
+        for start, end in zip(self.starts, self.ends):
+            first, last = following[start], before[end]
+            lengths.append(sums[last + 1] - sums[first] - lead[first] - trail[last] if first < end else 0)
+        return lengths
+
 
 def parse_blocks(html: str | None, nested: bool = True, block_tags=DEFAULT_BLOCK_TAGS) -> list[str] | None:
     """Raw (unstripped) texts of the blocks of one document, in start-tag order."""
@@ -182,6 +203,15 @@ def parse_blocks(html: str | None, nested: bool = True, block_tags=DEFAULT_BLOCK
     return parser.blocks()
 
 
+def measure_blocks(html: str) -> tuple[int, int, int]:
+    """Number of blocks, of blocks empty after stripping, and length of the joined text with a newline after each."""
+    parser = _PageParser()
+    parser.feed(html)
+    parser.finish()
+    lengths = parser.stripped_lengths()
+    return len(lengths), lengths.count(0), sum(lengths) + len(lengths)
+
+
 def parse_links(html: str | None) -> list[str] | None:
     """``href`` values of ``<a>`` start tags in document order, entity-decoded."""
     if html is None:
@@ -211,6 +241,19 @@ def text_blocks(html: Column, nested: bool = True, block_tags=DEFAULT_BLOCK_TAGS
     return _BLOCK_UDFS[key](html)
 
 
+@F.pandas_udf(T.StructType().add("n_blocks", T.IntegerType()).add("n_empty", T.IntegerType()).add("text_chars", T.LongType()))
+def _measures(html: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([measure_blocks(h) for h in html], columns=["n_blocks", "n_empty", "text_chars"])
+
+
+_measures_udf = _measures.asNondeterministic()
+
+
+def block_measures(html: Column) -> Column:
+    """``struct<n_blocks, n_empty, text_chars>`` of the nested blocks of an HTML column without nulls."""
+    return _measures_udf(html)
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _links(html: pd.Series) -> pd.Series:
     return html.map(parse_links, na_action="ignore")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webdigest.functions.hashing import content_hash, content_key
-from webdigest.functions.html import DEFAULT_BLOCK_TAGS, text_blocks
+from webdigest.functions.html import DEFAULT_BLOCK_TAGS, block_measures, text_blocks
 from webdigest.functions.text import strip_ws
 from webdigest.session import spread
 
@@ -115,19 +115,13 @@ def html_to_text(pages: DataFrame, nested: bool = True, block_tags=DEFAULT_BLOCK
     return page_blocks(pages, nested, block_tags).select("page_id", join_blocks(F.col("blocks")).alias("text"))
 
 
-def block_stats(pages: DataFrame, block_tags=DEFAULT_BLOCK_TAGS) -> DataFrame:
-    """``page_id, n_blocks, n_empty, text_chars`` of the nested block list of each page."""
-    stripped = page_blocks(pages, True, block_tags).select(
-        "page_id", F.transform("blocks", lambda b: strip_ws(b)).alias("s")
-    )
-    return stripped.select(
-        "page_id",
-        F.size("s").alias("n_blocks"),
-        F.size(F.filter("s", lambda b: b == "")).alias("n_empty"),
-        (F.aggregate("s", F.lit(0).cast("long"), lambda acc, b: acc + F.char_length(b)) + F.size("s"))
-        .cast("long")
-        .alias("text_chars"),
-    )
+def block_stats(pages: DataFrame) -> DataFrame:
+    """``page_id, n_blocks, n_empty, text_chars`` of the nested block list of each page.
+
+    The blocks' text, which nesting repeats, is measured but never built.
+    """
+    measured = parse_input(pages, "page_id", "body").select("page_id", block_measures(F.col("body")).alias("m"))
+    return measured.select("page_id", "m.n_blocks", "m.n_empty", "m.text_chars")
 
 
 def article_bodies(pages: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFrame:
