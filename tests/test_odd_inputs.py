@@ -13,7 +13,7 @@ from webdigest.functions.jsonvalues import decode_counters, parse_response
 from webdigest.operators.fetch import decoded
 from webdigest.operators.ingest import read_news_table, run_ingest
 from webdigest.operators.models import record_answers
-from webdigest.operators.objects import materialize, require_written, write_objects
+from webdigest.operators.objects import materialize, require_done, write_objects
 from webdigest.plans import crawl
 
 from testkit import data_dir
@@ -59,7 +59,7 @@ def test_failed_and_truncated_writes(spark, tmp_path):
     statuses = materialize(write_objects(objects, str(tmp_path)), str(tmp_path / "status"))
     assert (tmp_path / "a.html").read_text() == "whole"
     with pytest.raises(RuntimeError, match="1 objects were not written.*b/c.html"):
-        require_written(statuses)
+        require_done(statuses)
 
 
 def test_a_second_crawl_starts_anew(spark, tmp_path):

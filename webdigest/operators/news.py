@@ -111,19 +111,18 @@ def dedup_news(news: DataFrame) -> DataFrame:
     return groups.select("id", "content_hash", "n_copies").unionByName(alone)
 
 
-def next_ids(records: DataFrame, news: DataFrame, key: str = "content_hash") -> DataFrame:
-    """Give each record an id above every id already in ``news``.
+def next_ids(records: DataFrame, news: DataFrame | int, key: str = "content_hash") -> DataFrame:
+    """Give each record an id above every id already in ``news`` (the table, or its highest id).
 
-    Ids are the table's maximum (one scalar, answered from Parquet footers
-    where possible) plus a global rank of ``key`` (one row per key), so they
-    are unique and never collide with stored rows.
+    Ids are that maximum plus a global rank of ``key`` (one row per key), so
+    they are unique and never collide with stored rows.
     """
-    top = news.agg(F.max("id")).first()[0] or 0
+    top = news if isinstance(news, int) else news.agg(F.max("id")).first()[0] or 0
     ranked = global_rank(records, [F.col(key)], "_seq")
     return ranked.withColumn("id", (F.lit(top) + F.col("_seq")).cast("long")).drop("_seq")
 
 
-def stamp_news(records: DataFrame, news: DataFrame, run_time) -> DataFrame:
+def stamp_news(records: DataFrame, news: DataFrame | int, run_time) -> DataFrame:
     """``content_hash, id, collected_at`` for new records: a fresh id and the load time."""
     ids = next_ids(records.select("content_hash").distinct(), news)
     return ids.select("content_hash", "id", ntz_literal(run_time).alias("collected_at"))

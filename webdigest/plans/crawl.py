@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from webdigest.operators import crawl as C
 from webdigest.operators.fetch import UrllibFetcher
 from webdigest.operators.links import crawl_link_graph
-from webdigest.operators.objects import materialize, require_written, write_objects
+from webdigest.operators.objects import materialize, require_done, write_objects
 from webdigest.operators.pages import article_bodies, distinct_bodies
 from webdigest.session import scratch_dir
 from webdigest.sources.fs import exists
@@ -69,7 +69,7 @@ def crawl_and_land(
 
 def _land(articles: DataFrame, inbox_root: str) -> DataFrame:
     objects = materialize(articles, f"{inbox_root}/_objects")
-    require_written(materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status"))
+    require_done(materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status"))
     return objects.select("path", "size_bytes", "n_urls", "first_url")
 
 

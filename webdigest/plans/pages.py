@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdigest.operators import pages as P
-from webdigest.operators.objects import materialize, require_written, write_objects
+from webdigest.operators.objects import materialize, require_done, write_objects
 from webdigest.session import scratch_dir
 from webdigest.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def land_pages(spark: SparkSession, tables_dir: str, inbox_root: str | None = No
     inbox_root = inbox_root or scratch_dir(spark, "inbox")
     rows = P.article_bodies(_pages(spark, tables_dir)).select("url", "body")
     objects = materialize(P.distinct_bodies(rows, "n_pages", F.count(F.lit(1))), f"{inbox_root}/_objects")
-    require_written(materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status"))
+    require_done(materialize(write_objects(objects, inbox_root), f"{inbox_root}/_write_status"))
     return objects.select("path", "size_bytes", "n_pages")
 
 

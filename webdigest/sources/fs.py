@@ -1,7 +1,7 @@
 """File-system access by URI (local, HDFS, S3) through ``pyarrow.fs``.
 
 Used on executors for object writes and moves, and on the driver only for
-small markers such as ``_SUCCESS``.
+small files such as markers.
 """
 
 from __future__ import annotations
@@ -36,3 +36,35 @@ def exists(uri: str) -> bool:
 
 def parent(path: str) -> str:
     return posixpath.dirname(path)
+
+
+def list_names(folder: str) -> list[str]:
+    """Names of the files in a folder; none if it is missing."""
+    from pyarrow import fs
+
+    filesystem_, path = filesystem(folder)
+    return [f.base_name for f in filesystem_.get_file_info(fs.FileSelector(path, allow_not_found=True))]
+
+
+def read_text(uri: str) -> str | None:
+    """The content of a small file, or None if it is missing."""
+    if not exists(uri):
+        return None
+    filesystem_, path = filesystem(uri)
+    with filesystem_.open_input_stream(path) as source:
+        return source.read().decode("utf-8")
+
+
+def write_text(uri: str, text: str) -> None:
+    """Write a small file in one step: readers see the old content or the new."""
+    filesystem_, path = filesystem(uri)
+    filesystem_.create_dir(parent(path), recursive=True)
+    unfinished = f"{parent(path)}/.{posixpath.basename(path)}.tmp"
+    with filesystem_.open_output_stream(unfinished) as target:
+        target.write(text.encode("utf-8"))
+    filesystem_.move(unfinished, path)
+
+
+def delete_file(uri: str) -> None:
+    filesystem_, path = filesystem(uri)
+    filesystem_.delete_file(path)
