@@ -190,3 +190,90 @@ def test_live_crawl_matches_snapshot_crawl(spark, tmp_path):
     got = {(r.request_id, r.url): (r.hop, r.fetched) for r in live.collect()}
     snapshot = {k: v[:2] for k, v in _run(spark, requests, pages, tmp_path / "snap").items()}
     assert got == snapshot
+
+
+def test_many_requests_from_one_url_are_crawled_once(spark, tmp_path):
+    _, pages = _graph(spark)
+    requests = spark.range(10_000).selectExpr("id AS request_id", "'https://h.test/A' AS url", "cast(id % 4 as int) AS max_depth")
+    got = crawl(requests, pages, str(tmp_path / "state"))
+    sizes = {r.max_depth: r.n for r in got.join(requests.drop("url"), "request_id").groupBy("max_depth").agg((F.count("*") / 2500).alias("n")).collect()}
+    assert sizes == {1: 1, 2: 4, 3: 5}
+    # One row for each URL, not one for each URL and request.
+    assert spark.read.parquet(str(tmp_path / "state" / "hop=2")).count() == 3
+
+
+def test_starts_beyond_one_word_of_bits(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    # Made-up ring of 150 pages, each linking to the next two.
+    body = lambda i: "".join(f'<a href="/p{(i + k) % 150}">x</a>' for k in (1, 2))
+    pages = spark.createDataFrame(
+        [(i, f"https://g.test/p{i}", t, 200, body(i), None) for i in range(150)],
+        "page_id long, url string, fetched_at timestamp, http_status int, body string, fetch_error string",
+    )
+    requests = spark.createDataFrame([(i, f"https://g.test/p{i}", i % 5) for i in range(150)], "request_id long, url string, max_depth int")
+    assert _run(spark, requests, pages, tmp_path) == brute_force([r.asDict() for r in requests.collect()], [r.asDict() for r in pages.collect()])
+
+
+def flaky(folder, site, failures):
+    """A made-up site in which some pages fail the first times they are asked for; it counts calls in a folder."""
+
+    class Site:
+        def get(self, url, timeout):
+            import os
+            import uuid
+
+            name = url.rsplit("/", 1)[1]
+            calls = os.path.join(folder, name)
+            os.makedirs(calls, exist_ok=True)
+            open(os.path.join(calls, uuid.uuid4().hex), "w").close()
+            if name not in site or len(os.listdir(calls)) <= failures.get(name, 0):
+                raise ConnectionError("no answer")
+            return 200, "text/html", "".join(f'<a href="{u}">x</a>' for u in site[name])
+
+    return Site
+
+
+def _calls(folder):
+    return {p.name: len(list(p.iterdir())) for p in folder.iterdir()}
+
+
+def test_failed_fetches_are_tried_again(spark, tmp_path):
+    from webdigest.operators.crawl import crawl_live
+
+    # B answers at the second call. C fails at hop 2, and answers when D links to it at hop 4.
+    site = {"A": ["B", "C"], "B": ["D"], "C": ["E"], "D": ["C"], "E": []}
+    requests = spark.createDataFrame([(1, "https://h.test/A", 3), (2, "https://h.test/D", 5), (3, "https://h.test/B", 4)], "request_id long, url string, max_depth int")
+    fetcher = flaky(str(tmp_path / "calls"), site, {"B": 1, "C": 2})
+    got = {(r.request_id, r.url[-1]): (r.hop, r.fetched) for r in crawl_live(requests, fetcher, str(tmp_path / "state"), 0.001).collect()}
+    assert got == {
+        (1, "A"): (1, True), (1, "B"): (2, True), (1, "C"): (2, True), (1, "D"): (3, True), (1, "E"): (3, True),
+        (2, "D"): (1, True), (2, "C"): (2, True), (2, "E"): (3, True),
+        (3, "B"): (1, True), (3, "D"): (2, True), (3, "C"): (3, True), (3, "E"): (4, True),
+    }
+    assert _calls(tmp_path / "calls") == {"A": 1, "B": 2, "C": 3, "D": 1, "E": 1}
+
+
+def test_restart_tries_failures_again(spark, tmp_path):
+    from webdigest.operators.crawl import crawl_live
+
+    requests = spark.createDataFrame([(1, "https://h.test/A", 3)], "request_id long, url string, max_depth int")
+    fetcher = flaky(str(tmp_path / "calls"), {"A": ["B"], "B": ["C"], "C": []}, {"B": 2})
+
+    def run():
+        return {(r.url[-1], r.fetched) for r in crawl_live(requests, fetcher, str(tmp_path / "state"), 0.001).collect()}
+
+    assert run() == {("A", True), ("B", False)}
+    assert run() == {("A", True), ("B", True), ("C", True)}
+    assert _calls(tmp_path / "calls") == {"A": 1, "B": 3, "C": 1}
+
+
+def test_finished_crawl_fetches_only_what_is_missing(spark, tmp_path):
+    from webdigest.operators.crawl import finish_crawls
+
+    requests, pages = _graph(spark)
+    fetcher = flaky(str(tmp_path / "calls"), {"E": ["F", "A"], "F": ["G"]}, {})
+    got = {(r.url[-1], r.hop, r.source) for r in finish_crawls(requests.where("request_id = 7"), pages, fetcher, str(tmp_path / "state"), 0.001).collect()}
+    assert got == {
+        ("A", 1, "saved"), ("B", 2, "saved"), ("C", 2, "saved"), ("E", 2, "live"), ("D", 3, "failed"), ("F", 3, "live"), ("G", 4, "failed"),
+    }
+    assert set(_calls(tmp_path / "calls")) == {"D", "E", "F", "G"}

@@ -127,6 +127,7 @@ def test_newsletter_has_one_prompt_with_all_items(spark):
 
 
 @pytest.mark.parametrize("answer, error", [
+    ("[]", "name none"), ("[987654]", "name none"),
     (None, "OSError: no answer"), ("no JSON", "not an array of ids"),
 ])
 def test_failed_shortlists_are_reported(spark, answer, error):

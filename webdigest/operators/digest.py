@@ -66,8 +66,8 @@ def shortlist_then_write(
     edition writes the newsletter.  Where the budget can't hold the stories
     asked for, a round leaves an edition as it was, and its newsletter is
     written from all that is left.  An edition drops out with an ``error`` if a
-    shortlist call fails or can't be read; no newsletter is written from a part
-    of its shortlists.  Each round's answers are saved, so model calls are not
+    shortlist call fails or can't be read, or if no shortlist names any of its
+    stories; no newsletter is written from a part of its shortlists.  Each round's answers are saved, so model calls are not
     repeated.
     """
     checkpoint_root(editions.sparkSession)
@@ -94,7 +94,9 @@ def shortlist_then_write(
         survivors = to_cut.join(picks, ["edition_id", "id"], "left_semi").join(errors, "edition_id", "left_anti").checkpoint()
         stuck = survivors.groupBy("edition_id", "size").agg(F.sum("chars").alias("left")).where("left >= size")
         full = full.union(stuck.select("edition_id")).checkpoint()
-        failed = failed.union(errors).checkpoint()
+        lost = over.join(survivors, "edition_id", "left_anti").join(errors, "edition_id", "left_anti")
+        lost = lost.select("edition_id", F.lit("the model's shortlists name none of the edition's stories").alias("error"))
+        failed = failed.union(errors).union(lost).checkpoint()
         settled = current.join(over, "edition_id", "left_anti")
         current = settled.unionByName(survivors.drop("size")).join(failed, "edition_id", "left_anti").checkpoint()
 

@@ -7,7 +7,7 @@ bytes or text, and raises on a transport failure.  Rows are hash-partitioned by
 one host's URLs one after another with a pause between requests, so a site is
 never hit by two tasks at once; different hosts run in parallel.  A host with
 a large share of the URLs stays in one task on purpose: politeness caps its
-rate whatever the cluster size.
+rate whatever the cluster size.  Each failure in a row doubles the host's pause.
 
 The output has the fetch log's shape (``url, host, fetched_at, http_status,
 content_type, body, fetch_error``), so it can be appended to the log and
@@ -32,6 +32,9 @@ FETCH_SCHEMA = (
 )
 
 
+# A host's pause doubles this many times at most.
+MOST_DOUBLINGS = 4
+
 _CHARSET = re.compile(r"charset\s*=[\s\"']*([^\s\"';,]+)", re.IGNORECASE)
 
 
@@ -67,22 +70,41 @@ class UrllibFetcher:
             return err.code, err.headers.get("Content-Type"), err.read()
 
 
+def failing_hosts(log: DataFrame) -> DataFrame:
+    """``host, failures, last_at``: failures in a row since the last answer, for hosts whose latest fetch failed."""
+    answered = log.where(F.col("http_status").isNotNull()).groupBy("host").agg(F.max("fetched_at").alias("answered_at"))
+    since = log.join(answered, "host", "left").where("answered_at IS NULL OR fetched_at > answered_at")
+    return since.groupBy("host").agg(F.count("*").alias("failures"), F.max("fetched_at").alias("last_at"))
+
+
 def fetch_urls(
     urls: DataFrame,
     fetcher_factory: Callable[[], object] = UrllibFetcher,
     num_tasks: int | None = None,
     pause_seconds: float = 1.0,
     timeout_seconds: float = 30.0,
+    log: DataFrame | None = None,
 ) -> DataFrame:
-    """Fetch each distinct ``url``: one fetch-log row per URL, errors recorded, never raised."""
+    """Fetch each distinct ``url``: one fetch-log row per URL, errors recorded, never raised.
+
+    By the ``log`` of earlier fetches, hosts that failed of late are left alone for longer.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = fetcher_factory()
-        last_hit: dict[str, float] = {}
+        next_at: dict[str, float] = {}
+        failures: dict[str, int] = {}
+
+        def pause(host: str) -> float:
+            return pause_seconds * 2 ** min(failures[host], MOST_DOUBLINGS)
+
         for pdf in batches:
             rows = []
-            for url, host in zip(pdf["url"], pdf["host"]):
-                wait = last_hit.get(host, 0.0) + pause_seconds - time.monotonic()
+            for url, host, failed, idle in zip(pdf["url"], pdf["host"], pdf["failures"], pdf["idle"]):
+                if host not in failures:
+                    failures[host] = int(failed)
+                    next_at[host] = time.monotonic() + (pause(host) - idle if failed else 0)
+                wait = next_at[host] - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
                 fetched_at = dt.datetime.now(dt.timezone.utc)
@@ -92,7 +114,8 @@ def fetch_urls(
                     error = None
                 except Exception as exc:  # a transport failure is the row's result
                     status, content_type, body, error = None, None, None, f"{type(exc).__name__}: {exc}"
-                last_hit[host] = time.monotonic()
+                failures[host] = failures[host] + 1 if error else 0
+                next_at[host] = time.monotonic() + pause(host)
                 rows.append((url, host, fetched_at, status, content_type, body, error))
             out = pd.DataFrame(
                 rows, columns=["url", "host", "fetched_at", "http_status", "content_type", "body", "fetch_error"]
@@ -102,6 +125,13 @@ def fetch_urls(
 
     n = num_tasks or default_parallelism(urls.sparkSession)
     targets = urls.select("url").distinct().withColumn("host", F.try_parse_url(F.col("url"), F.lit("HOST")))
+    if log is None:
+        targets = targets.withColumn("failures", F.lit(0)).withColumn("idle", F.lit(0.0))
+    else:
+        idle = F.unix_micros(F.current_timestamp()) - F.unix_micros("last_at")
+        targets = targets.join(failing_hosts(log), "host", "left").select(
+            "url", "host", F.coalesce("failures", F.lit(0)).alias("failures"), F.coalesce(idle / 1e6, F.lit(0.0)).alias("idle")
+        )
     # Within a task, one host's URLs come together so its pauses are not spread thin.
     ordered = targets.repartition(n, "host").sortWithinPartitions("host", "url")
     return ordered.mapInPandas(run, FETCH_SCHEMA)

@@ -9,7 +9,7 @@ from webdigest.operators import crawl as C
 from webdigest.operators.fetch import UrllibFetcher
 from webdigest.operators.links import crawl_link_graph
 from webdigest.operators.objects import materialize, require_done, write_objects
-from webdigest.operators.pages import article_bodies, distinct_bodies
+from webdigest.operators.pages import article_bodies, current_fetches, distinct_bodies
 from webdigest.session import scratch_dir
 from webdigest.sources.fs import exists
 from webdigest.sources.tables import read_table
@@ -78,12 +78,25 @@ def live_fetch(
 ) -> DataFrame:
     """Crawl every request on the live web and return the log of its fetches, in the layout of ``web_pages``.
 
-    Fetches from one host are ``pause_seconds`` apart, and each URL is fetched
-    once.  To resume a crawl that broke off, name its ``state_dir``.
+    Fetches from one host are ``pause_seconds`` apart.  A URL has one row: its
+    answer, or its last failed attempt.  To resume a crawl that broke off, name
+    its ``state_dir``.
     """
     state_dir = state_dir or scratch_dir(spark, "crawl-live")
     C.crawl_live(read_table(spark, tables_dir, "crawl_requests"), fetcher_factory, state_dir, pause_seconds)
-    return spark.read.parquet(f"{state_dir}/fetch_log")
+    log = spark.read.parquet(f"{state_dir}/fetch_log")
+    return log.join(current_fetches(log).select("page_id"), "page_id", "left_semi")
+
+
+def finish_crawls(
+    spark: SparkSession, tables_dir: str, fetcher_factory=UrllibFetcher, pause_seconds: float = 1.0, state_dir: str | None = None
+) -> DataFrame:
+    """Crawl every request over the saved pages, and fetch live what is missing there or failed.
+
+    To resume a run that broke off, name its ``state_dir``.
+    """
+    requests, pages = read_table(spark, tables_dir, "crawl_requests"), read_table(spark, tables_dir, "web_pages")
+    return C.finish_crawls(requests, pages, fetcher_factory, state_dir, pause_seconds)
 
 
 def crawl_live_and_land(
