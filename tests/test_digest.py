@@ -152,3 +152,19 @@ def test_shortlist_repeats_until_the_edition_fits(spark):
     assert len(got) == 1 and got[0].n_items == 12 and got[0].n_chunks == 4
     assert len(got[0].shortlist) == 2
     assert got[0].markdown.count("---") == 1
+
+
+def test_long_editions_cover_few_spans(spark):
+    from webdigest.operators.editions import day_bounds, edition_news, edition_spans
+
+    schema = "edition_id long, start_date date, end_date date, language string, n_stories int"
+    editions = spark.createDataFrame(
+        [(1, dt.date(1, 1, 1), dt.date(9998, 12, 31), None, None), (2, dt.date(2024, 1, 1), dt.date(2024, 1, 3), None, None),
+         (3, dt.date(2024, 1, 3), dt.date(2024, 1, 3), None, None)],
+        schema,
+    )
+    _, news = _inputs(spark)
+    covered, days = edition_spans(day_bounds(editions, TODAY), news.selectExpr("to_date(collected_at) as day").where("day is not null"))
+    assert covered.count() == 4 + 2 + 1 and days.count() == 3
+    found = {(r.edition_id, r.id) for r in edition_news(editions, news, TODAY).collect()}
+    assert found == {(1, i) for i in (1, 2, 3, 4, 6)} | {(2, i) for i in (1, 2, 3, 6)}

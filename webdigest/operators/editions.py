@@ -2,17 +2,17 @@
 
 An edition asks for the news collected between two dates.  Matching many
 editions against the news table is a range join; it is run as an equi-join on
-the calendar day: each edition expands into the days it spans (a bounded
-number per edition), news rows carry their day, and the exact bounds are
-applied after the join.  Catalyst plans it as a hash or sort-merge join and
-AQE turns it into a broadcast join at run time when the expanded editions are
-small, or splits a day that holds a burst of news.
+spans of the calendar, which is cut only where an edition begins or ends: an
+edition expands into the spans it covers, news rows carry the span of their
+day, and the exact bounds are applied after the join.  Catalyst plans it as a
+hash or sort-merge join and AQE turns it into a broadcast join at run time when
+the expanded editions are small, or splits a span that holds a burst of news.
 """
 
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webdigest.functions.dates import as_date, day_end, day_start, iso_timestamp
@@ -34,11 +34,29 @@ def day_bounds(editions: DataFrame, today) -> DataFrame:
     return editions.select("edition_id", day_start(start).alias("start_ts"), day_end(end).alias("end_ts"))
 
 
-def _edition_days(bounds: DataFrame) -> DataFrame:
-    days = F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))
-    return bounds.where(F.col("start_ts") <= F.col("end_ts")).select(
-        "edition_id", "start_ts", "end_ts", F.explode(days).alias("day")
+def edition_spans(bounds: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(edition_id, start_ts, end_ts, span)`` and ``(day, span)``: the calendar, cut only where editions begin or end.
+
+    An edition has a row for each span it covers, however many days that is;
+    each of ``days`` lies in one span.  Both windows sort calendar days, of
+    which there are fewer than four million.
+    """
+    valid = bounds.where(F.col("start_ts") <= F.col("end_ts")).withColumn("first", F.to_date("start_ts")).withColumn(
+        "after", F.date_add(F.to_date("end_ts"), 1)
+    )
+    cuts = valid.select(F.explode(F.array("first", "after")).alias("day")).distinct()
+    numbered = cuts.withColumn("span", F.row_number().over(Window.orderBy("day")))
+    covered = (
+        valid.join(numbered.select(F.col("day").alias("first"), F.col("span").alias("low")), "first")
+        .join(numbered.select(F.col("day").alias("after"), F.col("span").alias("high")), "after")
+        .select("edition_id", "start_ts", "end_ts", F.explode(F.sequence("low", F.col("high") - 1)).alias("span"))
+    )
+    both = numbered.withColumn("wanted", F.lit(False)).unionByName(
+        days.select("day").distinct().select("day", F.lit(None).cast("int").alias("span"), F.lit(True).alias("wanted"))
     )
+    # A cut comes before the same day.
+    latest = F.last("span", ignorenulls=True).over(Window.orderBy("day", "wanted").rowsBetween(Window.unboundedPreceding, 0))
+    return covered, both.withColumn("span", latest).where("wanted").select("day", "span")
 
 
 def news_in_editions_span(editions: DataFrame, news: DataFrame, today) -> DataFrame:
@@ -69,12 +87,12 @@ def news_in_editions_span(editions: DataFrame, news: DataFrame, today) -> DataFr
 
 def edition_news(editions: DataFrame, news: DataFrame, today) -> DataFrame:
     """Every (edition, news row) pair whose ``collected_at`` lies in the edition's bounds."""
-    days = _edition_days(day_bounds(editions, today))
     news = news_in_editions_span(editions, news, today)
     dated = news.where(F.col("collected_at").isNotNull()).withColumn("day", F.to_date("collected_at"))
-    joined = dated.join(days, "day")
+    covered, days = edition_spans(day_bounds(editions, today), dated)
+    joined = dated.join(days, "day").join(covered, "span")
     return joined.where((F.col("collected_at") >= F.col("start_ts")) & (F.col("collected_at") <= F.col("end_ts"))).drop(
-        "day", "start_ts", "end_ts"
+        "day", "span", "start_ts", "end_ts"
     )
 
 

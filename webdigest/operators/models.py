@@ -11,7 +11,9 @@ being built per row.  Clients implement:
 
 Calls are side effects, so results should be written once and read back, not
 recomputed: callers persist the returned DataFrame before using it twice.
-The number of partitions bounds the number of concurrent calls.
+Each task has several calls in flight, made from threads, so a client must
+allow that.  An answer is saved in a journal as soon as it arrives, and a task
+that runs again takes it from there instead of asking again.
 
 Two offline clients are included for dry runs without a model service: an
 extractor that takes the title from the first line, and a writer that lays
@@ -20,16 +22,20 @@ out the newest stories of a digest prompt as Markdown.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webdigest.functions.jsonvalues import RESPONSE_FIELDS, parse_response
+from webdigest.session import scratch_dir
+from webdigest.sources.fs import read_text, write_text
 
 # The extraction instruction sent before the page text.
 EXTRACT_INSTRUCTION = (
@@ -39,8 +45,8 @@ EXTRACT_INSTRUCTION = (
 )
 
 EXTRACT_SCHEMA = "content_hash string, model string, response_text string, error string"
-# Tasks that call the model at the same time, if the cluster has the cores.
-CONCURRENT_CALLS = 32
+# Tasks that call the model at the same time, if the cluster has the cores, and calls in flight in each.
+CONCURRENT_TASKS, CALLS_PER_TASK = 32, 8
 
 
 def _with_retries(call: Callable[[], str], attempts: int, backoff: float) -> tuple[str | None, str | None]:
@@ -55,35 +61,58 @@ def _with_retries(call: Callable[[], str], attempts: int, backoff: float) -> tup
     return None, last
 
 
+def _answers(
+    ask: Callable[[str], str], asked: Sequence[str], journal: str, subject: str, in_flight: int, attempts: int, backoff: float
+) -> list[tuple[str | None, str | None]]:
+    """``(answer, error)`` for each text, in order; answers in the journal are not asked for again.
+
+    ``subject`` is whatever else decides an answer, such as model and instruction.
+    """
+
+    def one(text: str) -> tuple[str | None, str | None]:
+        name = hashlib.sha256(json.dumps([subject, text]).encode()).hexdigest()
+        entry = f"{journal}/{name[:2]}/{name}"
+        saved = read_text(entry)
+        if saved is not None:
+            return saved, None
+        answer, error = _with_retries(lambda: ask(text), attempts, backoff)
+        if answer is not None:
+            write_text(entry, answer)
+        return answer, error
+
+    with ThreadPoolExecutor(in_flight) as pool:
+        return list(pool.map(one, asked))
+
+
 def llm_extract(
     pages: DataFrame,
     client_factory: Callable[[], object],
     model: str,
     instruction: str = EXTRACT_INSTRUCTION,
-    num_tasks: int = CONCURRENT_CALLS,
+    num_tasks: int = CONCURRENT_TASKS,
     attempts: int = 3,
     backoff: float = 1.0,
+    in_flight: int = CALLS_PER_TASK,
+    journal: str | None = None,
 ) -> DataFrame:
     """Send each ``(content_hash, text)`` row to the model: ``content_hash, model, response_text, error``.
 
-    Empty texts are sent too.  Parse the answers with
+    Empty texts are sent too.  Name a ``journal`` folder to go on where a run
+    broke off; else each job has its own.  Parse the answers with
     :func:`webdigest.operators.responses.apply_recorded_responses` after
     saving them, exactly like recorded attempts.
     """
     fields = list(RESPONSE_FIELDS)
+    journal = journal or scratch_dir(pages.sparkSession, "journal")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for pdf in batches:
-            texts, errors = [], []
-            for text in pdf["text"]:
-                answer, error = _with_retries(
-                    lambda: client.extract(instruction, "" if text is None else text, fields), attempts, backoff
-                )
-                texts.append(answer)
-                errors.append(error)
+            texts = ["" if text is None else text for text in pdf["text"]]
+            ask = lambda text: client.extract(instruction, text, fields)
+            found = _answers(ask, texts, journal, f"{model}\n{instruction}", in_flight, attempts, backoff)
             yield pd.DataFrame(
-                {"content_hash": pdf["content_hash"], "model": model, "response_text": texts, "error": errors}
+                {"content_hash": pdf["content_hash"], "model": model, "response_text": [a for a, _ in found], "error": [e for _, e in found]}
             )
 
     rows = pages.select("content_hash", "text").repartition(num_tasks)
@@ -93,21 +122,23 @@ def llm_extract(
 def llm_generate(
     prompts: DataFrame,
     client_factory: Callable[[], object],
-    num_tasks: int = CONCURRENT_CALLS,
+    num_tasks: int = CONCURRENT_TASKS,
     attempts: int = 3,
     backoff: float = 1.0,
+    in_flight: int = CALLS_PER_TASK,
+    journal: str | None = None,
 ) -> DataFrame:
-    """Complete one ``prompt`` per ``key``: ``key, text, error`` (text null when the call failed)."""
+    """Complete one ``prompt`` per ``key``: ``key, text, error`` (text null when the call failed).
+
+    Name a ``journal`` folder to go on where a run broke off; else each job has its own.
+    """
+    journal = journal or scratch_dir(prompts.sparkSession, "journal")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for pdf in batches:
-            texts, errors = [], []
-            for prompt in pdf["prompt"]:
-                answer, error = _with_retries(lambda: client.generate(prompt), attempts, backoff)
-                texts.append(answer)
-                errors.append(error)
-            yield pd.DataFrame({"key": pdf["key"], "text": texts, "error": errors})
+            found = _answers(client.generate, pdf["prompt"].tolist(), journal, "", in_flight, attempts, backoff)
+            yield pd.DataFrame({"key": pdf["key"], "text": [a for a, _ in found], "error": [e for _, e in found]})
 
     rows = prompts.select("key", "prompt").repartition(num_tasks)
     kind = rows.schema["key"].dataType.simpleString()
@@ -182,7 +213,7 @@ def record_answers(
     model: str,
     requested_at,
     instruction: str = EXTRACT_INSTRUCTION,
-    num_tasks: int = CONCURRENT_CALLS,
+    num_tasks: int = CONCURRENT_TASKS,
 ) -> DataFrame:
     """Ask the model only about pages it has not answered well yet, and append the answers.
 
@@ -196,7 +227,6 @@ def record_answers(
     from webdigest.functions.dates import instant_literal
     from webdigest.operators.objects import materialize
     from webdigest.operators.ranking import global_rank
-    from webdigest.session import scratch_dir
 
     todo = pages.select("content_hash", "text").dropDuplicates(["content_hash"])
     top = 0
