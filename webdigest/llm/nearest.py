@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from webdigest.llm.grouping import map_groups
 
 # Vectors in a tree, vectors or nodes in a node, and queries that visit a tree together.
-TREE, PAGE, BLOCK = 4096, 64, 1024
+TREE, PAGE, BLOCK = 4096, 256, 1024
 
 
 @dataclass
@@ -61,40 +61,62 @@ class MTree:
         children = [self._node(g, self.points[g].mean(0)) for g in groups]
         return Node(centre, radius, np.array([np.sqrt(((c.centre - centre) ** 2).sum()) for c in children]), children=children)
 
-    def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """``(score, id)`` of the ``k`` best but the query's own, ties to smaller ids; nearest nodes first."""
-        target, length = np.append(query, 0.0), float((query**2).sum())
-        slack = 1e-6 * (1 + length**0.5 + self.longest**0.5)
-        best: list[tuple[float, int]] = []
-        reach = np.inf  # the distance of the k-th best
-
-        def away(node: Node) -> float:
-            return float(np.sqrt(((node.centre - target) ** 2).sum()))
-
-        at = away(self.root)
-        queue = [(at - self.root.radius, 0, at, self.root)]
-        pushed = 0
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the ``k`` best rows but its own for each query, ties to smaller ids; nearest nodes first.
+
+        All queries descend together, each only into the nodes that its bounds
+        leave open.  Rows below the score that a query ``needed`` from the start
+        may be missing; places without a row have the score -inf.
+        """
+        both = (queries**2).sum(1) + self.longest
+        slack = 1e-6 * (1 + np.sqrt(both))
+        best, found = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+        needed = needed.copy()
+
+        def reach(at: np.ndarray) -> np.ndarray:
+            """The distance within which a row is of use to these queries."""
+            return np.sqrt(np.maximum(both[at] - 2 * needed[at], 0)) + slack[at]
+
+        def away(at: np.ndarray, centres: np.ndarray) -> np.ndarray:
+            inner = queries[at] @ centres[:, :-1].T
+            return np.sqrt(np.maximum(both[at, None] - self.longest + (centres**2).sum(1) - 2 * inner, 0))
+
+        everyone = np.arange(len(queries))
+        start = away(everyone, self.root.centre[None])[:, 0]
+        queue, pushed = [(0.0, 0, everyone, start, self.root)], 0
         while queue:
-            low, _, at, node = heapq.heappop(queue)
-            if low > reach + slack:
-                break
-            close = np.abs(node.apart - at)
+            _, _, at, distance, node = heapq.heappop(queue)
+            open_ = distance - node.radius <= reach(at)
+            at, distance = at[open_], distance[open_]
+            if not len(at):
+                continue
+            # What the triangle inequality says before any distance is computed.
+            close, limit = np.abs(node.apart - distance[:, None]), reach(at)[:, None]
             if node.rows is None:
-                for i, child in enumerate(node.children):
-                    if close[i] - child.radius <= reach + slack and (d := away(child)) - child.radius <= reach + slack:
+                radii = np.array([child.radius for child in node.children])
+                some = np.flatnonzero((close - radii <= limit).any(0))
+                if not len(some):
+                    continue
+                distances = away(at, np.array([node.children[i].centre for i in some]))
+                inside = (distances - radii[some] <= limit) & (close[:, some] - radii[some] <= limit)
+                for column, i in enumerate(some.tolist()):
+                    if (chosen := inside[:, column]).any():
                         pushed += 1
-                        heapq.heappush(queue, (d - child.radius, pushed, d, child))
+                        nearest = float((distances[chosen, column] - radii[i]).min())
+                        heapq.heappush(queue, (nearest, pushed, at[chosen], distances[chosen, column], node.children[i]))
                 continue
-            rows = node.rows[close <= reach + slack]
-            rows = rows[self.ids[rows] != own]
-            scores = self.vectors[rows] @ query
-            if len(best) == k:
-                rows, scores = rows[scores >= best[-1][0]], scores[scores >= best[-1][0]]
-            if len(rows):
-                best = sorted([*best, *zip(scores.tolist(), self.ids[rows].tolist())], key=lambda x: (-x[0], x[1]))[:k]
-                if len(best) == k:
-                    reach = max(0.0, length + self.longest - 2 * best[-1][0]) ** 0.5
-        return [(int(s), i) for s, i in best]
+            rows = node.rows[(close <= limit).any(0)]
+            scores = queries[at] @ self.vectors[rows].T
+            scores[own[at][:, None] == self.ids[rows]] = -np.inf
+            useful = (scores >= needed[at][:, None]) & (scores > -np.inf)
+            better = np.flatnonzero(useful.any(1))
+            at = at[better]
+            scores = np.hstack([best[at], np.where(useful[better], scores[better], -np.inf)])
+            ids = np.hstack([found[at], np.broadcast_to(self.ids[rows], (len(at), len(rows)))])
+            first = np.lexsort((ids, -scores))[:, :k]
+            best[at], found[at] = np.take_along_axis(scores, first, 1), np.take_along_axis(ids, first, 1)
+            needed[at] = np.maximum(needed[at], best[at, -1])
+        return best, found
 
 
 def _matrix(group: pa.Table) -> np.ndarray:
@@ -147,18 +169,23 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     )
 
     def search(batches):
+        # The k-th best score of each query of a block so far, which later trees must reach.
+        reached: dict[int, np.ndarray] = {}
         for batch in batches:
-            for data, queries in zip(batch.column("data"), batch.column("queries")):
+            for data, block, queries in zip(batch.column("data"), batch.column("block").to_pylist(), batch.column("queries")):
                 tree, (ids, rows) = pickle.loads(data.as_py()), pickle.loads(queries.as_py())
                 width = tree.vectors.shape[1]
                 # Components beyond the shorter of two vectors add nothing.
                 fitted = np.zeros((len(rows), width))
                 fitted[:, : min(width, rows.shape[1])] = rows[:, :width]
-                found = [(q, i, s) for q, row in zip(ids.tolist(), fitted) for s, i in tree.search(row, q, k)]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["query_id", "vec_id", "score"])
-
-    spread = visits.repartition(F.col("part"), F.col("block")).select("data", "queries")
+                needed = reached.setdefault(block, np.full(len(ids), -np.inf))
+                scores, found = tree.search(fitted, ids, k, needed)
+                np.maximum(needed, scores[:, -1], out=needed)
+                q, at = np.nonzero(scores > -np.inf)
+                columns = [ids[q], found[q, at], scores[q, at].astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+
+    spread = visits.repartition(F.col("part"), F.col("block")).select("data", "block", "queries")
     found = spread.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
