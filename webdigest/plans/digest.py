@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from webdigest import config
 from webdigest.operators import editions as E
+from webdigest.operators.importance import top_stories as stories_by_links
 from webdigest.operators.models import MarkdownDigestWriter, llm_generate as call_generate
 from webdigest.session import checkpoint_root
 from webdigest.sources.tables import read_table
@@ -31,6 +32,11 @@ def edition_item_counts(spark: SparkSession, tables_dir: str, today=config.TODAY
     return E.edition_item_counts(*_inputs(spark, tables_dir), today)
 
 
+def top_stories(spark: SparkSession, tables_dir: str, today=config.TODAY) -> DataFrame:
+    """Every edition's stories, those that most pages link to first."""
+    return stories_by_links(*_inputs(spark, tables_dir), read_table(spark, tables_dir, "web_pages"), today)
+
+
 def build_digest_prompt(spark: SparkSession, tables_dir: str, today=config.TODAY) -> DataFrame:
     """One prompt per non-empty edition, holding all its items as JSON."""
     return E.build_digest_prompt(*_inputs(spark, tables_dir), today)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdigest.operators import pages as P
+from webdigest.operators.importance import page_importance as importance
 from webdigest.operators.objects import materialize, require_done, write_objects
+from webdigest.operators.revisions import article_revisions as revisions
 from webdigest.session import scratch_dir
 from webdigest.sources.tables import read_table
 
@@ -50,6 +52,16 @@ def join_text_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.block_stats(_pages(spark, tables_dir))
 
 
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every URL of the link graph with the weight of the pages that link to it, to decide what to fetch first."""
+    return importance(_pages(spark, tables_dir))
+
+
+def article_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text that articles gained and lost from one fetch to the next."""
+    return revisions(_pages(spark, tables_dir))
+
+
 def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: fetch outcomes, distinct URLs and the latest fetch."""
     return P.fetch_health(_pages(spark, tables_dir))
