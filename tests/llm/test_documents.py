@@ -306,6 +306,11 @@ def test_surrogates_keep_format_and_identity(spark):
     # Invented or well-known people, and numbers from documentation.
     ("Ask Kevin Brown today", ["Kevin", "Brown"]), ("When John F. Kennedy spoke", ["John", "Kennedy"]), ("Mr İnönü wrote", ["İnönü"]),
     ("Mr 田中 wrote", ["田中"]), ("call +33 1 42 68 53 00 now", ["42 68 53 00"]), ("call 415 555 2671 now", ["415 555 2671"]),
+    ("Yesterday, Anna Müller came", ["Anna", "Müller"]), ("He left. Kevin Brown stayed", ["Kevin", "Brown"]),
+    ("So (Anna Müller) said", ["Anna", "Müller"]), ('So "Anna Müller" said', ["Anna", "Müller"]), ("So: Anna Müller; then", ["Anna", "Müller"]),
+    ("Ask Kevin James today", ["Kevin", "James"]), ("Ask Mr Scott today", ["Scott"]), ("Mr さくら wrote", ["さくら"]), ("Mr ธนา wrote", ["ธนา"]),
+    ("When Anna Müller came. Later Anna left", ["Anna", "Müller"]), ("Ask Mary Ann Smith today", ["Mary", "Ann ", "Smith"]),
+    ("Dear Priya Patel, thanks", ["Priya", "Patel"]), ("Yesterday, Wei Zhang said so", ["Wei", "Zhang"]), ("My name is Grace Hopper indeed", ["Grace", "Hopper"]),
     ("from 2001:db8::8a2e:370:7334 today", ["2001:db8::8a2e:370:7334"]), ("pay to DE89 3704 0044 0532 0130 00 now", ["3704 0044 0532 0130 00"]),
 ])
 def test_private_data_is_found(text, private):
@@ -314,6 +319,18 @@ def test_private_data_is_found(text, private):
     assert (new.split()[0], new.split()[-1], len(new.split())) == (text.split()[0], text.split()[-1], len(text.split()))
 
 
+def test_a_person_has_one_surrogate_in_a_text():
+    text = "Anna Müller came with Mary Ann Smith. Later Anna left; Ms Müller phoned Smith."  # made up
+    new, _ = surrogates.replace_entities(text, surrogates.Surrogates(b"key"))
+    anna, mueller, _, _, _, _, smith, _, again, _, _, last, _, phoned = new.replace(".", "").replace(";", "").split()
+    assert (anna, mueller, smith) == (again, last, phoned) and len({anna, mueller, smith}) == 3
+
+
+@pytest.mark.parametrize("text", ["The sun said Nothing at all.", "Peter left. Then it rained.", "A New Day was born", "See Berlin and Paris, Texas"])
+def test_other_capitals_stay(text):
+    assert surrogates.replace_entities(text, surrogates.Surrogates(b"key")) == (text, [])
+
+
 def test_surrogates_are_distinct():
     made = surrogates.Surrogates(b"key")
     three = ["".join(d) for d in itertools.product("0123456789", repeat=3)]

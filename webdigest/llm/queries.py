@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from webdigest.llm import (
 )
 from webdigest.sources.tables import read_table
 
-# Surrogates stay the same from run to run under this key. Whoever knows it can undo them, so set your own.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus").encode()
+# Under a key of your own, surrogates stay the same from run to run. Without one, each run has another that nobody knows.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

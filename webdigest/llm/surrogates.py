@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -52,12 +53,37 @@ ALPHABETS = (
 HEX = "0123456789abcdef"
 
 _PLACE = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
+
+@lru_cache(maxsize=None)
+def _place(letter: str) -> tuple[str, int] | None:
+    """A letter's alphabet and place in it; letters of other scripts stand for those near them in Unicode."""
+    if letter in _PLACE or not letter.isalpha():
+        return _PLACE.get(letter)
+    block = ord(letter) // 128 * 128
+    near = "".join(c for c in map(chr, range(block, block + 128)) if c.isalpha() and c == c.lower() and c not in _PLACE)
+    return (near, near.index(letter)) if letter in near else None
+
+
 _HEX_PLACE = {c: (HEX, i) for i, c in enumerate(HEX)}
 
-_WORD_NAME = r"[^\W\d_][\w'’-]+"
+_UPPER = "".join(c for c in map(chr, range(0x590)) if c.isupper())
+_CAPITAL = rf"[{_UPPER}][\w'’-]*\w"
+_MORE = rf"(?: (?:[{_UPPER}]\.|{_CAPITAL}))"
 _FIRST = "|".join(sorted((n for names in FIRST_NAMES for n in names), key=len, reverse=True))
-_NAME = re.compile(rf"(?<!\w)(?:(?P<title>{'|'.join(TITLES)})\.? )?(?:(?P<first>{_FIRST})(?!\w))? ?(?:[^\W\d_]\. ?)*(?P<last>{_WORD_NAME})")
-_FIRST_SET, _TITLE_SET = set(_FIRST.split("|")), {t + dot for t in TITLES for dot in ("", ".")}
+# Words that come just before a full name, and those that come just after one, whatever the name.
+_INTRODUCING = ("name is", "name", "Dear", "Hello", "Hi", "Regards", "regards", "Sincerely", "sincerely", "contact", "Contact", "patient", "customer")
+_TELLING = ("said", "says", "wrote", "writes", "told", "asked", "replied", "lives", "works", "was born")
+# What a text must have for a pattern to match, and the pattern, whose group is the name.
+_NAMES = (
+    (frozenset(TITLES), re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.? ([^\W\d_][\w'’-]*{_MORE}{{0,3}})")),
+    (frozenset(_FIRST.split("|")), re.compile(rf"(?<!\w)((?:{_FIRST}){_MORE}{{1,3}})")),
+    (frozenset(w.split()[0] for w in _INTRODUCING), re.compile(rf"(?<!\w)(?:{'|'.join(_INTRODUCING)})[:,]?\s+({_CAPITAL}{_MORE}{{1,3}})")),
+    (
+        frozenset(w.split()[0] for w in _TELLING),
+        re.compile(rf"(?<!\w)(?!(?:The|An?|New|United) )({_CAPITAL}(?: [{_UPPER}]\.)? {_CAPITAL}) (?:{'|'.join(_TELLING)})(?!\w)"),
+    ),
+)
+_FIRST_SET, _WORD = set(_FIRST.split("|")), re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d")
 
 
@@ -97,9 +123,9 @@ class Surrogates:
                 out.append(digit)
         return out[::-1]
 
-    def characters(self, kind: str, text: str, places: dict = _PLACE) -> str:
+    def characters(self, kind: str, text: str, place: Callable = _place) -> str:
         """``text`` with each known character replaced by one of its alphabet; case stays where it was."""
-        known = [(i, *places[c]) for i, c in enumerate(map(str.lower, text)) if c in places]
+        known = [(i, *at) for i, c in enumerate(text) if (at := place(c.lower()[:1]))]
         new = self.permuted(kind, [at for _, _, at in known], [len(alphabet) for _, alphabet, _ in known])
         out = list(text)
         for (i, alphabet, _), at in zip(known, new):
@@ -117,7 +143,7 @@ class Surrogates:
         return ".".join(map(str, self.permuted("address", list(map(int, text.split("."))), [256] * 4)))
 
     def long_address(self, text: str) -> str:
-        return self.characters("long address", text, _HEX_PLACE)
+        return self.characters("long address", text, _HEX_PLACE.get)
 
     def account(self, text: str) -> str:
         """The country stays, and the check digits are right."""
@@ -141,7 +167,7 @@ class Surrogates:
 
     def secret(self, text: str) -> str:
         is_hex = len(text) >= 16 and all(c in _HEX_PLACE for c in text.lower())
-        return self.characters("secret", text, _HEX_PLACE if is_hex else _PLACE)
+        return self.characters("secret", text, _HEX_PLACE.get if is_hex else _place)
 
     def first_name(self, text: str) -> str:
         names = next(names for names in FIRST_NAMES if text in names)
@@ -190,24 +216,23 @@ KINDS: dict[str, tuple[re.Pattern, str, Callable]] = {
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
     """``start, end, kind`` of the personal data in a text, in order and without overlap.
 
-    A last name counts after a title or a known first name, and wherever else it stands in that text.
+    A name counts after a title, from a listed first name on, or by the words around it; each of its words then counts
+    wherever it stands in that text.
     """
     found: list[tuple[int, int, str]] = []
     has_digit = _DIGITS.search(text)
     for kind, (pattern, needs, _) in KINDS.items():
         if (has_digit or kind in ("email", "secret")) and needs in text:
             found += [(*m.span(m.lastindex or 0), kind) for m in pattern.finditer(text)]
-    words = set(text.split())
-    if not (_FIRST_SET.isdisjoint(words) and _TITLE_SET.isdisjoint(words)):
-        last_names = set()
-        for m in _NAME.finditer(text):
-            if (m["title"] or m["first"]) and not m["last"][0].islower() and m["last"] not in _FIRST_SET and m["last"] not in TITLES:
-                last_names.add(m["last"])
-                if m["first"]:
-                    found.append((*m.span("first"), "first"))
-        if last_names:
-            again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(last_names, key=len, reverse=True)))})(?!\w)")
-            found += [(*m.span(), "last") for m in again.finditer(text)]
+    words = set(_WORD.findall(text))
+    names = set()
+    for needs, pattern in _NAMES:
+        if not needs.isdisjoint(words):
+            for m in pattern.finditer(text):
+                names |= {w for w in m[1].split(" ") if not w.endswith(".") and not w[0].islower() and w not in TITLES}
+    if names:
+        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)")
+        found += [(*m.span(), "first" if m[0] in _FIRST_SET else "last") for m in again.finditer(text)]
     end = 0
     for start, stop, kind in sorted(found, key=lambda x: (x[0], -x[1])):
         if start >= end:
@@ -238,7 +263,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Finds e-mail addresses, secrets after a name such as token, IP addresses of
     both versions, phone, social security, card and bank account numbers (IBAN),
-    and names of people after a title or a listed first name.  Under one
+    and names of people after a title, with a listed first name, or between
+    words such as "Dear" or "said".  All words of a name are replaced throughout
+    its text.  Initials and first names that stand alone stay.  Under one
     ``key`` every table and run gives an entity the same surrogate.  Null texts
     stay null; texts without entities stay as they are.  Columns of ``docs``
     that have the name of a result give way.
