@@ -367,3 +367,15 @@ def test_stages_keep_the_columns(spark, docs):
             assert kept.columns == table.columns and kept.schema == table.schema or name == "source_mix"
             table = kept.cache()
         assert kept.count() > 0
+
+
+def test_stages_leave_other_columns_alone(spark, docs):
+    import corpus_pipeline
+
+    # Columns that have the names of what the operators work with.
+    clashing = ["copy", "size", "target", "taken", "copies", "source_size", "n_replaced", "kinds", "_key", "class_id", "score", "row"]
+    table = docs.select("doc_id", "text", "lang", "source", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in clashing])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, "").cache()
+        rows = table.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in clashing), name

@@ -79,4 +79,4 @@ def mix_sources(
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """Each row as often as its ``copies`` say."""
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy")
+    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("_copy")
