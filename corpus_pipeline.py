@@ -7,7 +7,7 @@ but the last keep the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdigest.llm import encoding, language, mixing, near, surrogates
@@ -17,14 +17,14 @@ from webdigest.session import scratch_dir
 from webdigest.sources.tables import read_table
 
 
-def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    return changed.select(*[quoted(c) for c in docs.columns])
+def _whole(docs: DataFrame) -> Column:
+    """All columns as one, out of the way of an operator's own columns."""
+    return F.struct(*[quoted(c) for c in docs.columns]).alias("row")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without letters and those that are strange to every language that the labels name."""
-    whole = F.struct(*[quoted(c) for c in docs.columns]).alias("row")
-    found = language.identify(docs.select(whole, "text"), language_models(docs))
+    found = language.identify(docs.select(_whole(docs), "text"), language_models(docs))
     return found.where("accepted").select("row.*")
 
 
@@ -34,22 +34,23 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Different texts count each, also if they have no id or share one; a document
     without an id is kept where no other of its class has one.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(_whole(docs), "doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
     classes = near.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "class_id")
     ranked = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
     kept = classes.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("class_id").agg(F.min(ranked).alias("first"))
-    return _like(docs, keyed.join(kept.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"]))
+    return keyed.select("row", "_key").join(kept.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Puts surrogates in place of personal data."""
-    changed = surrogates.replace_personal_data(docs, SURROGATE_KEY)
-    return _like(docs, changed.withColumn("n_chars", F.length("text").cast("long")))
+    changed = surrogates.replace_personal_data(docs.select(_whole(docs), "text"), SURROGATE_KEY)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents so that each source has its part of the mix."""
-    return _like(docs, mixing.repeat_documents(mixing.mix_sources(docs)))
+    return mixing.repeat_documents(mixing.mix_sources(docs.select(_whole(docs), "doc_id", "source", "text"))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
