@@ -226,17 +226,37 @@ def test_repeated_passages(docs, texts):
 
 
 def test_different_surroundings_of_a_frequent_string_are_no_repeats():
-    # One 16-byte string that is the anchor of 400,000 different texts.
+    # One string that is the anchor of 400,000 different texts; the last text is there twice.
     rng = np.random.default_rng(4)
-    strings = rng.integers(97, 123, 16 << 17, dtype=np.uint8)
-    common = int(substrings.Spans(strings).grams(16).argmin())
+    short = 51 - substrings.stretches(50)
+    strings = rng.integers(97, 123, 1 << 21, dtype=np.uint8)
+    common = int(substrings.Spans(strings).grams(short).argmin())
     n = 400_000
     texts = rng.integers(97, 123, (n, 50), dtype=np.uint8)
-    texts[:, 17:33] = strings[common : common + 16]
+    texts[:, 15 : 15 + short] = strings[common : common + short]
+    texts[-1] = texts[-2]
     text, _, names, around = substrings.anchors(texts.ravel(), np.arange(n + 1) * 50, 50)
     order = np.lexsort((text, around, names))
     rows = pa.table({"name": names[order].view(np.int64), "around": around[order].view(np.int64), "doc_id": text[order], "at": text[order]})
-    assert np.unique(names, return_counts=True)[1].max() == n and not any(substrings._sort_out(rows).column("whole").to_pylist())
+    assert np.unique(names, return_counts=True)[1].max() == n
+    found = pa.Table.from_batches(substrings._sort_out(rows.to_batches(max_chunksize=10_000)))
+    assert set(found.filter(found.column("whole")).column("doc_id").to_pylist()) == {n - 1}
+    assert sorted(set(found.column("doc_id").to_pylist())) == list(range(n))
+
+
+def test_parts_of_surroundings_are_repeats(spark):
+    # Hundreds of texts share a middle of 40 to 60 bytes; their ends are random.
+    rng = random.Random(3)
+    middle = "".join(rng.choices("abcdefgh", k=60))
+    texts = []
+    for _ in range(400):
+        a, b = rng.randint(0, 10), rng.randint(50, 60)
+        texts.append("".join(rng.choices("abcdefgh", k=rng.randint(0, 30))) + middle[a:b] + "".join(rng.choices("abcdefgh", k=rng.randint(0, 30))))
+    first = {}
+    found = by_id(substrings.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")))
+    for i, text in enumerate(texts):
+        gone = {j for k in range(len(text) - 49) if first.setdefault(text[k : k + 50], i) < i for j in range(k, k + 50)}
+        assert (bytes(found[i].kept).decode(), found[i].n_removed) == ("".join(c for j, c in enumerate(text) if j not in gone), len(gone))
 
 
 def test_repeats_of_rows_without_an_id(spark):

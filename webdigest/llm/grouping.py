@@ -78,6 +78,21 @@ def _runs(table: pa.Table, keys: Sequence[str]) -> list[tuple[int, int]]:
     return list(zip(starts, [*starts[1:], len(table)]))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, within: Sequence[str], tasks: int = 64) -> DataFrame:
+    """``rows`` that have a group, with its columns; ``groups`` has one row a ``key``, and the group's size as ``n``.
+
+    A group with over a thousandth of all rows, of which there are less than a
+    thousand, is dealt to many tasks by the columns ``within``.  ``rows`` should
+    be a saved table, since they are counted first.
+    """
+    large = F.col("n") > rows.count() / 1000
+    spread = rows.join(F.broadcast(groups.where(large).select(key, F.lit(True).alias("_large"))), key, "left").withColumn(
+        "_part", F.when(F.col("_large"), F.pmod(F.xxhash64(*within), F.lit(tasks))).otherwise(0).cast("int")
+    )
+    parts = F.when(large, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))
+    return spread.join(groups.withColumn("_part", F.explode(parts)).drop("n"), [key, "_part"]).drop("_part", "_large")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, label`` from ``a, b``: for each node that has a link, the smallest node that it is connected with.
 

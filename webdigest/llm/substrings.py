@@ -1,28 +1,30 @@
-"""Removes passages that an earlier document holds, found by anchors that equal passages share.
+"""Removes passages that an earlier document holds, found by ranking strings of growing length.
 
-Of all 16-byte strings in a stretch as long as a repeat, the one with the
-smallest hash is its anchor.  Equal stretches have the same anchor, so no repeat
-is missed.  Spark sorts the anchors; those that one document alone has are
-dropped, and the bytes around the others tell which stretches are repeats.
-
-All different surroundings of one anchor are compared in one task, which needs
-about 2 KB of memory for each.
+Ranks start at anchors: of all short strings in a stretch as long as a repeat,
+the one with the smallest hash.  Equal stretches have the same anchor, so no
+repeat is missed.  Strings that one document alone has are dropped.  In each
+round the others grow by half of what they lack to both sides and are ranked
+again, until they are unique or as long as a repeat.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webdigest.llm.grouping import map_sorted
-from webdigest.llm.hashing import U, Spans, mix, powers
+from webdigest.llm.grouping import join_groups
+from webdigest.llm.hashing import U, Spans, mix
 from webdigest.llm.texts import portions, quoted, raw_texts
 from webdigest.session import scratch_dir
 
-# Bytes of an anchor.
-SHORT = 16
+
+def stretches(length: int) -> int:
+    """How many stretches of ``length`` bytes share an anchor at most: a power of two, so that rounds can halve them."""
+    return 1 << max(2 * length // 3, 1).bit_length() - 1
 
 
 def _sliding(extreme: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -40,16 +42,17 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     ``at`` counts from the text's start.  A name is a hash of the anchor, and
     ``around`` one of all bytes that a stretch with this anchor can hold.
     """
-    width = length - SHORT + 1
+    width = stretches(length)
+    short = length - width + 1
     spans = Spans(data)
-    grams = spans.grams(SHORT)
+    grams = spans.grams(short)
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, U),) * 2
     smallest = np.zeros(len(grams) + width - 1, U)
     smallest[width - 1 : len(grams)] = _sliding(np.minimum, grams, width)
     at = np.flatnonzero(grams == _sliding(np.maximum, smallest, width))
     text = np.searchsorted(offsets, at, "right") - 1
-    inside = (at + SHORT <= offsets[text + 1]) & (offsets[text + 1] - offsets[text] >= length)
+    inside = (at + short <= offsets[text + 1]) & (offsets[text + 1] - offsets[text] >= length)
     at, text = at[inside], text[inside]
     start, end = np.maximum(at - width + 1, offsets[text]), np.minimum(at + length, offsets[text + 1])
     around = mix(spans.of(start, end) + (at - start).astype(U))
@@ -69,49 +72,88 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "name bigint, around bigint, doc_id bigint, at bigint")
 
 
-def _sort_out(rows: pa.Table) -> pa.Table:
-    """Of anchors by name, surroundings and document: those whose surroundings an earlier document holds, and those to look at closer."""
-    name, around, doc = (rows.column(c).to_numpy() for c in ("name", "around", "doc_id"))
-    new_name = np.concatenate([[True], name[1:] != name[:-1]])
-    new_around = new_name | np.concatenate([[True], around[1:] != around[:-1]])
-    first = doc[np.flatnonzero(new_around)][np.cumsum(new_around) - 1]
-    starts = np.flatnonzero(new_name)
-    of = np.cumsum(new_name) - 1
-    several = (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)) & (np.add.reduceat(new_around.astype(int), starts) > 1)
-    whole = doc > first
-    keep = whole | several[of]
-    return rows.select(["name", "doc_id", "at"]).append_column("whole", pa.array(whole)).filter(pa.array(keep))
+def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of anchors sorted by name, surroundings and document: those whose surroundings an earlier document holds, and those to look at closer.
 
-
-def _closer(length: int):
-    """Finds the stretches that an earlier document holds among the bytes around anchors of the same name."""
-    width = length - SHORT + 1
+    An anchor needs no closer look if all that have its name have its surroundings too.  Of the last name, only the rows
+    that may still need one are held.
+    """
+    held, done = None, 0
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        name, around, doc = (rows.column(c).to_numpy() for c in ("name", "around", "doc_id"))
+        if not len(name):
+            continue
+        new_name = np.concatenate([[True], name[1:] != name[:-1]])
+        new_around = new_name | np.concatenate([[True], around[1:] != around[:-1]])
+        starts = np.flatnonzero(new_name)
+        whole = doc > doc[np.flatnonzero(new_around)][np.cumsum(new_around) - 1]
+        several = np.add.reduceat(new_around.astype(int), starts) > 1
+        keep = whole | several[np.cumsum(new_name) - 1]
+        keep[:done] = False
+        yield from rows.select(["doc_id", "at"]).append_column("whole", pa.array(whole)).filter(pa.array(keep)).combine_chunks().to_batches()
+        # Two rows are enough to tell that a name has several surroundings, and what the last ones are.
+        done = 2 if several[-1] else 0
+        last = [starts[-1], np.flatnonzero(new_around)[-1]] if done else starts[-1] + np.flatnonzero(~whole[starts[-1] :])
+        held = rows.take(pa.array(last)).combine_chunks()
+
+
+def _around(length: int):
+    """``doc_id, start, low, high, around``: the bytes of all stretches around each of a text's ``places``.
+
+    The first stretch starts at ``start``; those from ``low`` to ``high`` lie in the text.
+    """
+    width = stretches(length)
     size = width - 1 + length
 
-    def run(rows: pa.Table) -> pa.Table | None:
-        data = np.frombuffer(b"".join(rows.column("around").to_pylist()), np.uint8).reshape(len(rows), size).astype(U) + U(1)
-        doc, at = rows.column("doc_id").to_numpy(), rows.column("at").to_numpy()
-        before, after = rows.column("before").to_numpy(), rows.column("after").to_numpy()
-        sums = np.zeros((len(rows), size + 1), U)
-        np.cumsum(mix(data) * powers(0x9E3779B97F4A7C15, size), axis=1, out=sums[:, 1:])
-        low, high = np.full(len(rows), size), np.full(len(rows), -1)
-        for start in range(width):
-            there = np.flatnonzero((width - 1 - start <= before) & (start + length - width + 1 <= after))
-            names = sums[there, start + length] - sums[there, start]
-            order = np.lexsort((doc[there], names))
-            names, own = names[order], there[order]
-            new = np.concatenate([[True], names[1:] != names[:-1]])[: len(names)]
-            repeated = own[doc[own] > doc[own[np.flatnonzero(new)]][np.cumsum(new) - 1]] if len(own) else own
-            low[repeated] = np.minimum(low[repeated], start)
-            high[repeated] = start
-        # All these stretches hold the anchor, so together they are one run.
-        hit = high >= 0
-        start = at - width + 1
-        return pa.table({"doc_id": doc[hit], "first": (start + low)[hit], "last": (start + high + length)[hit]})
+    def run(batches):
+        for batch in batches:
+            for doc, text, places in zip(*(batch.column(c) for c in ("doc_id", "text", "places"))):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                padded = np.concatenate([np.zeros(width - 1, np.uint8), data, np.zeros(length, np.uint8)])
+                views = np.lib.stride_tricks.sliding_window_view(padded, size)
+                starts = places.values.to_numpy() - (width - 1)
+                for i in range(0, len(starts), 10_000):
+                    part = starts[i : i + 10_000]
+                    cut = pa.py_buffer(np.ascontiguousarray(views[part + width - 1]))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(part), doc.as_py())), pa.array(part), pa.array(np.maximum(-part, 0)),
+                        pa.array(np.minimum(len(data) - length - part, width - 1)),
+                        pa.Array.from_buffers(pa.binary(size), len(part), [None, cut]).cast(pa.binary()),
+                    ], ["doc_id", "start", "low", "high", "around"])
 
     return run
 
 
+def _held_before(rows: DataFrame, length: int) -> DataFrame:
+    """``doc_id, first, last``: the stretches in ``rows`` that a document with a smaller id holds too.
+
+    Each round halves the stretches of a row and ranks the string that all of a half have in common, which is longer
+    than the one before.  Halves whose string no other document has are dropped.
+    """
+    size = stretches(length)
+    while True:
+        if size > 1:
+            size //= 2
+            rows = rows.withColumn("by", F.explode(F.array(F.lit(0), F.lit(size)))).select(
+                "doc_id", (F.col("start") + F.col("by")).alias("start"), F.greatest(F.col("low") - F.col("by"), F.lit(0)).alias("low"),
+                F.least(F.col("high") - F.col("by"), F.lit(size - 1)).alias("high"),
+                F.substring("around", F.col("by") + 1, F.lit(size - 1 + length)).alias("around"),
+            ).where("low <= high")
+        saved = scratch_dir(rows.sparkSession, "strings")
+        rows.withColumn("rank", F.xxhash64(F.substring("around", size, length - size + 1))).write.parquet(saved)
+        rows = rows.sparkSession.read.parquet(saved)
+        holders = rows.groupBy("rank").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"), F.count("*").alias("n"))
+        rows = join_groups(rows, holders.where("holder < other").drop("other"), "rank", ["doc_id", "start"])
+        if size == 1:
+            break
+        rows = rows.drop("rank", "holder")
+    # Stretches that start within one length of each other make one run.
+    near = F.floor(F.col("start") / length)
+    found = rows.where("doc_id > holder").groupBy("doc_id", near.alias("near")).agg(F.min("start").alias("first"), (F.max("start") + length).alias("last"))
+    return found.drop("near")
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans``: each text's bytes without those that an earlier document holds.
 
@@ -123,37 +165,21 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce(quoted("text"), F.lit("")).alias("text"))
-    width = length - SHORT + 1
     # Saved once, since both the clear cases and the others are read from it.
     found = scratch_dir(spark, "anchors")
     known = texts.where("doc_id is not null")
-    kinds = "name bigint, doc_id bigint, at bigint, whole boolean"
-    map_sorted(_anchor_rows(known, length), ["name"], _sort_out, kinds, ["around", "doc_id"]).write.parquet(found)
+    by_name = _anchor_rows(known, length).repartition("name").sortWithinPartitions("name", "around", "doc_id")
+    by_name.mapInArrow(_sort_out, "doc_id bigint, at bigint, whole boolean").write.parquet(found)
     sorted_out = spark.read.parquet(found)
-
-    def cut(batches):
-        for batch in batches:
-            for doc, text, places, names in zip(*(batch.column(c) for c in ("doc_id", "text", "places", "names"))):
-                data, at = np.frombuffer(text.as_py().encode(), np.uint8), places.values.to_numpy()
-                padded = np.concatenate([np.zeros(width - 1, np.uint8), data, np.zeros(length, np.uint8)])
-                around = np.lib.stride_tricks.sliding_window_view(padded, width - 1 + length)[at]
-                for i in range(0, len(at), 10_000):
-                    part = at[i : i + 10_000]
-                    yield pa.RecordBatch.from_arrays([
-                        names.values[i : i + 10_000], pa.array(np.full(len(part), doc.as_py())), pa.array(part),
-                        pa.array(np.minimum(part, width - 1)), pa.array(np.minimum(len(data) - part, length)),
-                        pa.array([row.tobytes() for row in around[i : i + 10_000]], pa.binary()),
-                    ], ["short", "doc_id", "at", "before", "after", "around"])
-
-    unclear = sorted_out.where(~F.col("whole")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", F.col("name").alias("short"))).alias("found")
-    ).select("doc_id", F.col("found.at").alias("places"), F.col("found.short").alias("names"))
-    rows = known.join(unclear, "doc_id").select("doc_id", "text", "places", "names").mapInArrow(
-        cut, "short bigint, doc_id bigint, at bigint, before bigint, after bigint, around binary"
+    unclear = sorted_out.where(~F.col("whole")).groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    rows = known.join(unclear, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        _around(length), "doc_id bigint, start bigint, low bigint, high bigint, around binary"
     )
-    partly = map_sorted(rows, ["short"], _closer(length), "doc_id bigint, first bigint, last bigint")
+    partly = _held_before(rows, length)
     # The text's end cuts the last stretch off.
-    clear = sorted_out.where("whole").select("doc_id", F.greatest(F.col("at") - (width - 1), F.lit(0)).alias("first"), (F.col("at") + length).alias("last"))
+    clear = sorted_out.where("whole").select(
+        "doc_id", F.greatest(F.col("at") - (stretches(length) - 1), F.lit(0)).alias("first"), (F.col("at") + length).alias("last")
+    )
     repeats = clear.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
     # Both joins take the same texts, so Spark shuffles them once. Rows without an id repeat nothing.
     joined = known.join(repeats, "doc_id", "left").unionByName(texts.where("doc_id is null"), allowMissingColumns=True).select(
