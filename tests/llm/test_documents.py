@@ -244,7 +244,8 @@ def test_different_surroundings_of_a_frequent_string_are_no_repeats():
     assert sorted(set(found.column("doc_id").to_pylist())) == list(range(n))
 
 
-def test_parts_of_surroundings_are_repeats(spark):
+@pytest.mark.parametrize("most", [20, 50_000])
+def test_parts_of_surroundings_are_repeats(spark, most):
     # Hundreds of texts share a middle of 40 to 60 bytes; their ends are random.
     rng = random.Random(3)
     middle = "".join(rng.choices("abcdefgh", k=60))
@@ -253,7 +254,7 @@ def test_parts_of_surroundings_are_repeats(spark):
         a, b = rng.randint(0, 10), rng.randint(50, 60)
         texts.append("".join(rng.choices("abcdefgh", k=rng.randint(0, 30))) + middle[a:b] + "".join(rng.choices("abcdefgh", k=rng.randint(0, 30))))
     first = {}
-    found = by_id(substrings.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")))
+    found = by_id(substrings.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string"), most=most))
     for i, text in enumerate(texts):
         gone = {j for k in range(len(text) - 49) if first.setdefault(text[k : k + 50], i) < i for j in range(k, k + 50)}
         assert (bytes(found[i].kept).decode(), found[i].n_removed) == ("".join(c for j, c in enumerate(text) if j not in gone), len(gone))

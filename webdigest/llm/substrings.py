@@ -4,12 +4,14 @@ Ranks start at anchors: of all short strings in a stretch as long as a repeat,
 the one with the smallest hash.  Equal stretches have the same anchor, so no
 repeat is missed.  Strings that one document alone has are dropped.  In each
 round the others grow by half of what they lack to both sides and are ranked
-again, until they are unique or as long as a repeat.
+again, until they are unique or as long as a repeat.  Strings with the same
+anchor grow in one task if they are few, else in rounds of Spark jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +127,83 @@ def _around(length: int):
     return run
 
 
+def _grown(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """What ``_held_before`` finds, for rows that one task holds; one run a row."""
+    doc, start, low, high = (rows.column(c).to_numpy() for c in ("doc_id", "start", "low", "high"))
+    spans = Spans(np.frombuffer(b"".join(rows.column("around").to_pylist()), np.uint8))
+    size = stretches(length)
+    text = np.arange(len(rows)) * (size - 1 + length)
+    row, by, holder = np.arange(len(rows)), np.zeros(len(rows), np.int64), doc
+    while size > 1:
+        size //= 2
+        row, by = np.concatenate([row, row]), np.concatenate([by, by + size])
+        inside = (by <= high[row]) & (by + size > low[row])
+        row, by = row[inside], by[inside]
+        ranks = spans.of(text[row] + by + size - 1, text[row] + by + length)
+        order = np.argsort(ranks)
+        row, by, ranks = row[order], by[order], ranks[order]
+        new = np.ones(len(row), bool)
+        new[1:] = ranks[1:] != ranks[:-1]
+        starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+        if not len(row):
+            break
+        least, most = np.minimum.reduceat(doc[row], starts), np.maximum.reduceat(doc[row], starts)
+        shared = (least < most)[group]
+        row, by, holder = row[shared], by[shared], least[group][shared]
+    repeated = doc[row] > holder
+    row, by = row[repeated], by[repeated]
+    first, last = np.full(len(rows), length), np.full(len(rows), -1)
+    np.minimum.at(first, row, by)
+    np.maximum.at(last, row, by)
+    hit = last >= 0
+    return pa.record_batch({"doc_id": doc[hit], "first": (start + first)[hit], "last": (start + last)[hit] + length})
+
+
+def _grow_here(length: int, most: int):
+    """Finishes ranks that up to ``most`` rows have, and hands the rows of others on; rows are sorted by rank."""
+
+    def handed_on(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        empty = pa.nulls(len(rows), pa.int64())
+        columns = [rows.column("doc_id"), rows.column("start"), empty, *(rows.column(c) for c in ("low", "high", "around"))]
+        yield from pa.table(columns, ["doc_id", "first", "last", "low", "high", "around"]).to_batches(max_chunksize=10_000)
+
+    def finished(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if len(rows):
+            found = _grown(rows, length)
+            empty = [pa.nulls(len(found), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*found.columns, *empty], ["doc_id", "first", "last", "low", "high", "around"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, frequent = None, None
+        for batch in chain(batches, [None]):
+            if batch is None:
+                if held is not None:
+                    yield from finished(held)
+                break
+            rows = pa.Table.from_batches([batch])
+            if frequent is not None:
+                more = int(np.searchsorted(rows.column("rank").to_numpy(), frequent, "right"))
+                yield from handed_on(rows.slice(0, more))
+                rows = rows.slice(more)
+            if not len(rows):
+                continue
+            frequent = None
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            ranks = rows.column("rank").to_numpy()
+            last = int(np.searchsorted(ranks, ranks[-1]))
+            if len(rows) - last > most:
+                frequent, held = ranks[-1], None
+                yield from handed_on(rows.slice(last))
+                yield from finished(rows.slice(0, last))
+            elif last >= 10_000:
+                held = rows.slice(last)
+                yield from finished(rows.slice(0, last))
+            else:
+                held = rows
+
+    return run
+
+
 def _held_before(rows: DataFrame, length: int) -> DataFrame:
     """``doc_id, first, last``: the stretches in ``rows`` that a document with a smaller id holds too.
 
@@ -154,14 +233,15 @@ def _held_before(rows: DataFrame, length: int) -> DataFrame:
     return found.drop("near")
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, most: int = 50_000) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans``: each text's bytes without those that an earlier document holds.
 
     A byte goes if it lies in ``length`` bytes that also start in a document
     with a smaller ``doc_id``.  Repeats are judged on the texts as given, never
     across documents.  ``n_spans`` counts the runs removed.  Null counts as
     empty; rows that share a ``doc_id`` don't count as earlier than each other.
-    Bytes are compared by 64-bit hashes.
+    Bytes are compared by 64-bit hashes.  A task ranks up to ``most`` strings
+    with the same anchor by itself.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce(quoted("text"), F.lit("")).alias("text"))
@@ -175,10 +255,20 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     rows = known.join(unclear, "doc_id").select("doc_id", "text", "places").mapInArrow(
         _around(length), "doc_id bigint, start bigint, low bigint, high bigint, around binary"
     )
-    partly = _held_before(rows, length)
+    width = stretches(length)
+    by_rank = rows.withColumn("rank", F.xxhash64(F.substring("around", width, length - width + 1))).repartition("rank").sortWithinPartitions("rank")
+    ranked = scratch_dir(spark, "ranked")
+    by_rank.mapInArrow(
+        _grow_here(length, most), "doc_id bigint, first bigint, last bigint, low bigint, high bigint, around binary"
+    ).write.parquet(ranked)
+    grown = spark.read.parquet(ranked)
+    partly = grown.where("around is null").select("doc_id", "first", "last")
+    frequent = grown.where("around is not null").select("doc_id", F.col("first").alias("start"), "low", "high", "around")
+    if not frequent.isEmpty():
+        partly = partly.union(_held_before(frequent, length))
     # The text's end cuts the last stretch off.
     clear = sorted_out.where("whole").select(
-        "doc_id", F.greatest(F.col("at") - (stretches(length) - 1), F.lit(0)).alias("first"), (F.col("at") + length).alias("last")
+        "doc_id", F.greatest(F.col("at") - (width - 1), F.lit(0)).alias("first"), (F.col("at") + length).alias("last")
     )
     repeats = clear.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
     # Both joins take the same texts, so Spark shuffles them once. Rows without an id repeat nothing.
