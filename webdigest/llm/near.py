@@ -1,4 +1,4 @@
-"""Near-duplicate documents: MinHash banding finds candidates, and their word shingles are then compared exactly.
+"""Near-duplicate documents: MinHash banding finds candidates, whose word shingles are then compared.
 
 Each document has several signatures, and documents meet where one of these is
 the same.  Signatures are as long as they can be for pairs at the threshold to
@@ -167,7 +167,9 @@ def near_duplicates(
     counts the other texts it is linked with, and ``n_copies`` the documents
     with the same words, itself included.  A text with fewer words than
     ``length`` is one shingle.  Null texts and texts without words are in a
-    class of their own.  Words are parted by ASCII white space.
+    class of their own.  Words are parted by ASCII white space.  Shingles are
+    compared by 32-bit hashes.  Rows that share a ``doc_id`` count as one
+    document, also if their texts differ.
     """
     checkpoint_root(docs.sparkSession)
     prefix = matched_prefix(threshold, recall, trees)
