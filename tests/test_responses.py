@@ -79,3 +79,14 @@ def test_record_answers_skips_pages_already_answered(spark, tmp_path):
     assert [(r.content_hash, r.response_id) for r in second.collect()] == [("h3", 3)]
     parsed = {r.content_hash: r.title for r in apply_recorded_responses(spark.read.parquet(path)).collect()}
     assert parsed == {"h1": "Title one", "h2": "Two", "h3": "Three"}
+
+
+def test_report_takes_only_outcomes_from_python(spark):
+    from webdigest.operators.responses import response_reject_report
+
+    # Made-up answers.
+    good = '{"title": "t", "news_origin": "o", "resume": "r", "transcription": "x"}'
+    rows = [("m", "a", good), ("m", "a", good), ("m", "b", None), ("M", "b", "[1]")]
+    report = response_reject_report(spark.createDataFrame(rows, "model string, content_hash string, response_text string"))
+    assert sorted(map(tuple, report.collect())) == [("M", "not_object", 1, 1), ("m", "call_failed", 1, 1), ("m", "ok", 2, 1)]
+    assert "transcription" not in report._jdf.queryExecution().analyzed().toString()
