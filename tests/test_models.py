@@ -58,3 +58,14 @@ def test_answered_calls_are_not_repeated(spark, tmp_path, calls):
     # As after a stop: only the failed call is made again.
     assert run(None) == {str(i): (f"T{i}", None) for i in range(6)}
     assert len(list(calls.iterdir())) == 7
+
+
+def test_journal_entries_keep_their_names(monkeypatch):
+    import hashlib
+    import json
+
+    from webdigest.operators import models
+
+    monkeypatch.setattr(models, "_PIECE", 3)
+    for text in ("", "á\n\U0001f600\"x\\ \ud800 end", "abc"):
+        assert models._entry_name('m\n"i"', text) == hashlib.sha256(json.dumps(['m\n"i"', text]).encode()).hexdigest()

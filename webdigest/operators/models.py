@@ -47,6 +47,8 @@ EXTRACT_INSTRUCTION = (
 EXTRACT_SCHEMA = "content_hash string, model string, response_text string, error string"
 # Tasks that call the model at the same time, if the cluster has the cores, and calls in flight in each.
 CONCURRENT_TASKS, CALLS_PER_TASK = 32, 8
+# Characters of a text that are hashed at once.
+_PIECE = 1 << 20
 
 
 def _with_retries(call: Callable[[], str], attempts: int, backoff: float) -> tuple[str | None, str | None]:
@@ -61,6 +63,15 @@ def _with_retries(call: Callable[[], str], attempts: int, backoff: float) -> tup
     return None, last
 
 
+def _entry_name(subject: str, text: str) -> str:
+    """The SHA-256 of both as a JSON array, made piece by piece: a prompt may be long."""
+    digest = hashlib.sha256(f"[{json.dumps(subject)}, \"".encode())
+    for at in range(0, len(text), _PIECE):
+        digest.update(json.dumps(text[at : at + _PIECE])[1:-1].encode())
+    digest.update(b'"]')
+    return digest.hexdigest()
+
+
 def _answers(
     ask: Callable[[str], str], asked: Sequence[str], journal: str, subject: str, in_flight: int, attempts: int, backoff: float
 ) -> list[tuple[str | None, str | None]]:
@@ -70,7 +81,7 @@ def _answers(
     """
 
     def one(text: str) -> tuple[str | None, str | None]:
-        name = hashlib.sha256(json.dumps([subject, text]).encode()).hexdigest()
+        name = _entry_name(subject, text)
         entry = f"{journal}/{name[:2]}/{name}"
         saved = read_text(entry)
         if saved is not None:
