@@ -69,3 +69,27 @@ def test_journal_entries_keep_their_names(monkeypatch):
     monkeypatch.setattr(models, "_PIECE", 3)
     for text in ("", "á\n\U0001f600\"x\\ \ud800 end", "abc"):
         assert models._entry_name('m\n"i"', text) == hashlib.sha256(json.dumps(['m\n"i"', text]).encode()).hexdigest()
+
+
+def test_long_prompt_is_not_copied(tmp_path):
+    import json
+    import tracemalloc
+
+    from webdigest.operators.models import MarkdownDigestWriter, _answers
+
+    # Made-up stories.
+    story = json.dumps({"id": 1, "title": "Título \U0001f600", "description": "á [x], " * 100, "origin": "o"}, ensure_ascii=False)
+    prompt = "Pick 2 stories\n\n<News>\n[" + ",".join([story] * 20_000) + "]\n</News>"
+    tracemalloc.start()
+    ((text, error),) = _answers(MarkdownDigestWriter().generate, [prompt], str(tmp_path), "", 1, 1, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert error is None and text.startswith("## Título \U0001f600 / Título \U0001f600\n") and text.count("<small>") == 2
+    assert peak < len(prompt)
+
+
+@pytest.mark.parametrize("news, titles", [("[]", ""), (' [ {"title": "a"} , {"title": "b"} ] ', "## a / b"), ('[{"title": "a"}]', "## a")])
+def test_digest_of_few_stories(news, titles):
+    from webdigest.operators.models import MarkdownDigestWriter
+
+    assert MarkdownDigestWriter().generate(f"Pick 2 stories <News>{news}</News>").split("\n")[0] == titles

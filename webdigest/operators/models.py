@@ -177,6 +177,18 @@ class FirstLineExtractor:
 
 
 _STORY_COUNT = re.compile(r"\b(\d+)\b")
+_ARRAY_START, _BETWEEN_ITEMS = re.compile(r"\s*\[\s*"), re.compile(r"[\s,]*")
+
+
+def _first_items(text: str, at: int, n: int) -> list:
+    """The first ``n`` values of the JSON array that starts at ``at``; what follows them is not decoded."""
+    decoder, items = json.JSONDecoder(), []
+    at = _ARRAY_START.match(text, at).end()
+    while len(items) < n and text[at] != "]":
+        item, at = decoder.raw_decode(text, at)
+        items.append(item)
+        at = _BETWEEN_ITEMS.match(text, at).end()
+    return items
 
 
 class MarkdownDigestWriter:
@@ -191,14 +203,11 @@ class MarkdownDigestWriter:
 
     def generate(self, prompt: str) -> str:
         start, end = prompt.rfind("<News>"), prompt.rfind("</News>")
-        if 0 <= start < end:
-            items = json.loads(prompt[start + len("<News>") : end])
-            head = prompt[:start]
-        else:
-            items, head = [], prompt
+        has_news = 0 <= start < end
+        head = prompt[:start] if has_news else prompt
         count = _STORY_COUNT.search(head)
         n = int(count.group(1)) if count else self.default_stories
-        chosen = items[:n]
+        chosen = _first_items(prompt, start + len("<News>"), n) if has_news else []
         if "JSON array of ids" in head:
             return json.dumps([it.get("id") for it in chosen])
         if not chosen:
