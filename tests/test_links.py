@@ -3,7 +3,7 @@
 import pytest
 
 from webdigest.functions.urls import resolve_url
-from webdigest.operators.links import filter_http_links, resolve_links
+from webdigest.operators.links import crawl_link_graph, filter_http_links, http_links, resolve_links
 
 BASE = "https://a.test/x/y?q=1#f"
 GOLDEN = [
@@ -32,3 +32,18 @@ def test_resolve_and_filter_in_spark(spark):
     kept = {r.pos for r in filter_http_links(resolve_links(pages)).collect()}
     # http(s) and httpx pass; mailto, the unparsable one and upper-case HTTP do not.
     assert kept == {0, 1, 2, 3, 4, 6, 8}
+
+
+def test_graph_takes_only_targets_from_python(spark):
+    import datetime as dt
+
+    # Made-up fetches; one has no body.
+    body = "".join(f'<a href="{h}">x</a>' for h, _ in GOLDEN)
+    schema = "page_id long, url string, fetched_at timestamp, http_status int, fetch_error string, body string"
+    pages = spark.createDataFrame([(1, BASE, dt.datetime(2024, 1, 1), 200, None, body), (2, "u", dt.datetime(2024, 1, 1), None, "x", None)], schema)
+    links, graph = http_links(pages), crawl_link_graph(pages)
+    expected = sorted((r.pos, r.url) for r in filter_http_links(resolve_links(pages)).collect())
+    assert len(expected) == 7
+    for found in (links, graph):
+        assert sorted((r.pos, r.url) for r in found.collect()) == expected
+        assert "href" not in found._jdf.queryExecution().analyzed().toString()

@@ -50,3 +50,19 @@ def page_links(base: Column, html: Column) -> Column:
     crosses to Python once and only the link pairs come back.
     """
     return _page_links_once(base, html)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _page_targets(base: pd.Series, html: pd.Series) -> pd.Series:
+    from webdigest.functions.html import parse_links
+
+    found = ((b, parse_links(h)) for b, h in zip(base, html))
+    return pd.Series([None if hrefs is None else [resolve_url(b, x) for x in hrefs] for b, hrefs in found], dtype=object)
+
+
+_page_targets_once = _page_targets.asNondeterministic()
+
+
+def page_targets(base: Column, html: Column) -> Column:
+    """``array<string>``: the URLs of :func:`page_links` alone, for jobs that don't need the links as written."""
+    return _page_targets_once(base, html)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webdigest.functions.html import page_hrefs
-from webdigest.functions.urls import page_links
+from webdigest.functions.urls import page_links, page_targets
 from webdigest.operators.pages import current_fetches, parse_input
 
 NOT_FETCHED = "not fetched"
@@ -43,7 +43,9 @@ def filter_http_links(resolved: DataFrame) -> DataFrame:
 
 def http_links(pages: DataFrame, spread_out: bool = True) -> DataFrame:
     """``page_id, pos, url`` of every followable link of every body."""
-    return filter_http_links(resolve_links(pages, spread_out))
+    bodies = parse_input(pages, "page_id", "url", "body", spread_out=spread_out)
+    linked = bodies.select("page_id", page_targets(F.col("url"), F.col("body")).alias("urls"))
+    return linked.select("page_id", F.posexplode("urls").alias("pos", "url")).where(is_http(F.col("url")))
 
 
 def fetch_pages(pages: DataFrame) -> DataFrame:
@@ -83,13 +85,13 @@ def current_links(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     bodies = parse_input(pages.where(F.col("http_status").isNotNull()), "page_id", "url", "body")
     linked = bodies.select(
-        F.col("page_id").alias("src_page_id"), F.col("url").alias("src_url"), page_links(F.col("url"), F.col("body")).alias("links")
+        F.col("page_id").alias("src_page_id"), F.col("url").alias("src_url"), page_targets(F.col("url"), F.col("body")).alias("urls")
     )
     current = fetches.where("fetched").select(F.col("page_id").alias("src_page_id"))
     edges = linked.join(current, "src_page_id", "left_semi").select(
-        "src_page_id", "src_url", F.posexplode("links").alias("pos", "link")
+        "src_page_id", "src_url", F.posexplode("urls").alias("pos", "url")
     )
-    return edges.select("src_page_id", "src_url", "pos", F.col("link.url").alias("url")).where(is_http(F.col("url")))
+    return edges.where(is_http(F.col("url")))
 
 
 def crawl_link_graph(pages: DataFrame) -> DataFrame:
