@@ -1,5 +1,7 @@
 """Live fetches with a made-up fetcher: one row per URL, errors recorded, hosts paced."""
 
+from pyspark.sql import functions as F
+
 from webdigest.operators.fetch import fetch_urls
 
 
@@ -55,3 +57,17 @@ def test_live_articles_land_once(spark, tmp_path):
         landed = crawl_live_and_land(spark, str(tmp_path), str(tmp_path / "inbox"), Site, 0.0).collect()
         assert [(r.size_bytes, r.n_urls, r.first_url) for r in landed] == [(12, 3, "https://a.test/noticia/1")]
         assert [p.read_text("utf-8") for p in (tmp_path / "inbox" / "unprocessed").glob("*.html")] == ["<p>caf\u00e9</p>"]
+
+
+def test_each_host_keeps_to_one_task(spark):
+    # Made-up hosts and log for the test; no network is used.
+    class Site:
+        def get(self, url, timeout):
+            return 200, "text/html", "x"
+
+    urls = spark.range(400).select(F.format_string("https://h%d.test/%d", F.col("id") % 40, "id").alias("url"))
+    log = spark.range(2000).selectExpr("concat('h', id % 3, '.test') AS host", "current_timestamp() AS fetched_at", "IF(id % 3 = 0, 200, NULL) AS http_status")
+    for width in (None, 8):
+        fetched = fetch_urls(urls, Site, width, pause_seconds=0.0, log=log).select("host", F.spark_partition_id().alias("task"))
+        dealt = {tuple(r) for r in fetched.distinct().collect()}
+        assert len(dealt) == 40 and len({task for _, task in dealt}) > 4

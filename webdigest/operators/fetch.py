@@ -132,6 +132,8 @@ def fetch_urls(
         targets = targets.join(failing_hosts(log), "host", "left").select(
             "url", "host", F.coalesce("failures", F.lit(0)).alias("failures"), F.coalesce(idle / 1e6, F.lit(0.0)).alias("idle")
         )
+    # Dealt by a hash of the host: after the join by host, Spark would leave out a repartition by the same column, and
+    # then merge all hosts into few tasks or split one host among several.
     # Within a task, one host's URLs come together so its pauses are not spread thin.
-    ordered = targets.repartition(n, "host").sortWithinPartitions("host", "url")
+    ordered = targets.repartition(n, F.xxhash64("host")).sortWithinPartitions("host", "url")
     return ordered.mapInPandas(run, FETCH_SCHEMA)
