@@ -71,3 +71,23 @@ def test_each_host_keeps_to_one_task(spark):
         fetched = fetch_urls(urls, Site, width, pause_seconds=0.0, log=log).select("host", F.spark_partition_id().alias("task"))
         dealt = {tuple(r) for r in fetched.distinct().collect()}
         assert len(dealt) == 40 and len({task for _, task in dealt}) > 4
+
+
+def test_answers_are_handed_on_in_parts(spark):
+    # Made-up pages for the test; each answer tells how many bodies the task still holds.
+    class Site:
+        def __init__(self):
+            self.held = []
+
+        def get(self, url, timeout):
+            import weakref
+
+            class Body(str):
+                pass
+
+            body = Body("x" * 1_000_000)
+            self.held = [b for b in self.held if b() is not None] + [weakref.ref(body)]
+            return len(self.held), "text/html", body
+
+    urls = spark.range(30).select(F.concat(F.lit("https://a.test/"), "id").alias("url"))
+    assert fetch_urls(urls, Site, pause_seconds=0.0).agg(F.max("http_status")).first()[0] < 12

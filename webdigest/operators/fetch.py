@@ -35,6 +35,10 @@ FETCH_SCHEMA = (
 # A host's pause doubles this many times at most.
 MOST_DOUBLINGS = 4
 
+# A task hands its answers on when their bodies have so many characters together, or there are so many of them.
+CHARS_HELD = 4_000_000
+ANSWERS_HELD = 1_000
+
 _CHARSET = re.compile(r"charset\s*=[\s\"']*([^\s\"';,]+)", re.IGNORECASE)
 
 
@@ -98,8 +102,15 @@ def fetch_urls(
         def pause(host: str) -> float:
             return pause_seconds * 2 ** min(failures[host], MOST_DOUBLINGS)
 
+        def answers(rows: list[tuple]) -> pd.DataFrame:
+            out = pd.DataFrame(
+                rows, columns=["url", "host", "fetched_at", "http_status", "content_type", "body", "fetch_error"]
+            )
+            out["http_status"] = out["http_status"].astype("Int32")
+            return out
+
+        rows, held = [], 0
         for pdf in batches:
-            rows = []
             for url, host, failed, idle in zip(pdf["url"], pdf["host"], pdf["failures"], pdf["idle"]):
                 if host not in failures:
                     failures[host] = int(failed)
@@ -117,11 +128,12 @@ def fetch_urls(
                 failures[host] = failures[host] + 1 if error else 0
                 next_at[host] = time.monotonic() + pause(host)
                 rows.append((url, host, fetched_at, status, content_type, body, error))
-            out = pd.DataFrame(
-                rows, columns=["url", "host", "fetched_at", "http_status", "content_type", "body", "fetch_error"]
-            )
-            out["http_status"] = out["http_status"].astype("Int32")
-            yield out
+                held += len(body or "")
+                if held >= CHARS_HELD or len(rows) >= ANSWERS_HELD:
+                    yield answers(rows)
+                    rows, held = [], 0
+        if rows:
+            yield answers(rows)
 
     n = num_tasks or default_parallelism(urls.sparkSession)
     targets = urls.select("url").distinct().withColumn("host", F.try_parse_url(F.col("url"), F.lit("HOST")))
