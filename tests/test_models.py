@@ -93,3 +93,13 @@ def test_digest_of_few_stories(news, titles):
     from webdigest.operators.models import MarkdownDigestWriter
 
     assert MarkdownDigestWriter().generate(f"Pick 2 stories <News>{news}</News>").split("\n")[0] == titles
+
+
+def test_tasks_write_one_file_at_once(tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from webdigest.sources.fs import read_text, write_text
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda _: write_text(str(tmp_path / "answer"), "x" * 1000), range(2000)))
+    assert read_text(str(tmp_path / "answer")) == "x" * 1000 and len(list(tmp_path.iterdir())) == 1

@@ -73,15 +73,17 @@ def _entry_name(subject: str, text: str) -> str:
 
 
 def _answers(
-    ask: Callable[[str], str], asked: Sequence[str], journal: str, subject: str, in_flight: int, attempts: int, backoff: float
+    ask: Callable[[str], str], asked: Sequence[str], journal: str, subject: str, in_flight: int, attempts: int, backoff: float,
+    pages: Sequence[str] | None = None,
 ) -> list[tuple[str | None, str | None]]:
     """``(answer, error)`` for each text, in order; answers in the journal are not asked for again.
 
     ``subject`` is whatever else decides an answer, such as model and instruction.
+    Texts of different ``pages`` are asked about apart, even if they are equal.
     """
 
-    def one(text: str) -> tuple[str | None, str | None]:
-        name = _entry_name(subject, text)
+    def one(text: str, page: str | None) -> tuple[str | None, str | None]:
+        name = _entry_name(subject if page is None else f"{subject}\n{page}", text)
         entry = f"{journal}/{name[:2]}/{name}"
         saved = read_text(entry)
         if saved is not None:
@@ -92,7 +94,7 @@ def _answers(
         return answer, error
 
     with ThreadPoolExecutor(in_flight) as pool:
-        return list(pool.map(one, asked))
+        return list(pool.map(one, asked, [None] * len(asked) if pages is None else pages))
 
 
 def llm_extract(
@@ -121,7 +123,7 @@ def llm_extract(
         for pdf in batches:
             texts = ["" if text is None else text for text in pdf["text"]]
             ask = lambda text: client.extract(instruction, text, fields)
-            found = _answers(ask, texts, journal, f"{model}\n{instruction}", in_flight, attempts, backoff)
+            found = _answers(ask, texts, journal, f"{model}\n{instruction}", in_flight, attempts, backoff, pdf["content_hash"])
             yield pd.DataFrame(
                 {"content_hash": pdf["content_hash"], "model": model, "response_text": [a for a, _ in found], "error": [e for _, e in found]}
             )
